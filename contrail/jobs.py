@@ -8,17 +8,35 @@ return what they published, read back from the store.
 
 from __future__ import annotations
 
+from datetime import datetime
+
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from . import streaming
+from .ml import features as MF
+from .ml import metrics as M
+from .ml import models as MM
 from .operators import profiling as P
 from .operators import sampling as S
-from .plans import cleaning, features, predictions
-from .schemas import FEATURE_COLUMNS, NUMERIC_FEATURES
-from .session import tables_root
-from .sources.files import read_source
+from .plans import cleaning, features, predictions, publishing
+from .schemas import (
+    CATEGORICAL_MODEL_FEATURES,
+    FEATURE_COLUMNS,
+    FLIGHT_WEATHER_FEATURES,
+    FLIGHTS_RAW,
+    NUMERIC_FEATURES,
+    NUMERIC_MODEL_FEATURES,
+    PROJECT_TABLES,
+)
+from .session import freeze, scratch_path, tables_root
+from .sources.files import csv_scan, csv_sink, read_source
 from .sources.tables import TableStore
 
+# Natural key of a flight in flights_raw.
+FLIGHT_KEY_COLUMNS = ["flight_date", "carrier_code", "flight_number", "origin"]
+
 DEFAULT_ORIGIN = "ATL"
 DEFAULT_MONTH = 3
 
@@ -274,3 +292,299 @@ def stratified_split(spark: SparkSession, source_dir: str) -> DataFrame:
 def stratified_sample(spark: SparkSession, source_dir: str, n: int = 5000) -> DataFrame:
     rows = feature_rows(spark, source_dir).select("flight_id", "delay_flag")
     return S.stratified_sample(rows, "flight_id", "delay_flag", n=n, seed=42)
+
+
+# --- publishing ---------------------------------------------------------------------------------
+
+def load_raw_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish flights_raw and weather_raw together; (table_name, row_count) after publishing."""
+    return publishing.load_raw_tables(
+        store(spark),
+        read_source(spark, source_dir, "ontime_reports"),
+        read_source(spark, source_dir, "weather_observations"),
+        read_source(spark, source_dir, "weather_stations"),
+    )
+
+
+def materialize_flight_weather_features(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build, validate and atomically publish flight_weather_features."""
+    return publishing.materialize_features(store(spark), feature_rows(spark, source_dir))
+
+
+def ensure_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Create the four project tables that are missing; (table_name, created)."""
+    created = store(spark).ensure(PROJECT_TABLES)
+    return spark.createDataFrame(list(created.items()), "table_name string, created boolean")
+
+
+def export_features_csv(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the feature table as a headed CSV folder (overwriting) and read it back."""
+    path = f"{tables_root(spark)}/exports/flight_weather_features_csv"
+    csv_sink(feature_rows(spark, source_dir), path)
+    return csv_scan(spark, path, FLIGHT_WEATHER_FEATURES)
+
+
+def upsert_flight_reports(spark: SparkSession, source_dir: str, incoming: DataFrame | None = None) -> DataFrame:
+    """Merge on-time rows into flights_raw by natural flight key and publish the result.
+
+    ``incoming`` defaults to the cleaned rows of the source folder; rows already present
+    under the same (flight_date, carrier_code, flight_number, origin) are replaced.
+    """
+    st = store(spark)
+    new_rows = incoming if incoming is not None else cleaned_flights(spark, source_dir)
+    current = st.read("flights_raw") if st.exists("flights_raw") else spark.createDataFrame([], FLIGHTS_RAW)
+    merged = publishing.upsert_by_key(current, new_rows, FLIGHT_KEY_COLUMNS)
+    run = st.publish({"flights_raw": merged})
+    return st.read_run("flights_raw", run)
+
+
+# --- model inputs -------------------------------------------------------------------------------
+
+def group_rare_destinations(spark: SparkSession, source_dir: str, min_count: int = 100) -> DataFrame:
+    rows = feature_rows(spark, source_dir)
+    rare = MF.rare_values(rows, "destination", min_count)
+    return MF.group_rare(rows, "destination", rare, "destination_grouped").select(
+        "flight_id", "destination", "destination_grouped")
+
+
+def one_hot_encode_categories(spark: SparkSession, source_dir: str) -> DataFrame:
+    rows = freeze(feature_rows(spark, source_dir))
+    grouped = MF.group_rare(rows, "destination", MF.rare_values(rows, "destination"))
+    categories = MF.category_lists(grouped, CATEGORICAL_MODEL_FEATURES)
+    return MF.one_hot(grouped, categories)
+
+
+def standardize_numeric_features(spark: SparkSession, source_dir: str) -> DataFrame:
+    rows = feature_rows(spark, source_dir)
+    return MF.standardize(rows, rows, NUMERIC_MODEL_FEATURES)
+
+
+def class_weights(spark: SparkSession, source_dir: str) -> DataFrame:
+    train = stratified_split(spark, source_dir).where(F.col("split") == "train")
+    return MM.class_weights(train, "delay_flag")
+
+
+def prepared_inputs(spark: SparkSession, source_dir: str) -> MF.Prepared:
+    return MF.prepare_model_inputs(feature_rows(spark, source_dir))
+
+
+def prepare_model_inputs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Model-ready rows; rows with a missing feature are published as model_inputs_rejected."""
+    prepared = prepared_inputs(spark, source_dir)
+    store(spark).publish({"model_inputs_rejected": prepared.rejected})
+    return prepared.rows
+
+
+def store_prepared_inputs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Save prepared rows, raw rows and fitted state, then reload the rows as a later job would."""
+    prepared = prepared_inputs(spark, source_dir)
+    path = scratch_path(spark, "prepared")
+    MF.save_prepared(spark, prepared, path)
+    rows, _, _ = MF.load_prepared(spark, path)
+    return rows
+
+
+def _splits(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    return rows.where(F.col("split") == "train"), rows.where(F.col("split") == "validation")
+
+
+def _fit_and_report(spark: SparkSession, source_dir: str, fit) -> tuple[object, DataFrame]:
+    rows = freeze(prepared_inputs(spark, source_dir).rows)
+    train, _ = _splits(rows)
+    model = fit(train, MM.balanced_weights(train))
+    model.write().overwrite().save(scratch_path(spark, "model"))
+    return model, MM.split_metrics(MM.score(model, rows))
+
+
+def train_logistic_delay_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Balanced, L2 (C = 1) logistic regression; rows, AUC and accuracy per split."""
+    _, report = _fit_and_report(spark, source_dir, lambda t, w: MM.fit_logistic(t, 1.0, w, 2000))
+    return report
+
+
+def train_forest_delay_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Balanced random forest (200 trees, depth 10, 5 rows per leaf); metrics per split."""
+    _, report = _fit_and_report(spark, source_dir, lambda t, w: MM.fit_forest(t, 200, 10, 5, w, 42))
+    return report
+
+
+def score_flights(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Score every prepared row with the logistic model and append to flight_predictions."""
+    started = datetime.now()
+    rows = freeze(prepared_inputs(spark, source_dir).rows)
+    train, _ = _splits(rows)
+    model = MM.fit_logistic(train, 1.0, MM.balanced_weights(train), 2000)
+    scored = MM.score(model, rows).select(
+        "flight_id", F.col("score").alias("prediction"), F.col("predicted").cast("int").alias("predicted_label"),
+        F.lit(started).cast("timestamp_ntz").alias("predicted_on"),
+    )
+    st = store(spark)
+    run = st.publish({"flight_predictions": scored}, mode="append")
+    return st.read_run("flight_predictions", run)
+
+
+def evaluate_delay_model(spark: SparkSession, source_dir: str, split: str = "validation") -> DataFrame:
+    """Confusion matrix, per-class report, AUC and ROC points of one split, as one long table."""
+    rows = freeze(prepared_inputs(spark, source_dir).rows)
+    train, _ = _splits(rows)
+    model = MM.fit_logistic(train, 1.0, MM.balanced_weights(train), 2000)
+    scored = freeze(MM.score(model, rows.where(F.col("split") == split)))
+    cm = M.confusion_matrix(scored, "delay_flag", "predicted").select(
+        F.lit("confusion").alias("section"), F.format_string("actual=%d,predicted=%d", "actual", "predicted").alias("item"),
+        F.lit(None).cast("double").alias("threshold"), F.col("flights").cast("double").alias("value"))
+    rep = M.classification_report(scored, "delay_flag", "predicted")
+    rep_long = rep.select(F.explode(F.array(*[
+        F.struct(F.concat_ws(":", F.col("label"), F.lit(m)).alias("item"), F.col(m).cast("double").alias("value"))
+        for m in ("precision", "recall", "f1", "support")])).alias("r")).select(
+        F.lit("report").alias("section"), "r.item", F.lit(None).cast("double").alias("threshold"), "r.value")
+    auc = M.roc_auc(scored, "delay_flag", "score").select(
+        F.lit("auc").alias("section"), F.lit("auc").alias("item"), F.lit(None).cast("double").alias("threshold"),
+        F.col("auc").alias("value"))
+    roc = M.roc_curve(scored, "delay_flag", "score").select(F.explode(F.array(
+        F.struct(F.lit("fpr").alias("item"), F.col("threshold"), F.col("fpr").alias("value")),
+        F.struct(F.lit("tpr").alias("item"), F.col("threshold"), F.col("tpr").alias("value")))).alias("r")).select(
+        F.lit("roc").alias("section"), "r.item", "r.threshold", "r.value")
+    return cm.unionByName(rep_long).unionByName(auc).unionByName(roc)
+
+
+def logistic_holdout_search(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _holdout_search(spark, source_dir).table
+
+
+def _holdout_search(spark: SparkSession, source_dir: str) -> MM.SearchResult:
+    rows = freeze(prepared_inputs(spark, source_dir).rows)
+    train, validation = _splits(rows)
+    return MM.logistic_holdout_search(spark, train, validation)
+
+
+def logistic_cv_search(spark: SparkSession, source_dir: str) -> DataFrame:
+    rows = freeze(prepared_inputs(spark, source_dir).rows)
+    train, _ = _splits(rows)
+    return MM.logistic_cv_search(spark, train).table
+
+
+# Forest grid for the holdout search: trees, depth (None in the original grid maps to
+# MLlib's limit of 30), rows per leaf and positive-class weight.
+FOREST_GRID = [
+    {"trees": t, "depth": d, "min_leaf": m, "positive_weight": w}
+    for t in (50, 100) for d in (5, 10) for m in (5,) for w in (1.0, 3.0)
+]
+
+
+def forest_holdout_search(spark: SparkSession, source_dir: str) -> DataFrame:
+    rows = freeze(prepared_inputs(spark, source_dir).rows)
+    train, validation = _splits(rows)
+    return MM.forest_holdout_search(spark, train, validation, FOREST_GRID).table
+
+
+def logistic_coefficient_importance(spark: SparkSession, source_dir: str, top: int = 20) -> DataFrame:
+    prepared = prepared_inputs(spark, source_dir)
+    rows = freeze(prepared.rows)
+    train, validation = _splits(rows)
+    result = MM.logistic_holdout_search(spark, train, validation)
+    return MM.coefficient_importance(spark, result.model, prepared.state.feature_names, top)
+
+
+def pca_projection(spark: SparkSession, source_dir: str) -> DataFrame:
+    rows = freeze(prepared_inputs(spark, source_dir).rows)
+    return MM.pca_projection(rows, 3)
+
+
+def class_overlap_cells(spark: SparkSession, source_dir: str) -> DataFrame:
+    return MM.class_overlap_cells(freeze(pca_projection(spark, source_dir)))
+
+
+# --- streaming ------------------------------------------------------------------------------------
+
+def stream_clean_flight_reports(spark: SparkSession, source_dir: str) -> DataFrame:
+    """flights_raw kept by a stream over the on-time files (exactly-once appends)."""
+    return streaming.stream_clean_flights(spark, source_dir)
+
+
+def stream_clean_weather_reports(spark: SparkSession, source_dir: str) -> DataFrame:
+    """weather_raw kept by a stream over the weather files (exactly-once appends)."""
+    return streaming.stream_clean_weather(spark, source_dir)
+
+
+def stream_flight_weather_features(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The feature table kept current by streams of flights and weather reports."""
+    return streaming.stream_features(spark, source_dir)
+
+
+def stream_score_flights(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Prepared rows scored as they arrive by one fixed logistic model."""
+    root = streaming.stream_root(spark, "score", source_dir)
+    inputs = TableStore(spark, root)
+    if not inputs.exists("scoring_input"):
+        rows = freeze(prepared_inputs(spark, source_dir).rows)
+        inputs.publish({"scoring_input": rows})
+    paths, schema = inputs.current_paths("scoring_input")
+    model_path = f"{root}/model"
+    try:
+        model = LogisticRegressionModel.load(model_path)
+    except Exception:
+        rows = inputs.read("scoring_input")
+        train = rows.where(F.col("split") == "train")
+        model = MM.fit_logistic(train, 1.0, MM.balanced_weights(train), 2000)
+        model.write().overwrite().save(model_path)
+    return streaming.stream_score(spark, paths[0], model, root, schema)
+
+
+# --- the whole workflow ---------------------------------------------------------------------------
+
+def end_to_end_delay_workflow(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw files to published raw tables, the published feature table, a tuned logistic
+    model and stored predictions. Returns one row per step: step, table, rows, detail."""
+    st = store(spark)
+    steps = []
+    loaded = load_raw_tables(spark, source_dir).collect()
+    steps += [("load_raw_tables", r["table_name"], int(r["row_count"]), "") for r in loaded]
+    flights = st.read("flights_raw")
+    weather = st.read("weather_raw")
+    table = publishing.materialize_features(st, features.build_features(flights, weather, DEFAULT_ORIGIN))
+    steps.append(("materialize_features", "flight_weather_features", table.count(), ""))
+    prepared = MF.prepare_model_inputs(table)
+    rows = freeze(prepared.rows)
+    train, validation = _splits(rows)
+    search = MM.logistic_holdout_search(spark, train, validation)
+    steps.append(("logistic_holdout_search", "", search.table.count(), str(search.best_params)))
+    started = datetime.now()
+    scored = MM.score(search.model, rows).select(
+        "flight_id", F.col("score").alias("prediction"), F.col("predicted").cast("int").alias("predicted_label"),
+        F.lit(started).cast("timestamp_ntz").alias("predicted_on"),
+    )
+    run = st.publish({"flight_predictions": scored}, mode="append")
+    steps.append(("score_flights", "flight_predictions", st.read_run("flight_predictions", run).count(), ""))
+    return spark.createDataFrame(steps, "step string, table string, rows bigint, detail string")
+
+
+def profile_feature_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Shape, nulls, value counts, statistics, box statistics, outliers, histograms and
+    correlations of the feature table, from one materialised copy, as one long table
+    (section, column_name, item, value)."""
+    rows = freeze(feature_rows(spark, source_dir))
+    num = NUMERIC_FEATURES
+
+    def long(df: DataFrame, section: str, name_col: str | None, items: list[str], key_col: str | None = None) -> DataFrame:
+        structs = [F.struct(F.lit(i).alias("item"), F.col(i).cast("double").alias("value")) for i in items]
+        name = F.col(name_col).cast("string") if name_col else F.lit(None).cast("string")
+        key = F.col(key_col).cast("string") if key_col else F.lit(None).cast("string")
+        return df.select(F.lit(section).alias("section"), name.alias("column_name"), key.alias("key"),
+                         F.explode(F.array(*structs)).alias("r")).select("section", "column_name", "key", "r.item", "r.value")
+
+    parts = [
+        long(P.table_info(rows), "info", "column_name", ["non_null", "row_count", "column_count"]),
+        long(P.null_profile(rows), "nulls", "column_name", ["null_count", "null_percent"]),
+        long(P.value_counts(rows, "destination", "flights", "share"), "destination_counts", None, ["flights", "share"], "destination"),
+        long(P.basic_stats(rows, num), "basic_stats", "column_name", ["mean", "median", "mode", "min", "max"]),
+        long(P.describe(rows, num), "describe", "column_name", ["count", "mean", "std", "min", "p25", "p50", "p75", "max"]),
+        long(P.box_stats(rows, num), "box_stats", "column_name",
+             ["q1", "median", "q3", "iqr", "lower_fence", "upper_fence", "outliers", "lower_whisker", "upper_whisker"]),
+        long(P.iqr_outliers(rows, "flight_id", num).groupBy().agg(F.count(F.lit(1)).alias("rows")), "outlier_rows", None, ["rows"]),
+        long(P.histogram(rows, num), "histogram", "column_name", ["lower", "upper", "count"], "bin"),
+        long(P.correlation_matrix(rows, num), "correlation", "column_a", ["correlation"], "column_b"),
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

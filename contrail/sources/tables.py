@@ -18,7 +18,7 @@ from __future__ import annotations
 import json
 import time
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -79,10 +79,13 @@ class TableStore:
     def tables(self) -> list[str]:
         return sorted({e["table"] for e in self.manifest()})
 
-    def publish(self, tables: Mapping[str, DataFrame], mode: str = "replace", run_id: str | None = None) -> str:
+    def publish(self, tables: Mapping[str, DataFrame], mode: str = "replace", run_id: str | None = None,
+                checks: Callable[[dict[str, DataFrame]], None] | None = None) -> str:
         """Write every frame, then record them all in one manifest file.
 
-        Returns the run id. If ``run_id`` was already published, nothing is written.
+        ``checks`` receives the written tables (read back from their new folders) and may
+        raise to abort; nothing becomes visible then. Returns the run id. If ``run_id`` was
+        already published, nothing is written.
         """
         if mode not in ("replace", "append"):
             raise ValueError("mode must be 'replace' or 'append'")
@@ -96,6 +99,9 @@ class TableStore:
             path = f"{self.root}/{name}/{run_id}"
             df.write.mode("overwrite").parquet(path)
             entries.append((run_id, name, mode, path, df.schema.json(), time.time_ns()))
+        if checks is not None:
+            checks({name: self.spark.read.schema(tables[name].schema).parquet(e[3])
+                    for name, e in zip(tables, entries)})
         record = self.spark.createDataFrame(entries, _MANIFEST_SCHEMA)
         record.coalesce(1).write.mode("append").json(self.manifest_path)
         return run_id
