@@ -52,8 +52,8 @@ def parse_iso_timestamp(c: ColumnOrName, fmt: str = ISO_SECONDS_FORMAT) -> Colum
 
 def make_date_safe(year: ColumnOrName, month: ColumnOrName, day: ColumnOrName) -> Column:
     """Date from calendar parts; impossible combinations give NULL instead of failing."""
-    text = F.format_string("%04d-%02d-%02d", _col(year), _col(month), _col(day))
-    return text.try_cast("date")
+    zero = F.lit(0)
+    return F.to_date(F.try_make_timestamp_ntz(_col(year), _col(month), _col(day), zero, zero, zero))
 
 
 def packed_part(c: ColumnOrName, index: int) -> Column:

@@ -95,19 +95,30 @@ def label_mix_where_null(df: DataFrame, label: str, columns: Sequence[str] | Non
     return counts.withColumn("percent", F.col("flights") * 100.0 / F.sum("flights").over(Window.partitionBy()))
 
 
+def melt(df: DataFrame, columns: Sequence[str], name_col: str = "column_name", value_col: str = "value") -> DataFrame:
+    """One (column name, value as double) row per non-NULL cell of ``columns``.
+
+    Profiles group this long form by column name: one scan of the input, and per-column
+    aggregates whose generated code stays small however many columns are profiled.
+    """
+    cells = F.array(*[F.struct(F.lit(c).alias("n"), F.col(f"`{c}`").cast("double").alias("v")) for c in columns])
+    return df.select(F.explode(cells).alias("__c")).where(F.col("__c.v").isNotNull()) \
+        .select(F.col("__c.n").alias(name_col), F.col("__c.v").alias(value_col))
+
+
+def _names(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """A table of the profiled column names (one row per column, so always small)."""
+    return F.broadcast(df.sparkSession.createDataFrame([(c,) for c in columns], "column_name string"))
+
+
 def basic_stats(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Mean, median, mode (smallest on ties), min and max per column, as doubles."""
-    aggs = []
-    for c in columns:
-        x = F.col(f"`{c}`").cast("double")
-        aggs += [
-            F.avg(x).alias(f"mean__{c}"),
-            F.percentile(x, F.lit(0.5)).alias(f"median__{c}"),
-            F.mode(x, deterministic=True).alias(f"mode__{c}"),
-            F.min(x).alias(f"min__{c}"),
-            F.max(x).alias(f"max__{c}"),
-        ]
-    return _unpivot_rows(df.agg(*aggs), columns, ["mean", "median", "mode", "min", "max"])
+    x = F.col("value")
+    stats = melt(df, columns).groupBy("column_name").agg(
+        F.avg(x).alias("mean"), F.percentile(x, F.lit(0.5)).alias("median"),
+        F.mode(x, deterministic=True).alias("mode"), F.min(x).alias("min"), F.max(x).alias("max"),
+    )
+    return _names(df, columns).join(stats, "column_name", "left")
 
 
 def _quartiles(x: Column) -> Column:
@@ -116,72 +127,50 @@ def _quartiles(x: Column) -> Column:
 
 def describe(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Count, mean, sample deviation, min, interpolated quartiles and max per column."""
-    aggs = []
-    for c in columns:
-        x = F.col(f"`{c}`").cast("double")
-        aggs += [
-            F.count(x).alias(f"count__{c}"),
-            F.avg(x).alias(f"mean__{c}"),
-            F.stddev_samp(x).alias(f"std__{c}"),
-            F.min(x).alias(f"min__{c}"),
-            _quartiles(x).alias(f"q__{c}"),
-            F.max(x).alias(f"max__{c}"),
-        ]
-    row = df.agg(*aggs)
-    for c in columns:
-        row = row.withColumns({
-            f"p25__{c}": F.col(f"`q__{c}`")[0], f"p50__{c}": F.col(f"`q__{c}`")[1], f"p75__{c}": F.col(f"`q__{c}`")[2],
-        })
-    return _unpivot_rows(row, columns, ["count", "mean", "std", "min", "p25", "p50", "p75", "max"])
+    x = F.col("value")
+    stats = melt(df, columns).groupBy("column_name").agg(
+        F.count(x).alias("count"), F.avg(x).alias("mean"), F.stddev_samp(x).alias("std"), F.min(x).alias("min"),
+        _quartiles(x).alias("q"), F.max(x).alias("max"),
+    )
+    out = _names(df, columns).join(stats, "column_name", "left")
+    return out.select("column_name", F.coalesce("count", F.lit(0)).cast("long").alias("count"), "mean", "std", "min",
+                      F.col("q")[0].alias("p25"), F.col("q")[1].alias("p50"), F.col("q")[2].alias("p75"), "max")
 
 
 def fences(df: DataFrame, columns: Sequence[str], k: float = 1.5) -> dict[str, tuple[float, float, float] | None]:
-    """Quartiles per column as ``(q1, median, q3)``, collected: one small row."""
-    row = df.agg(*[_quartiles(F.col(f"`{c}`").cast("double")).alias(c) for c in columns]).first()
-    out = {}
-    for c in columns:
-        q = row[c]
-        out[c] = None if q is None else (float(q[0]), float(q[1]), float(q[2]))
-    return out
+    """Quartiles per column as ``(q1, median, q3)``, collected: one row per column."""
+    rows = melt(df, columns).groupBy("column_name").agg(_quartiles(F.col("value")).alias("q")).collect()
+    found = {r.column_name: (float(r.q[0]), float(r.q[1]), float(r.q[2])) for r in rows}
+    return {c: found.get(c) for c in columns}
 
 
-def box_stats(df: DataFrame, columns: Sequence[str], k: float = 1.5) -> DataFrame:
-    """Quartiles, IQR, fences, outlier count and whiskers per column with a value."""
-    quart = fences(df, columns, k)
-    present = [c for c in columns if quart[c] is not None]
-    if not present:
-        return df.sparkSession.createDataFrame([], _BOX_SCHEMA)
-    aggs = []
-    for c in present:
-        q1, med, q3 = quart[c]
-        iqr = q3 - q1
-        lo, hi = q1 - k * iqr, q3 + k * iqr
-        x = F.col(f"`{c}`").cast("double")
-        aggs += [
-            F.count_if((x < lo) | (x > hi)).alias(f"outliers__{c}"),
-            F.min(F.when(x >= lo, x)).alias(f"inner_min__{c}"),
-            F.max(F.when(x <= hi, x)).alias(f"inner_max__{c}"),
-        ]
-    row = df.agg(*aggs)
-    structs = []
-    for c in present:
-        q1, med, q3 = quart[c]
+def _fence_table(df: DataFrame, quart: dict, k: float) -> DataFrame:
+    rows = []
+    for c, q in quart.items():
+        if q is None:
+            continue
+        q1, med, q3 = q
         iqr = q3 - q1
-        lo, hi = q1 - k * iqr, q3 + k * iqr
-        structs.append(F.struct(
-            F.lit(c).alias("column_name"), F.lit(q1).alias("q1"), F.lit(med).alias("median"), F.lit(q3).alias("q3"),
-            F.lit(iqr).alias("iqr"), F.lit(lo).alias("lower_fence"), F.lit(hi).alias("upper_fence"),
-            F.col(f"`outliers__{c}`").alias("outliers"),
-            F.least(F.lit(q1), F.col(f"`inner_min__{c}`")).alias("lower_whisker"),
-            F.greatest(F.lit(q3), F.col(f"`inner_max__{c}`")).alias("upper_whisker"),
-        ))
-    return row.select(F.explode(F.array(*structs)).alias("__r")).select("__r.*")
+        rows.append((c, q1, med, q3, iqr, q1 - k * iqr, q3 + k * iqr))
+    return df.sparkSession.createDataFrame(
+        rows, "column_name string, q1 double, median double, q3 double, iqr double, lower_fence double, upper_fence double")
 
 
-_BOX_SCHEMA = (
-    "column_name string, q1 double, median double, q3 double, iqr double, lower_fence double, "
-    "upper_fence double, outliers bigint, lower_whisker double, upper_whisker double"
-)
+def box_stats(df: DataFrame, columns: Sequence[str], k: float = 1.5) -> DataFrame:
+    """Quartiles, IQR, fences, outlier count and whiskers per column with a value."""
+    limits = _fence_table(df, fences(df, columns, k), k)
+    x, lo, hi = F.col("value"), F.col("lower_fence"), F.col("upper_fence")
+    counted = melt(df, columns).join(F.broadcast(limits), "column_name").groupBy("column_name").agg(
+        F.count_if((x < lo) | (x > hi)).alias("outliers"),
+        F.min(F.when(x >= lo, x)).alias("__inner_min"),
+        F.max(F.when(x <= hi, x)).alias("__inner_max"),
+    )
+    out = limits.join(counted, "column_name")
+    return out.select(
+        "column_name", "q1", "median", "q3", "iqr", "lower_fence", "upper_fence", "outliers",
+        F.least(F.col("q1"), F.col("__inner_min")).alias("lower_whisker"),
+        F.greatest(F.col("q3"), F.col("__inner_max")).alias("upper_whisker"),
+    )
 
 
 def iqr_outliers(df: DataFrame, key: str, columns: Sequence[str], k: float = 1.5) -> DataFrame:
@@ -205,37 +194,34 @@ def histogram(df: DataFrame, columns: Sequence[str], bins: int = 10) -> DataFram
     """Equal-width bin counts per column, empty bins included.
 
     Bin i spans [a + i w, a + (i + 1) w) with w = (b - a) / bins; the last bin also holds
-    b. A constant column spans a - 0.5 to a + 0.5. Edges come from one min/max pass; the
-    counts are one more pass of conditional counts, so no shuffle beyond a global aggregate.
+    b. A constant column spans a - 0.5 to a + 0.5. One min/max pass fixes the edges (one
+    row per column); one more pass counts values per (column, bin).
     """
-    ranges = df.agg(*[F.min(F.col(f"`{c}`").cast("double")).alias(f"min__{c}") for c in columns],
-                    *[F.max(F.col(f"`{c}`").cast("double")).alias(f"max__{c}") for c in columns]).first()
-    edges: dict[str, list[tuple[float, float]]] = {}
-    for c in columns:
-        a, b = ranges[f"min__{c}"], ranges[f"max__{c}"]
-        if a is None:
-            continue
+    long = melt(df, columns)
+    ranges = long.groupBy("column_name").agg(F.min("value").alias("a"), F.max("value").alias("b")).collect()
+    grid = []
+    for r in ranges:
+        a, b = r.a, r.b
         if a == b:
             a, b = a - 0.5, b + 0.5
         w = (b - a) / bins
-        edges[c] = [(a + i * w, a + (i + 1) * w) for i in range(bins)]
-    if not edges:
-        return df.sparkSession.createDataFrame([], "column_name string, bin int, lower double, upper double, count bigint")
-    aggs = []
-    for c, bounds in edges.items():
-        x = F.col(f"`{c}`").cast("double")
-        for i, (lo, hi) in enumerate(bounds):
-            cond = (x >= lo) if i == bins - 1 else ((x >= lo) & (x < hi))
-            aggs.append(F.count_if(cond).alias(f"bin{i}__{c}"))
-    row = df.agg(*aggs)
-    structs = []
-    for c, bounds in edges.items():
-        for i, (lo, hi) in enumerate(bounds):
-            structs.append(F.struct(
-                F.lit(c).alias("column_name"), F.lit(i).alias("bin"), F.lit(lo).alias("lower"),
-                F.lit(hi).alias("upper"), F.col(f"`bin{i}__{c}`").alias("count"),
-            ))
-    return row.select(F.explode(F.array(*structs)).alias("__r")).select("__r.*")
+        grid += [(r.column_name, i, a + i * w, a + (i + 1) * w) for i in range(bins)]
+    schema = "column_name string, bin int, lower double, upper double"
+    edges = df.sparkSession.createDataFrame(grid, schema)
+    firsts = edges.where(F.col("bin") == 0).select("column_name", F.col("lower").alias("__a"),
+                                                   (F.col("upper") - F.col("lower")).alias("__w"))
+    x = F.col("value")
+    guess = F.least(F.greatest(F.floor((x - F.col("__a")) / F.col("__w")), F.lit(0)), F.lit(bins - 1)).cast("int")
+    binned = long.join(F.broadcast(firsts), "column_name").select("column_name", x, guess.alias("__guess"))
+    # The guess can be one off at an edge; test it and its two neighbours against the
+    # exact edges (an equi-join on (column, bin), so each value meets at most three bins).
+    candidates = binned.select("column_name", x, F.explode(F.array(
+        F.col("__guess") - 1, F.col("__guess"), F.col("__guess") + 1)).alias("bin"))
+    near = candidates.join(F.broadcast(edges), ["column_name", "bin"])
+    inside = (x >= F.col("lower")) & ((x < F.col("upper")) | (F.col("bin") == bins - 1))
+    counts = near.where(inside).groupBy("column_name", "bin").agg(F.count(F.lit(1)).alias("count"))
+    out = edges.join(counts, ["column_name", "bin"], "left")
+    return out.select("column_name", "bin", "lower", "upper", F.coalesce("count", F.lit(0)).cast("long").alias("count"))
 
 
 def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -244,30 +230,29 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     NULL when fewer than two such rows exist or either column is constant over them
     (tested exactly, as min = max, since a streaming variance of a constant column can be a
     rounding residue instead of 0); clamped to [-1, 1]; exactly 1 on a non-NULL diagonal.
-    One aggregation pass computes all pairs.
+    Each row is expanded into its column pairs and the pairs are aggregated in one pass.
     """
-    aggs = []
     pairs = [(a, b) for i, a in enumerate(columns) for b in columns[i:]]
-    for a, b in pairs:
-        x = F.col(f"`{a}`").cast("double")
-        y = F.col(f"`{b}`").cast("double")
-        both = x.isNotNull() & y.isNotNull()
-        varies = (F.min(F.when(both, x)) < F.max(F.when(both, x))) & (F.min(F.when(both, y)) < F.max(F.when(both, y)))
-        if a == b:
-            value = F.when(varies, F.lit(1.0))
-        else:
-            r = F.regr_sxy(y, x) / F.sqrt(F.regr_sxx(y, x) * F.regr_syy(y, x))
-            value = F.when(varies, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
-        aggs.append(value.alias(f"r__{a}__{b}"))
-    row = df.agg(*aggs)
-    computed = {f"r__{p}__{q}" for p, q in pairs}
-    structs = []
-    for a in columns:
-        for b in columns:
-            key = f"r__{a}__{b}" if f"r__{a}__{b}" in computed else f"r__{b}__{a}"
-            structs.append(F.struct(F.lit(a).alias("column_a"), F.lit(b).alias("column_b"),
-                                    F.col(f"`{key}`").alias("correlation")))
-    return row.select(F.explode(F.array(*structs)).alias("__r")).select("__r.*")
+    cells = F.array(*[
+        F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"),
+                 F.col(f"`{a}`").cast("double").alias("x"), F.col(f"`{b}`").cast("double").alias("y"))
+        for a, b in pairs
+    ])
+    long = df.select(F.explode(cells).alias("__p")).select("__p.*").where(F.col("x").isNotNull() & F.col("y").isNotNull())
+    x, y = F.col("x"), F.col("y")
+    agg = long.groupBy("a", "b").agg(
+        (F.min(x) < F.max(x)).alias("__vx"), (F.min(y) < F.max(y)).alias("__vy"),
+        F.regr_sxy(y, x).alias("__sxy"), F.regr_sxx(y, x).alias("__sxx"), F.regr_syy(y, x).alias("__syy"),
+    )
+    varies = F.col("__vx") & F.col("__vy")
+    r = F.col("__sxy") / F.sqrt(F.col("__sxx") * F.col("__syy"))
+    value = F.when(varies & (F.col("a") == F.col("b")), F.lit(1.0)).when(
+        varies, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
+    upper = agg.select("a", "b", value.alias("correlation"))
+    both = upper.unionByName(upper.where(F.col("a") != F.col("b")).select(
+        F.col("b").alias("a"), F.col("a").alias("b"), "correlation"))
+    grid = df.sparkSession.createDataFrame([(a, b) for a in columns for b in columns], "column_a string, column_b string")
+    return grid.join(both.withColumnsRenamed({"a": "column_a", "b": "column_b"}), ["column_a", "column_b"], "left")
 
 
 def distinct_counts(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:

@@ -6,9 +6,12 @@ contiguous slice of the order, count or total each slice, and add the running of
 the slices before it. Only one row per slice ever meets in a single place, so the cost
 is bounded by the number of partitions, not by the data.
 
-A unique, deterministic tie-breaker (the row's position in its input split) is appended to
-the sort key, so a heavy run of equal keys is spread over several slices instead of
-landing in one task.
+A unique tie-breaker (the row's position in its input partition) is appended to the sort
+key, so a heavy run of equal keys is spread over several slices instead of landing in one
+task. Positions are taken after the range shuffle; the per-slice counts and the rows read
+the same shuffle output (Spark reuses the exchange within a plan), and because the full
+sort key is unique the order inside each slice, and so every position, is the same in
+both. If a shuffle output is lost, Spark reruns the stages that depend on it as a whole.
 """
 
 from __future__ import annotations
@@ -18,8 +21,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..session import freeze
-
 _POS = "__pos"
 _TIE = "__tie"
 _SLICE = "__slice"
@@ -42,10 +43,9 @@ def _sliced(df: DataFrame, order: Sequence[Column | str], partitions: int | None
     else:
         ranged = keyed.repartitionByRange(*sort_cols)
     positioned = ranged.sortWithinPartitions(*sort_cols).withColumn(_POS, F.monotonically_increasing_id())
-    positioned = positioned.withColumn(_SLICE, F.shiftright(F.col(_POS), _LOCAL_BITS)).withColumn(
+    return positioned.withColumn(_SLICE, F.shiftright(F.col(_POS), _LOCAL_BITS)).withColumn(
         _POS, F.col(_POS).bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))
     )
-    return freeze(positioned)
 
 
 def _slice_offsets(sliced: DataFrame, sums: dict[str, Column]) -> DataFrame:
