@@ -51,13 +51,17 @@ def _sort_key(v):
 def category_lists(train: DataFrame, columns: Sequence[str]) -> dict[str, list]:
     """Distinct values per column, sorted ascending, NULL last if present.
 
-    Each column is reduced with a group-by (a partial aggregate) and only the distinct
-    values are collected.
+    One aggregation: a distinct-value set per column (its size is the column's
+    cardinality, not the row count) and whether the column holds a NULL.
     """
+    row = train.agg(*[F.collect_set(c).alias(f"set_{i}") for i, c in enumerate(columns)],
+                    *[F.max(F.col(c).isNull()).alias(f"null_{i}") for i, c in enumerate(columns)]).first()
     out = {}
-    for c in columns:
-        values = [r[c] for r in train.select(c).distinct().collect()]
-        out[c] = sorted(values, key=_sort_key)
+    for i, c in enumerate(columns):
+        values = sorted(row[f"set_{i}"] or [], key=_sort_key)
+        if row[f"null_{i}"]:
+            values.append(None)
+        out[c] = values
     return out
 
 
@@ -189,6 +193,7 @@ def prepare_model_inputs(features: DataFrame, seed: int = 42, wind_cap: float =
     complete = F.lit(True)
     for c in model_cols:
         complete = complete & F.col(c).isNotNull()
+    features = freeze(features)
     kept = features.where(complete)
     rejected = missing_feature_rows(features, model_cols)
     split = stratified_split(kept, "flight_id", "delay_flag", seed=seed)

@@ -86,7 +86,7 @@ def roc_auc(scored: DataFrame, label: str = "actual", score: str = "score", grou
     NULL when either class is empty. Columns: groups..., positives, negatives, auc.
     """
     counts = score_counts(scored, label, score, groups)
-    cum = running_totals(counts, [*[F.col(g).asc_nulls_first() for g in groups], F.col(score).asc()], ["neg"])
+    cum = running_totals(counts, [*[F.col(g) for g in groups], F.col(score)], ["neg"])
     if groups:
         # running_totals runs across groups; subtract what earlier groups contributed.
         start = cum.groupBy(*groups).agg(F.min(F.col("cum_neg") - F.col("neg")).alias("__neg_start"))
@@ -110,7 +110,8 @@ def roc_curve(scored: DataFrame, label: str = "actual", score: str = "score") ->
     totals = counts.agg(F.sum("pos").alias("p"), F.sum("neg").alias("n")).first()
     p = int(totals["p"] or 0)
     n = int(totals["n"] or 0)
-    cum = running_totals(counts, [F.col(score).desc()], ["pos", "neg"])
+    # Highest threshold first: run the totals along the negated score.
+    cum = running_totals(counts, [-F.col(score)], ["pos", "neg"])
 
     def rate(c: str, t: int) -> Column:
         return (F.col(c) / float(t)) if t else F.lit(None).cast("double")

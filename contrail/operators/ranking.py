@@ -1,110 +1,162 @@
-"""Global order without a single task: consecutive ids and running totals.
+"""Global order without a single task: consecutive ids, ranks and running totals.
 
 An unpartitioned window (``row_number() over (order by ...)``) moves every row into one
-task. These operators instead range-partition on the sort key, so each task holds one
-contiguous slice of the order, count or total each slice, and add the running offset of
-the slices before it. Only one row per slice ever meets in a single place, so the cost
-is bounded by the number of partitions, not by the data.
-
-A unique tie-breaker (the row's position in its input partition) is appended to the sort
-key, so a heavy run of equal keys is spread over several slices instead of landing in one
-task. Positions are taken after the range shuffle; the per-slice counts and the rows read
-the same shuffle output (Spark reuses the exchange within a plan), and because the full
-sort key is unique the order inside each slice, and so every position, is the same in
-both. If a shuffle output is lost, Spark reruns the stages that depend on it as a whole.
+task. These operators cut the key range into buckets instead:
+
+1. Cut points are read once from a bounded sample (about 32 keys per bucket, sorted by
+   Spark and collected) and become literals of the plan, so a row's bucket is a pure
+   function of its key; a binary search over the cut points assigns it.
+2. Each bucket is one window partition (ordered by the full key); the per-bucket totals
+   (one row per bucket, so a proven small table) give every bucket its running offset
+   through a broadcast join.
+
+Every step is deterministic: a recomputed task or a second read of the same data gives
+the same ids. Exact duplicate rows are collapsed into one row with a multiplicity before
+any shuffle (a partial aggregate), so a repeated row holding a third of the input costs
+one row in its bucket; its ids are generated afterwards, in chunks spread over tasks.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-_POS = "__pos"
-_TIE = "__tie"
-_SLICE = "__slice"
-_LOCAL_BITS = 33  # monotonically_increasing_id keeps the record number in its low 33 bits
-
-
-def _sort_columns(order: Sequence[Column | str]) -> list[Column]:
-    out = []
-    for c in order:
-        out.append(F.col(c).asc_nulls_first() if isinstance(c, str) else c)
-    return out
-
-
-def _sliced(df: DataFrame, order: Sequence[Column | str], partitions: int | None) -> DataFrame:
-    """Range-partition on ``order``, sort each slice and record each row's position."""
-    keyed = df.withColumn(_TIE, F.monotonically_increasing_id())
-    sort_cols = _sort_columns(order) + [F.col(_TIE).asc()]
-    if partitions:
-        ranged = keyed.repartitionByRange(partitions, *sort_cols)
-    else:
-        ranged = keyed.repartitionByRange(*sort_cols)
-    positioned = ranged.sortWithinPartitions(*sort_cols).withColumn(_POS, F.monotonically_increasing_id())
-    return positioned.withColumn(_SLICE, F.shiftright(F.col(_POS), _LOCAL_BITS)).withColumn(
-        _POS, F.col(_POS).bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))
-    )
+_BUCKET = "__bucket"
+_MULT = "__mult"
+_SAMPLE_PER_BUCKET = 32
+_CHUNK = 1_000_000  # ids generated per task for one heavily repeated row
 
 
-def _slice_offsets(sliced: DataFrame, sums: dict[str, Column]) -> DataFrame:
-    """One row per slice with the totals of all earlier slices (bounded by the slice count)."""
-    totals = sliced.groupBy(_SLICE).agg(*[expr.alias(name) for name, expr in sums.items()])
-    before = Window.orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    return totals.select(
-        _SLICE, *[F.coalesce(F.sum(name).over(before), F.lit(0)).alias(f"__before_{name}") for name in sums]
-    )
+def _as_column(c: Column | str) -> Column:
+    return F.col(c) if isinstance(c, str) else c
 
 
-def consecutive_ids(df: DataFrame, order: Sequence[Column | str], id_col: str = "row_id",
-                    partitions: int | None = None) -> DataFrame:
-    """Add ``id_col`` numbering all rows 1..n without gaps in ``order`` (NULLs first for names).
+def _bucket_count(df: DataFrame, buckets: int | None) -> int:
+    if buckets:
+        return buckets
+    return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
-    Rows whose sort keys are equal receive distinct ids in an unspecified order.
-    """
-    sliced = _sliced(df, order, partitions)
-    offsets = _slice_offsets(sliced, {"n": F.count(F.lit(1))})
-    numbered = sliced.join(F.broadcast(offsets), _SLICE).withColumn(
-        id_col, (F.col("__before_n") + F.col(_POS) + F.lit(1)).cast("long")
-    )
-    return numbered.select(id_col, *df.columns)
 
+def cut_points(df: DataFrame, keys: Sequence[Column], buckets: int, seed: int = 17) -> list[Row]:
+    """Up to ``buckets - 1`` increasing cut points of the key, from a bounded sample."""
+    if buckets <= 1:
+        return []
+    n = df.count()
+    if n == 0:
+        return []
+    named = df.select(*[k.alias(f"__k{i}") for i, k in enumerate(keys)])
+    fraction = min(1.0, _SAMPLE_PER_BUCKET * buckets / n)
+    sample = named.sample(fraction=fraction, seed=seed) if fraction < 1.0 else named
+    rows = sample.orderBy(*[F.col(f"__k{i}").asc_nulls_first() for i in range(len(keys))]).collect()
+    cuts: list[Row] = []
+    for j in range(1, buckets):
+        if not rows:
+            break
+        r = rows[min(len(rows) - 1, j * len(rows) // buckets)]
+        if not cuts or tuple(r) != tuple(cuts[-1]):
+            cuts.append(r)
+    return cuts
 
-def running_totals(df: DataFrame, order: Sequence[Column | str], columns: Sequence[str],
-                   prefix: str = "cum_", partitions: int | None = None) -> DataFrame:
-    """Add inclusive running sums ``prefix + c`` of ``columns`` along ``order``.
 
-    Within a slice the running sum is a window over the slice (one task per slice); the
-    totals of earlier slices come from a per-slice table that is broadcast.
-    """
-    sliced = _sliced(df, order, partitions)
-    offsets = _slice_offsets(sliced, {c: F.sum(c) for c in columns})
-    within = Window.partitionBy(_SLICE).orderBy(_POS).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = sliced.select(
-        *df.columns, _SLICE, *[F.sum(c).over(within).alias(f"__local_{c}") for c in columns]
-    )
-    joined = local.join(F.broadcast(offsets), _SLICE)
-    return joined.select(
+def bucket_of(keys: Sequence[Column], cuts: Sequence[Row], types: Sequence) -> Column:
+    """Bucket index of the key: i such that cut[i-1] <= key < cut[i] (binary search)."""
+    key = F.struct(*[k.alias(f"k{i}") for i, k in enumerate(keys)])
+    literals = [
+        F.struct(*[F.lit(v).cast(t).alias(f"k{i}") for i, (v, t) in enumerate(zip(cut, types))]) for cut in cuts
+    ]
+
+    def search(lo: int, hi: int) -> Column:
+        if lo == hi:
+            return F.lit(lo)
+        mid = (lo + hi + 1) // 2
+        return F.when(key >= literals[mid - 1], search(mid, hi)).otherwise(search(lo, mid - 1))
+
+    return search(0, len(literals))
+
+
+def _bucketed(df: DataFrame, keys: Sequence[Column], buckets: int | None, sample_from: DataFrame | None = None) -> DataFrame:
+    """``df`` with its bucket; cut points come from ``sample_from`` (default ``df``), which
+    may be any frame with the same key columns, such as the rows before de-duplication."""
+    source = sample_from if sample_from is not None else df
+    n_buckets = _bucket_count(df, buckets)
+    types = [df.select(k).schema.fields[0].dataType for k in keys]
+    cuts = cut_points(source, keys, n_buckets)
+    return df.withColumn(_BUCKET, bucket_of(keys, cuts, types))
+
+
+def _offsets(bucketed: DataFrame, weight: Column, name: str) -> DataFrame:
+    """Per bucket, the total ``weight`` of all earlier buckets (one row per bucket)."""
+    totals = bucketed.groupBy(_BUCKET).agg(F.sum(weight).alias("__total"))
+    before = Window.orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    return totals.select(_BUCKET, F.coalesce(F.sum("__total").over(before), F.lit(0)).alias(name))
+
+
+def running_totals(df: DataFrame, order: Sequence[Column | str], columns: Sequence[str],
+                   prefix: str = "cum_", buckets: int | None = None) -> DataFrame:
+    """Add inclusive running sums ``prefix + c`` of ``columns`` along ``order`` (ascending,
+    NULLs first). The order must be unique per row."""
+    keys = [_as_column(c) for c in order]
+    bucketed = _bucketed(df, keys, buckets)
+    within = Window.partitionBy(_BUCKET).orderBy(*[k.asc_nulls_first() for k in keys]) \
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    out = bucketed
+    for c in columns:
+        offsets = _offsets(bucketed, F.col(c), f"__before_{c}")
+        out = out.join(F.broadcast(offsets), _BUCKET)
+    return out.select(
         *df.columns,
-        *[(F.col(f"__before_{c}") + F.col(f"__local_{c}")).alias(prefix + c) for c in columns],
+        *[(F.col(f"__before_{c}") + F.sum(c).over(within)).alias(prefix + c) for c in columns],
     )
 
 
+def consecutive_ids(df: DataFrame, order: Sequence[Column | str], id_col: str = "row_id",
+                    buckets: int | None = None) -> DataFrame:
+    """Add ``id_col`` numbering all rows 1..n without gaps in ``order`` (NULLs first).
+
+    Columns not in ``order`` are appended to it, so rows that tie are identical and
+    which of them gets which id does not matter.
+    """
+    names = [c for c in order if isinstance(c, str)]
+    keys = [_as_column(c) for c in order] + [F.col(c) for c in df.columns if c not in names]
+    distinct = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(_MULT))
+    bucketed = _bucketed(distinct, keys, buckets, sample_from=df)
+    offsets = _offsets(bucketed, F.col(_MULT), "__before")
+    within = Window.partitionBy(_BUCKET).orderBy(*[k.asc_nulls_first() for k in keys]) \
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ends = bucketed.join(F.broadcast(offsets), _BUCKET).select(
+        *df.columns, _MULT, (F.col("__before") + F.sum(_MULT).over(within)).alias("__end"))
+    start = F.col("__end") - F.col(_MULT) + 1
+    single = ends.where(F.col(_MULT) == 1).select(start.alias(id_col), *df.columns)
+    repeated = ends.where(F.col(_MULT) > 1)
+    # A repeated row becomes chunks of at most _CHUNK ids; chunks are spread over tasks by
+    # a hash of their first id before their ids are generated.
+    chunks = repeated.select(*df.columns, F.explode(F.sequence(
+        start, F.col("__end"), F.lit(_CHUNK).cast("long"))).alias("__from"), F.col("__end"))
+    spread = chunks.repartition(F.col("__from"))
+    ids = spread.select(F.explode(F.sequence(
+        F.col("__from"), F.least(F.col("__from") + _CHUNK - 1, F.col("__end")))).alias(id_col), *df.columns)
+    return single.unionByName(ids).select(F.col(id_col).cast("long").alias(id_col), *df.columns)
+
+
 def rank_within_groups(df: DataFrame, groups: Sequence[str], order: Sequence[Column | str],
-                       rank_col: str = "rank") -> DataFrame:
-    """Add ``rank_col`` = 1..n_g within each group along ``order``, without one task per group.
+                       rank_col: str = "rank", buckets: int | None = None) -> DataFrame:
+    """Add ``rank_col`` = 1..n_g within each group along ``order``, which must be unique
+    within a group, without one task per group.
 
     A group may hold most of the rows (a class label, a hub airport), so instead of a
-    window partitioned by the group this numbers all rows globally by (group, order) and
-    subtracts the id at which the group starts. The per-group table has one row per group.
+    window partitioned by the group, rows are numbered over (group, order) in buckets and
+    the number of rows in earlier groups is subtracted.
     """
-    numbered = consecutive_ids(df, [*groups, *order], id_col="__global")
-    starts = numbered.groupBy(*groups).agg(F.min("__global").alias("__start"))
+    keys = [F.col(g) for g in groups] + [_as_column(c) for c in order]
+    ones = df.withColumn("__one", F.lit(1))
+    numbered = running_totals(ones, keys, ["__one"], prefix="__cum", buckets=buckets)
+    starts = numbered.groupBy(*groups).agg(F.min("__cum__one").alias("__start"))
     starts = starts.select(*[F.col(g).alias(f"__g_{g}") for g in groups], "__start")
     cond = None
     for g in groups:
         term = numbered[g].eqNullSafe(starts[f"__g_{g}"])
         cond = term if cond is None else cond & term
     joined = numbered.join(starts, cond)
-    return joined.select(*df.columns, (F.col("__global") - F.col("__start") + 1).alias(rank_col))
+    return joined.select(*df.columns, (F.col("__cum__one") - F.col("__start") + 1).alias(rank_col))

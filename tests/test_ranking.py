@@ -14,7 +14,7 @@ def test_consecutive_ids_follow_the_order_even_with_a_heavy_repeated_key(spark):
     rows = [(rnd.randint(0, 50), rnd.choice(["a", "b", None])) for _ in range(600)]
     rows += [(25, "hot")] * 400  # one key holding 40% of the rows
     df = spark.createDataFrame(rows, "k int, s string").repartition(5)
-    got = consecutive_ids(df, ["k", "s"], "rid", partitions=6).collect()
+    got = consecutive_ids(df, ["k", "s"], "rid", buckets=6).collect()
     assert sorted(r.rid for r in got) == list(range(1, len(rows) + 1))
     in_id_order = [(r.k, r.s) for r in sorted(got, key=lambda r: r.rid)]
     expected = sorted(rows, key=lambda t: (t[0], (t[1] is not None, t[1] or "")))
@@ -25,7 +25,7 @@ def test_running_totals_equal_python_cumulative_sums(spark):
     rnd = random.Random(3)
     rows = [(i, rnd.randint(-5, 20)) for i in range(500)]
     df = spark.createDataFrame(rows, "k int, v int").repartition(4)
-    got = sorted((r.k, r.cum_v) for r in running_totals(df, ["k"], ["v"], partitions=5).collect())
+    got = sorted((r.k, r.cum_v) for r in running_totals(df, ["k"], ["v"], buckets=5).collect())
     acc, want = 0, []
     for k, v in rows:
         acc += v
@@ -35,14 +35,31 @@ def test_running_totals_equal_python_cumulative_sums(spark):
 
 def test_running_totals_descending(spark):
     df = spark.createDataFrame([(0.1, 1), (0.4, 2), (0.9, 3)], "s double, n int")
-    got = {r.s: r.cum_n for r in running_totals(df, [F.col("s").desc()], ["n"]).collect()}
+    got = {r.s: r.cum_n for r in running_totals(df, [-F.col("s")], ["n"]).collect()}
     assert got == {0.9: 3, 0.4: 5, 0.1: 6}
 
 
 def test_rank_within_groups_with_a_dominant_group(spark):
     rows = [(0, i) for i in range(900)] + [(1, i) for i in range(100)]
     df = spark.createDataFrame(rows, "g int, x int").repartition(3)
-    got = rank_within_groups(df, ["g"], [F.col("x").desc()], "r").collect()
+    got = rank_within_groups(df, ["g"], [-F.col("x")], "r").collect()
     for r in got:
         size = 900 if r.g == 0 else 100
         assert r.r == size - r.x
+
+
+def test_consecutive_ids_are_the_same_when_the_input_comes_out_of_a_shuffle(spark):
+    # Row order inside shuffled partitions varies between reads; ids must not.
+    base = spark.range(0, 5000).select((F.col("id") % 37).alias("k"), (F.col("id") % 5).alias("v"))
+    shuffled = base.repartition(7, "v").groupBy("k", "v").agg(F.count(F.lit(1)).alias("n"))
+    got = consecutive_ids(shuffled, ["k", "v"], "rid", buckets=4).collect()
+    assert sorted(r.rid for r in got) == list(range(1, len(got) + 1))
+    assert [(r.k, r.v) for r in sorted(got, key=lambda r: r.rid)] == sorted((r.k, r.v) for r in got)
+
+
+def test_a_row_repeated_many_times_gets_consecutive_ids(spark):
+    rows = [(1, "x")] * 2500 + [(0, "a"), (2, "b")]
+    df = spark.createDataFrame(rows, "k int, s string")
+    got = sorted((r.rid, r.k) for r in consecutive_ids(df, ["k"], "rid", buckets=3).collect())
+    assert [rid for rid, _ in got] == list(range(1, 2503))
+    assert got[0][1] == 0 and got[-1][1] == 2 and all(k == 1 for _, k in got[1:-1])
