@@ -39,25 +39,28 @@ def _bucket_count(df: DataFrame, buckets: int | None) -> int:
     return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
-def cut_points(df: DataFrame, keys: Sequence[Column], buckets: int, seed: int = 17) -> list[Row]:
-    """Up to ``buckets - 1`` increasing cut points of the key, from a bounded sample."""
-    if buckets <= 1:
-        return []
+def cut_points(df: DataFrame, keys: Sequence[Column], buckets: int, seed: int = 17) -> tuple[list[Row], int]:
+    """Up to ``buckets - 1`` increasing cut points of the key, from a bounded sample, and an
+    estimate of the largest number of rows sharing one key."""
     n = df.count()
     if n == 0:
-        return []
+        return [], 0
     named = df.select(*[k.alias(f"__k{i}") for i, k in enumerate(keys)])
-    fraction = min(1.0, _SAMPLE_PER_BUCKET * buckets / n)
+    fraction = min(1.0, _SAMPLE_PER_BUCKET * max(buckets, 8) / n)
     sample = named.sample(fraction=fraction, seed=seed) if fraction < 1.0 else named
     rows = sample.orderBy(*[F.col(f"__k{i}").asc_nulls_first() for i in range(len(keys))]).collect()
+    if not rows:
+        return [], 0
+    longest, run = 1, 1
+    for a, b in zip(rows, rows[1:]):
+        run = run + 1 if tuple(a) == tuple(b) else 1
+        longest = max(longest, run)
     cuts: list[Row] = []
     for j in range(1, buckets):
-        if not rows:
-            break
         r = rows[min(len(rows) - 1, j * len(rows) // buckets)]
         if not cuts or tuple(r) != tuple(cuts[-1]):
             cuts.append(r)
-    return cuts
+    return cuts, int(longest * n / len(rows))
 
 
 def bucket_of(keys: Sequence[Column], cuts: Sequence[Row], types: Sequence) -> Column:
@@ -76,14 +79,16 @@ def bucket_of(keys: Sequence[Column], cuts: Sequence[Row], types: Sequence) -> C
     return search(0, len(literals))
 
 
-def _bucketed(df: DataFrame, keys: Sequence[Column], buckets: int | None, sample_from: DataFrame | None = None) -> DataFrame:
-    """``df`` with its bucket; cut points come from ``sample_from`` (default ``df``), which
-    may be any frame with the same key columns, such as the rows before de-duplication."""
+def _bucketed(df: DataFrame, keys: Sequence[Column], buckets: int | None,
+              sample_from: DataFrame | None = None) -> tuple[DataFrame, int]:
+    """``df`` with its bucket, and the estimated largest run of one key. Cut points come
+    from ``sample_from`` (default ``df``), any frame with the same key columns, such as
+    the rows before de-duplication."""
     source = sample_from if sample_from is not None else df
     n_buckets = _bucket_count(df, buckets)
     types = [df.select(k).schema.fields[0].dataType for k in keys]
-    cuts = cut_points(source, keys, n_buckets)
-    return df.withColumn(_BUCKET, bucket_of(keys, cuts, types))
+    cuts, longest = cut_points(source, keys, n_buckets)
+    return df.withColumn(_BUCKET, bucket_of(keys, cuts, types)), longest
 
 
 def _offsets(bucketed: DataFrame, weight: Column, name: str) -> DataFrame:
@@ -98,7 +103,7 @@ def running_totals(df: DataFrame, order: Sequence[Column | str], columns: Sequen
     """Add inclusive running sums ``prefix + c`` of ``columns`` along ``order`` (ascending,
     NULLs first). The order must be unique per row."""
     keys = [_as_column(c) for c in order]
-    bucketed = _bucketed(df, keys, buckets)
+    bucketed, _ = _bucketed(df, keys, buckets)
     within = Window.partitionBy(_BUCKET).orderBy(*[k.asc_nulls_first() for k in keys]) \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     out = bucketed
@@ -112,7 +117,7 @@ def running_totals(df: DataFrame, order: Sequence[Column | str], columns: Sequen
 
 
 def consecutive_ids(df: DataFrame, order: Sequence[Column | str], id_col: str = "row_id",
-                    buckets: int | None = None) -> DataFrame:
+                    buckets: int | None = None, chunk: int = _CHUNK) -> DataFrame:
     """Add ``id_col`` numbering all rows 1..n without gaps in ``order`` (NULLs first).
 
     Columns not in ``order`` are appended to it, so rows that tie are identical and
@@ -121,23 +126,23 @@ def consecutive_ids(df: DataFrame, order: Sequence[Column | str], id_col: str =
     names = [c for c in order if isinstance(c, str)]
     keys = [_as_column(c) for c in order] + [F.col(c) for c in df.columns if c not in names]
     distinct = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(_MULT))
-    bucketed = _bucketed(distinct, keys, buckets, sample_from=df)
+    bucketed, longest = _bucketed(distinct, keys, buckets, sample_from=df)
     offsets = _offsets(bucketed, F.col(_MULT), "__before")
     within = Window.partitionBy(_BUCKET).orderBy(*[k.asc_nulls_first() for k in keys]) \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ends = bucketed.join(F.broadcast(offsets), _BUCKET).select(
         *df.columns, _MULT, (F.col("__before") + F.sum(_MULT).over(within)).alias("__end"))
     start = F.col("__end") - F.col(_MULT) + 1
-    single = ends.where(F.col(_MULT) == 1).select(start.alias(id_col), *df.columns)
-    repeated = ends.where(F.col(_MULT) > 1)
-    # A repeated row becomes chunks of at most _CHUNK ids; chunks are spread over tasks by
-    # a hash of their first id before their ids are generated.
-    chunks = repeated.select(*df.columns, F.explode(F.sequence(
-        start, F.col("__end"), F.lit(_CHUNK).cast("long"))).alias("__from"), F.col("__end"))
-    spread = chunks.repartition(F.col("__from"))
-    ids = spread.select(F.explode(F.sequence(
-        F.col("__from"), F.least(F.col("__from") + _CHUNK - 1, F.col("__end")))).alias(id_col), *df.columns)
-    return single.unionByName(ids).select(F.col(id_col).cast("long").alias(id_col), *df.columns)
+    # Each distinct row becomes chunks of at most ``chunk`` ids. When the sample shows a row
+    # repeated more than a chunk's worth, the chunks are spread over tasks by a hash of
+    # their first id before their ids are generated; otherwise ids are generated in place.
+    chunks = ends.select(*df.columns, F.explode(F.sequence(start, F.col("__end"), F.lit(chunk).cast("long")))
+                         .alias("__from"), F.col("__end"))
+    if longest > chunk:
+        chunks = chunks.repartition(F.col("__from"))
+    ids = chunks.select(F.explode(F.sequence(
+        F.col("__from"), F.least(F.col("__from") + chunk - 1, F.col("__end")))).alias(id_col), *df.columns)
+    return ids.select(F.col(id_col).cast("long").alias(id_col), *df.columns)
 
 
 def rank_within_groups(df: DataFrame, groups: Sequence[str], order: Sequence[Column | str],

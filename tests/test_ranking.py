@@ -63,3 +63,13 @@ def test_a_row_repeated_many_times_gets_consecutive_ids(spark):
     got = sorted((r.rid, r.k) for r in consecutive_ids(df, ["k"], "rid", buckets=3).collect())
     assert [rid for rid, _ in got] == list(range(1, 2503))
     assert got[0][1] == 0 and got[-1][1] == 2 and all(k == 1 for _, k in got[1:-1])
+
+
+def test_a_hot_repeated_row_is_expanded_in_spread_chunks(spark):
+    rows = [(7, "hot")] * 3000 + [(i, "x") for i in range(3000)]
+    df = spark.createDataFrame(rows, "k int, s string").repartition(3)
+    got = consecutive_ids(df, ["k", "s"], "rid", buckets=4, chunk=100)
+    assert "REPARTITION_BY_COL" in got._jdf.queryExecution().executedPlan().toString()
+    ids = sorted((r.rid, r.k, r.s) for r in got.collect())
+    assert [i for i, _, _ in ids] == list(range(1, 6001))
+    assert [(k, s) for _, k, s in ids] == sorted(rows, key=lambda t: (t[0], t[1]))
