@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
 from ..operators.sampling import fold_assignment
+from ..session import freeze
 from . import metrics as M
 
 LABEL = "delay_flag"
@@ -74,7 +75,7 @@ def total_weight(df: DataFrame) -> float:
 
 
 def fit_logistic(train: DataFrame, c: float = 1.0, weights: Mapping[int, float] | None = None,
-                 max_iter: int = 2000, tol: float = 1e-6) -> LogisticRegressionModel:
+                 max_iter: int = 2000, tol: float = 1e-4) -> LogisticRegressionModel:
     """L2 logistic regression with an intercept minimising C * sum(w l) + ||b||^2 / 2.
 
     MLlib minimises sum(w l) / sum(w) + regParam ||b||^2 / 2, so regParam = 1 / (C sum(w)).
@@ -118,6 +119,22 @@ def split_metrics(scored: DataFrame) -> DataFrame:
 
 # --- searches ---------------------------------------------------------------------------------
 
+ROWS_PER_PARTITION = 200_000
+
+
+def _materialised(df: DataFrame) -> DataFrame:
+    """Cache ``df`` in partitions of about ROWS_PER_PARTITION rows and fill the cache now,
+    before concurrent fits read it. Every optimiser iteration is one Spark job over these
+    partitions, so small inputs get few tasks and large ones stay spread."""
+    n = df.count()
+    parts = max(1, -(-n // ROWS_PER_PARTITION))
+    if parts < df.rdd.getNumPartitions():
+        df = df.coalesce(parts)
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    df.count()
+    return df
+
+
 def _parallel(tasks: Sequence[Callable[[], object]], threads: int) -> list:
     with ThreadPoolExecutor(max_workers=max(1, threads)) as pool:
         futures = [pool.submit(t) for t in tasks]
@@ -148,10 +165,9 @@ class SearchResult:
 
 def logistic_holdout_search(spark: SparkSession, train: DataFrame, validation: DataFrame,
                             cs: Sequence[float] = (0.01, 0.1, 1, 10, 100), ws: Sequence[int] = (1, 2, 3, 4),
-                            threads: int = 4) -> SearchResult:
+                            threads: int = 8) -> SearchResult:
     """Fit each (C, positive weight) on training rows; pick by validation AUC."""
-    train = train.persist(StorageLevel.MEMORY_AND_DISK)
-    validation = validation.persist(StorageLevel.MEMORY_AND_DISK)
+    train, validation = _materialised(train), _materialised(validation)
     grid = [(c, w) for c in cs for w in ws]
     models = _parallel([lambda c=c, w=w: fit_logistic(train, c, {0: 1.0, 1: float(w)}) for c, w in grid], threads)
     aucs = _parallel([lambda m=m: auc_of(m, validation) for m in models], threads)
@@ -170,15 +186,15 @@ def logistic_cv_search(spark: SparkSession, train: DataFrame, cs: Sequence[float
 
     The best is the highest mean AUC, the first in grid order on ties.
     """
-    folded = fold_assignment(train, "flight_id", LABEL, folds, seed).persist(StorageLevel.MEMORY_AND_DISK)
+    # Materialised once before the fits fan out, so concurrent fits never recompute it.
+    folded = _materialised(freeze(fold_assignment(train, "flight_id", LABEL, folds, seed)))
     grid = [(c, w) for c in cs for w in ws]
 
-    def run(c: float, w: int, k: int) -> float | None:
-        model = fit_logistic(folded.where(F.col("fold") != k), c, {0: 1.0, 1: float(w)})
-        return auc_of(model, folded.where(F.col("fold") == k))
-
-    tasks = [lambda c=c, w=w, k=k: run(c, w, k) for c, w in grid for k in range(folds)]
-    results = _parallel(tasks, threads)
+    cells = [(c, w, k) for c, w in grid for k in range(folds)]
+    models = _parallel([lambda c=c, w=w, k=k: fit_logistic(folded.where(F.col("fold") != k), c, {0: 1.0, 1: float(w)})
+                        for c, w, k in cells], threads)
+    results = _parallel([lambda m=m, k=k: auc_of(m, folded.where(F.col("fold") == k))
+                         for m, (_, _, k) in zip(models, cells)], threads)
     means = []
     for i in range(len(grid)):
         chunk = [a for a in results[i * folds:(i + 1) * folds] if a is not None]
@@ -190,15 +206,13 @@ def logistic_cv_search(spark: SparkSession, train: DataFrame, cs: Sequence[float
         [(float(cc), int(ww), m, i == best) for i, ((cc, ww), m) in enumerate(zip(grid, means))],
         "c double, positive_weight int, mean_auc double, is_best boolean",
     )
-    folded.unpersist()
     return SearchResult(table, best, {"c": c, "positive_weight": w}, model)
 
 
 def forest_holdout_search(spark: SparkSession, train: DataFrame, validation: DataFrame,
-                          grid: Sequence[Mapping[str, object]], threads: int = 4, seed: int = 42) -> SearchResult:
+                          grid: Sequence[Mapping[str, object]], threads: int = 8, seed: int = 42) -> SearchResult:
     """Fit a forest per grid entry (trees, depth, min_leaf, weights); pick by validation AUC."""
-    train = train.persist(StorageLevel.MEMORY_AND_DISK)
-    validation = validation.persist(StorageLevel.MEMORY_AND_DISK)
+    train, validation = _materialised(train), _materialised(validation)
 
     def fit(p: Mapping[str, object]):
         return fit_forest(train, int(p["trees"]), int(p["depth"]), int(p["min_leaf"]),

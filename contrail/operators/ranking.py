@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 _BUCKET = "__bucket"
 _MULT = "__mult"
 _SAMPLE_PER_BUCKET = 32
+_ROWS_PER_BUCKET = 500_000
 _CHUNK = 1_000_000  # ids generated per task for one heavily repeated row
 
 
@@ -33,17 +34,23 @@ def _as_column(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _bucket_count(df: DataFrame, buckets: int | None) -> int:
-    if buckets:
-        return buckets
-    return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+def _bucket_count(df: DataFrame, n: int) -> int:
+    """About _ROWS_PER_BUCKET rows per bucket, at most the shuffle partition count."""
+    limit = max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return min(limit, max(1, -(-n // _ROWS_PER_BUCKET)))
 
 
-def cut_points(df: DataFrame, keys: Sequence[Column], buckets: int, seed: int = 17) -> tuple[list[Row], int]:
+def cut_points(df: DataFrame, keys: Sequence[Column], buckets: int | None = None,
+               seed: int = 17) -> tuple[list[Row], int]:
     """Up to ``buckets - 1`` increasing cut points of the key, from a bounded sample, and an
-    estimate of the largest number of rows sharing one key."""
+    estimate of the largest number of rows sharing one key (0 when no sample is needed).
+
+    Without ``buckets`` the count is sized by the row count; an input that fits one bucket
+    needs no sample at all.
+    """
     n = df.count()
-    if n == 0:
+    buckets = buckets or _bucket_count(df, n)
+    if n == 0 or buckets <= 1:
         return [], 0
     named = df.select(*[k.alias(f"__k{i}") for i, k in enumerate(keys)])
     fraction = min(1.0, _SAMPLE_PER_BUCKET * max(buckets, 8) / n)
@@ -80,15 +87,21 @@ def bucket_of(keys: Sequence[Column], cuts: Sequence[Row], types: Sequence) -> C
 
 
 def _bucketed(df: DataFrame, keys: Sequence[Column], buckets: int | None,
-              sample_from: DataFrame | None = None) -> tuple[DataFrame, int]:
-    """``df`` with its bucket, and the estimated largest run of one key. Cut points come
-    from ``sample_from`` (default ``df``), any frame with the same key columns, such as
-    the rows before de-duplication."""
+              sample_from: DataFrame | None = None) -> tuple[DataFrame, int, bool]:
+    """``df`` with its bucket, the estimated largest run of one key, and whether there is
+    more than one bucket. Cut points come from ``sample_from`` (default ``df``), any frame
+    with the same key columns, such as the rows before de-duplication."""
     source = sample_from if sample_from is not None else df
-    n_buckets = _bucket_count(df, buckets)
     types = [df.select(k).schema.fields[0].dataType for k in keys]
-    cuts, longest = cut_points(source, keys, n_buckets)
-    return df.withColumn(_BUCKET, bucket_of(keys, cuts, types)), longest
+    cuts, longest = cut_points(source, keys, buckets)
+    return df.withColumn(_BUCKET, bucket_of(keys, cuts, types)), longest, bool(cuts)
+
+
+def _with_offsets(bucketed: DataFrame, several: bool, weight: Column, name: str) -> DataFrame:
+    """Adds ``name``, the total ``weight`` of all earlier buckets (0 with one bucket)."""
+    if not several:
+        return bucketed.withColumn(name, F.lit(0).cast("long"))
+    return bucketed.join(F.broadcast(_offsets(bucketed, weight, name)), _BUCKET)
 
 
 def _offsets(bucketed: DataFrame, weight: Column, name: str) -> DataFrame:
@@ -103,13 +116,12 @@ def running_totals(df: DataFrame, order: Sequence[Column | str], columns: Sequen
     """Add inclusive running sums ``prefix + c`` of ``columns`` along ``order`` (ascending,
     NULLs first). The order must be unique per row."""
     keys = [_as_column(c) for c in order]
-    bucketed, _ = _bucketed(df, keys, buckets)
+    bucketed, _, several = _bucketed(df, keys, buckets)
     within = Window.partitionBy(_BUCKET).orderBy(*[k.asc_nulls_first() for k in keys]) \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     out = bucketed
     for c in columns:
-        offsets = _offsets(bucketed, F.col(c), f"__before_{c}")
-        out = out.join(F.broadcast(offsets), _BUCKET)
+        out = _with_offsets(out, several, F.col(c), f"__before_{c}")
     return out.select(
         *df.columns,
         *[(F.col(f"__before_{c}") + F.sum(c).over(within)).alias(prefix + c) for c in columns],
@@ -126,11 +138,10 @@ def consecutive_ids(df: DataFrame, order: Sequence[Column | str], id_col: str =
     names = [c for c in order if isinstance(c, str)]
     keys = [_as_column(c) for c in order] + [F.col(c) for c in df.columns if c not in names]
     distinct = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(_MULT))
-    bucketed, longest = _bucketed(distinct, keys, buckets, sample_from=df)
-    offsets = _offsets(bucketed, F.col(_MULT), "__before")
+    bucketed, longest, several = _bucketed(distinct, keys, buckets, sample_from=df)
     within = Window.partitionBy(_BUCKET).orderBy(*[k.asc_nulls_first() for k in keys]) \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ends = bucketed.join(F.broadcast(offsets), _BUCKET).select(
+    ends = _with_offsets(bucketed, several, F.col(_MULT), "__before").select(
         *df.columns, _MULT, (F.col("__before") + F.sum(_MULT).over(within)).alias("__end"))
     start = F.col("__end") - F.col(_MULT) + 1
     # Each distinct row becomes chunks of at most ``chunk`` ids. When the sample shows a row
