@@ -20,7 +20,7 @@ from .ml import metrics as M
 from .ml import models as MM
 from .operators import profiling as P
 from .operators import sampling as S
-from .plans import cleaning, features, predictions, publishing
+from .plans import cleaning, features, insights, predictions, publishing
 from .schemas import (
     CATEGORICAL_MODEL_FEATURES,
     FEATURE_COLUMNS,
@@ -117,6 +117,17 @@ def _diversion_rate(spark: SparkSession, source_dir: str, key: str) -> DataFrame
     ).withColumn("diversion_rate", F.col("diverted_flights") / F.col("flights"))
 
 
+def delay_cause_minutes_by_carrier(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Minutes of delay per cause and carrier over every cleaned on-time row."""
+    return insights.delay_cause_minutes(cleaning.conform_flights(read_source(spark, source_dir, "ontime_reports")))
+
+
+def weather_report_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Reports and reported hours per station and day, all months."""
+    return insights.report_coverage(read_source(spark, source_dir, "weather_observations"),
+                                    read_source(spark, source_dir, "weather_stations"))
+
+
 # --- the feature table ----------------------------------------------------------------
 
 def number_flights(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -189,6 +189,24 @@ SELECT flight_date, op_unique_carrier, op_carrier_fl_num, origin, CAST(sum(n) AS
 FROM r GROUP BY flight_date, op_unique_carrier, op_carrier_fl_num, origin
 HAVING sum(n) > 1 OR flight_date IS NULL OR op_unique_carrier IS NULL OR op_carrier_fl_num IS NULL OR origin IS NULL"""
 
+DELAY_CAUSE_MINUTES_BY_CARRIER_SQL = f"""
+SELECT carrier_code, count(*) AS flights, count(*) FILTER (WHERE arr_delay >= 15) AS delayed_arrivals,
+       sum(carrier_delay) AS carrier_minutes, sum(weather_delay) AS weather_minutes, sum(nas_delay) AS nas_minutes,
+       sum(security_delay) AS security_minutes, sum(late_aircraft_delay) AS late_aircraft_minutes,
+       CASE WHEN coalesce(sum(carrier_delay), 0) + coalesce(sum(weather_delay), 0) + coalesce(sum(nas_delay), 0)
+                 + coalesce(sum(security_delay), 0) + coalesce(sum(late_aircraft_delay), 0) > 0
+            THEN coalesce(sum(weather_delay), 0) / (coalesce(sum(carrier_delay), 0) + coalesce(sum(weather_delay), 0)
+                 + coalesce(sum(nas_delay), 0) + coalesce(sum(security_delay), 0) + coalesce(sum(late_aircraft_delay), 0))
+       END AS weather_share
+FROM ({CONFORMED_FLIGHTS_SQL}) GROUP BY carrier_code"""
+
+WEATHER_REPORT_COVERAGE_SQL = f"""
+SELECT s.icao_code AS station, CAST(d.report_time AS DATE) AS report_date, count(*) AS reports,
+       count(DISTINCT hour(d.report_time)) AS hours_with_report, 24 - count(DISTINCT hour(d.report_time)) AS hours_without_report,
+       min(d.report_time) AS first_report, max(d.report_time) AS last_report
+FROM ({_DECODED_WEATHER}) d LEFT JOIN weather_stations s ON d.station = s.station
+WHERE d.report_time IS NOT NULL GROUP BY 1, 2"""
+
 # --- prediction log ---------------------------------------------------------------------
 
 LATEST_PREDICTION_PER_FLIGHT_SQL = """

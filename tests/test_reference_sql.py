@@ -32,6 +32,8 @@ EXACT_JOBS = {
     "auc_by_model_version": R.AUC_BY_MODEL_VERSION_SQL,
     "materialize_flight_weather_features": R.FLIGHT_WEATHER_FEATURES_SQL,
     "export_features_csv": R.FLIGHT_WEATHER_FEATURES_SQL,
+    "delay_cause_minutes_by_carrier": R.DELAY_CAUSE_MINUTES_BY_CARRIER_SQL,
+    "weather_report_coverage": R.WEATHER_REPORT_COVERAGE_SQL,
 }
 
 
@@ -43,7 +45,7 @@ def test_job_matches_reference_sql(spark, name):
 
 ODD_JOBS = ["clean_flight_reports", "clean_weather_reports", "distinct_flight_reports", "flight_key_violations",
             "weather_decode_failures", "number_flights", "weather_match_counts", "latest_prediction_per_flight",
-            "prediction_roc_auc", "auc_by_model_version"]
+            "prediction_roc_auc", "auc_by_model_version", "delay_cause_minutes_by_carrier", "weather_report_coverage"]
 
 
 @pytest.mark.parametrize("name", ODD_JOBS)
