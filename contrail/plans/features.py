@@ -20,7 +20,7 @@ from ..functions import columns as C
 from ..operators import joins as J
 from ..operators.profiling import group_rate
 from ..operators.ranking import consecutive_ids
-from ..schemas import FEATURE_COLUMNS, FLIGHTS_RAW
+from ..schemas import FLIGHTS_RAW
 
 WEATHER_VALUES = ["temp_c", "wind_speed_kph", "visibility_km"]
 LOOKUP_VALUES = [*WEATHER_VALUES, "weather_code"]
@@ -37,11 +37,6 @@ def number_flights(flights: DataFrame, origin: str | None = "ATL", id_col: str =
     return consecutive_ids(flights, order, id_col=id_col)
 
 
-def diversion_rates(flights: DataFrame, key: str, flag: str = "diverted", name: str | None = None) -> DataFrame:
-    """Share of rows with ``flag`` true per ``key``; NULL flags count in the denominator."""
-    return group_rate(flights, key, F.col(flag), name or f"diversion_rate_{key}")
-
-
 def _departure_keys(flights: DataFrame, origin_col: str = "origin") -> DataFrame:
     return flights.withColumns({
         "dep_hour": C.hhmm_to_hour("scheduled_dep_time"),
@@ -176,10 +171,3 @@ def feature_key_violations(features: DataFrame, key: str = "flight_id") -> DataF
     counts = features.groupBy(key).agg(F.count(F.lit(1)).alias("row_count"))
     return counts.where((F.col("row_count") > 1) | F.col(key).isNull())
 
-
-def require_feature_columns(df: DataFrame) -> DataFrame:
-    """The 16 feature columns, matched case-insensitively; raises naming every missing one."""
-    from ..operators.frames import require_columns
-
-    return require_columns(df, FEATURE_COLUMNS)
-

@@ -39,7 +39,8 @@ def csv_sink(df: DataFrame, path: str) -> None:
     """Overwrite ``path`` with ``df`` as headed CSV; NULL is an empty field.
 
     Text holding the separator or quotes is quoted; one file per task, so the export is
-    written in parallel.
+    written in parallel. Empty text is written as ``""`` but, as in most CSV readers,
+    reads back as NULL.
     """
     (
         df.write.mode("overwrite")
