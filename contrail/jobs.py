@@ -474,8 +474,8 @@ def logistic_cv_search(spark: SparkSession, source_dir: str) -> DataFrame:
     return MM.logistic_cv_search(spark, train).table
 
 
-# Forest grid for the holdout search: trees, depth (None in the original grid maps to
-# MLlib's limit of 30), rows per leaf and positive-class weight.
+# Forest grid for the holdout search: number of trees, depth, rows per leaf and
+# positive-class weight.
 FOREST_GRID = [
     {"trees": t, "depth": d, "min_leaf": m, "positive_weight": w}
     for t in (50, 100) for d in (5, 10) for m in (5,) for w in (1.0, 3.0)
