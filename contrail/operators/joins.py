@@ -69,6 +69,33 @@ def nearest_hour_lookup(hourly: DataFrame, ts: str, values: Sequence[str], toler
     )
 
 
+def nearest_report_lookup(reports: DataFrame, station: str, ts: str, values: Sequence[str],
+                          tolerance: int = 1) -> DataFrame:
+    """The best report for every reachable (station, date, target hour), in one aggregation.
+
+    Each report is expanded to the target hours it can serve (its own at gap 0, the
+    neighbours at their distance) and the smallest (gap, time, values) wins per target
+    hour. Equivalent to ``nearest_hour_lookup(earliest_per_hour(...))`` with one shuffle
+    instead of two; the minimum is a partial aggregate, so a busy station is reduced
+    map-side. Columns: station, report_date, target_hour, gap, ts, values.
+    """
+    offsets = F.array(*[F.lit(o) for o in range(-tolerance, tolerance + 1)])
+    expanded = reports.select(
+        F.col(station).alias("station"), F.to_date(F.col(ts)).alias("report_date"),
+        F.hour(F.col(ts)).alias("__hour"), F.explode(offsets).alias("__offset"), F.col(ts).alias(ts), *values,
+    ).select(
+        "station", "report_date", (F.col("__hour") + F.col("__offset")).alias("target_hour"),
+        F.abs(F.col("__offset")).alias("gap"), ts, *values,
+    )
+    best = F.min(F.struct("gap", ts, *values)).alias("__best")
+    reduced = expanded.groupBy("station", "report_date", "target_hour").agg(best)
+    return reduced.select(
+        "station", "report_date", "target_hour",
+        F.col("__best.gap").alias("gap"), F.col(f"__best.{ts}").alias(ts),
+        *[F.col(f"__best.{v}").alias(v) for v in values],
+    )
+
+
 def adjacent_reports(reports: DataFrame, station: str, ts: str, values: Sequence[str], tolerance: int = 1) -> DataFrame:
     """Every distinct value combination of the reports within ``tolerance`` hours (gap >= 1).
 

@@ -48,8 +48,7 @@ def weather_lookup(weather: DataFrame, station: str | None = None, tolerance: in
     """Best report per (station, date, target hour) of cleaned weather rows."""
     if station is not None:
         weather = weather.where(F.col("station") == F.lit(station))
-    hourly = J.earliest_per_hour(weather, "station", "date", LOOKUP_VALUES, count_col=None)
-    return J.nearest_hour_lookup(hourly, "date", LOOKUP_VALUES, tolerance)
+    return J.nearest_report_lookup(weather, "station", "date", LOOKUP_VALUES, tolerance)
 
 
 def _with_rates(rows: DataFrame, flights: DataFrame) -> DataFrame:

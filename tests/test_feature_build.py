@@ -93,3 +93,13 @@ def test_feature_table_survives_repartitioning(spark):
     a = FP.build_features(flights, weather).collect()
     b = FP.build_features(flights.repartition(7), weather.repartition(3)).collect()
     assert sorted(map(tuple, a)) == sorted(map(tuple, b))
+
+
+def test_one_pass_lookup_equals_the_two_step_lookup(spark):
+    from contrail.operators import joins as J
+
+    weather = jobs.cleaned_weather(spark, data_dir("odd")).rows
+    values = ["temp_c", "wind_speed_kph", "visibility_km", "weather_code"]
+    one = J.nearest_report_lookup(weather, "station", "date", values)
+    two = J.nearest_hour_lookup(J.earliest_per_hour(weather, "station", "date", values, None), "date", values)
+    assert sorted(map(tuple, one.collect()), key=repr) == sorted(map(tuple, two.collect()), key=repr)
