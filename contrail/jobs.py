@@ -66,6 +66,12 @@ def feature_rows(spark: SparkSession, source_dir: str, origin: str = DEFAULT_ORI
     )
 
 
+def frozen_feature_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The feature table materialised once, for jobs that read it more than once (first a
+    statistic, then rows that depend on it), so the build is not repeated per pass."""
+    return freeze(feature_rows(spark, source_dir))
+
+
 def clean_flight_reports(spark: SparkSession, source_dir: str) -> DataFrame:
     """Typed ``flights_raw`` rows of the origin airport, published as table flights_raw."""
     st = store(spark)
@@ -251,15 +257,15 @@ def feature_describe(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def feature_box_stats(spark: SparkSession, source_dir: str) -> DataFrame:
-    return P.box_stats(feature_rows(spark, source_dir), NUMERIC_FEATURES)
+    return P.box_stats(frozen_feature_rows(spark, source_dir), NUMERIC_FEATURES)
 
 
 def feature_outlier_rows(spark: SparkSession, source_dir: str) -> DataFrame:
-    return P.iqr_outliers(feature_rows(spark, source_dir), "flight_id", NUMERIC_FEATURES)
+    return P.iqr_outliers(frozen_feature_rows(spark, source_dir), "flight_id", NUMERIC_FEATURES)
 
 
 def feature_histograms(spark: SparkSession, source_dir: str) -> DataFrame:
-    return P.histogram(feature_rows(spark, source_dir), NUMERIC_FEATURES, bins=10)
+    return P.histogram(frozen_feature_rows(spark, source_dir), NUMERIC_FEATURES, bins=10)
 
 
 def feature_correlations(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -296,12 +302,12 @@ def approx_stratified_sample(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def stratified_split(spark: SparkSession, source_dir: str) -> DataFrame:
-    rows = feature_rows(spark, source_dir).select("flight_id", "delay_flag")
+    rows = frozen_feature_rows(spark, source_dir).select("flight_id", "delay_flag")
     return S.stratified_split(rows, "flight_id", "delay_flag", seed=42)
 
 
 def stratified_sample(spark: SparkSession, source_dir: str, n: int = 5000) -> DataFrame:
-    rows = feature_rows(spark, source_dir).select("flight_id", "delay_flag")
+    rows = frozen_feature_rows(spark, source_dir).select("flight_id", "delay_flag")
     return S.stratified_sample(rows, "flight_id", "delay_flag", n=n, seed=42)
 
 
@@ -352,21 +358,21 @@ def upsert_flight_reports(spark: SparkSession, source_dir: str, incoming: DataFr
 # --- model inputs -------------------------------------------------------------------------------
 
 def group_rare_destinations(spark: SparkSession, source_dir: str, min_count: int = 100) -> DataFrame:
-    rows = feature_rows(spark, source_dir)
+    rows = frozen_feature_rows(spark, source_dir)
     rare = MF.rare_values(rows, "destination", min_count)
     return MF.group_rare(rows, "destination", rare, "destination_grouped").select(
         "flight_id", "destination", "destination_grouped")
 
 
 def one_hot_encode_categories(spark: SparkSession, source_dir: str) -> DataFrame:
-    rows = freeze(feature_rows(spark, source_dir))
+    rows = frozen_feature_rows(spark, source_dir)
     grouped = MF.group_rare(rows, "destination", MF.rare_values(rows, "destination"))
     categories = MF.category_lists(grouped, CATEGORICAL_MODEL_FEATURES)
     return MF.one_hot(grouped, categories)
 
 
 def standardize_numeric_features(spark: SparkSession, source_dir: str) -> DataFrame:
-    rows = feature_rows(spark, source_dir)
+    rows = frozen_feature_rows(spark, source_dir)
     return MF.standardize(rows, rows, NUMERIC_MODEL_FEATURES)
 
 
@@ -573,7 +579,7 @@ def profile_feature_table(spark: SparkSession, source_dir: str) -> DataFrame:
     """Shape, nulls, value counts, statistics, box statistics, outliers, histograms and
     correlations of the feature table, from one materialised copy, as one long table
     (section, column_name, item, value)."""
-    rows = freeze(feature_rows(spark, source_dir))
+    rows = frozen_feature_rows(spark, source_dir)
     num = NUMERIC_FEATURES
 
     def long(df: DataFrame, section: str, name_col: str | None, items: list[str], key_col: str | None = None) -> DataFrame:
