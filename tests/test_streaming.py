@@ -61,3 +61,23 @@ def test_stream_weather_and_features_equal_batch(spark, tmp_path):
     con = duck(src)
     assert_same_rows(SJ.stream_clean_weather(spark, src, str(tmp_path / "w")), con.execute(R.WEATHER_RAW_MARCH_SQL).fetchall())
     assert_same_rows(SJ.stream_features(spark, src, str(tmp_path / "f")), con.execute(R.FLIGHT_WEATHER_FEATURES_SQL).fetchall())
+
+
+def test_stream_scoring_writes_each_row_once(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from contrail.ml import models as MM
+
+    rows = jobs.prepared_inputs(spark, data_dir("sf0.001")).rows
+    folder = str(tmp_path / "rows")
+    rows.where(F.col("split") != "validation").write.parquet(folder + "/part=1")
+    train = rows.where(F.col("split") == "train")
+    model = MM.fit_logistic(train, 1.0, MM.balanced_weights(train))
+    root = str(tmp_path / "score")
+    first = SJ.stream_score(spark, folder, model, root, rows.schema).count()
+    assert SJ.stream_score(spark, folder, model, root, rows.schema).count() == first
+    rows.where(F.col("split") == "validation").write.parquet(folder + "/part=2")
+    scored = SJ.stream_score(spark, folder, model, root, rows.schema)
+    assert scored.count() == rows.count() and scored.select("flight_id").distinct().count() == rows.count()
+    batch = {r.flight_id: r.prediction for r in MM.score(model, rows).select("flight_id", F.col("score").alias("prediction")).collect()}
+    assert all(abs(batch[r.flight_id] - r.prediction) < 1e-12 for r in scored.collect())
