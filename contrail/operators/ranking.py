@@ -5,7 +5,8 @@ task. These operators cut the key range into buckets instead:
 
 1. Cut points are read once from a bounded sample (about 32 keys per bucket, sorted by
    Spark and collected) and become literals of the plan, so a row's bucket is a pure
-   function of its key; a binary search over the cut points assigns it.
+   function of its key; a binary search over the cut points assigns it. Buckets hold
+   about 500,000 rows (an input that small is one bucket and needs no sample).
 2. Each bucket is one window partition (ordered by the full key); the per-bucket totals
    (one row per bucket, so a proven small table) give every bucket its running offset
    through a broadcast join.
@@ -27,6 +28,7 @@ _BUCKET = "__bucket"
 _MULT = "__mult"
 _SAMPLE_PER_BUCKET = 32
 _ROWS_PER_BUCKET = 500_000
+_MAX_BUCKETS = 4096  # keeps the binary-search expression (2 x buckets nodes) small
 _CHUNK = 1_000_000  # ids generated per task for one heavily repeated row
 
 
@@ -34,10 +36,10 @@ def _as_column(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _bucket_count(df: DataFrame, n: int) -> int:
-    """About _ROWS_PER_BUCKET rows per bucket, at most the shuffle partition count."""
-    limit = max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    return min(limit, max(1, -(-n // _ROWS_PER_BUCKET)))
+def _bucket_count(n: int) -> int:
+    """About _ROWS_PER_BUCKET rows per bucket, whatever the shuffle partition count (a
+    partition may hold several buckets; each bucket is sorted on its own)."""
+    return min(_MAX_BUCKETS, max(1, -(-n // _ROWS_PER_BUCKET)))
 
 
 def cut_points(df: DataFrame, keys: Sequence[Column], buckets: int | None = None,
@@ -49,7 +51,7 @@ def cut_points(df: DataFrame, keys: Sequence[Column], buckets: int | None = None
     needs no sample at all.
     """
     n = df.count()
-    buckets = buckets or _bucket_count(df, n)
+    buckets = buckets or _bucket_count(n)
     if n == 0 or buckets <= 1:
         return [], 0
     named = df.select(*[k.alias(f"__k{i}") for i, k in enumerate(keys)])

@@ -73,3 +73,17 @@ def test_a_hot_repeated_row_is_expanded_in_spread_chunks(spark):
     ids = sorted((r.rid, r.k, r.s) for r in got.collect())
     assert [i for i, _, _ in ids] == list(range(1, 6001))
     assert [(k, s) for _, k, s in ids] == sorted(rows, key=lambda t: (t[0], t[1]))
+
+
+def test_flight_numbering_in_several_buckets_equals_a_global_row_number(spark):
+    from contrail import jobs
+    from contrail.plans import reference_sql as R
+
+    from .conftest import as_multiset, data_dir, duck
+
+    src = data_dir("odd")
+    flights = jobs.cleaned_flights(spark, src)
+    order = ["flight_date", "scheduled_dep_time"] + [c for c in flights.columns
+                                                     if c not in ("flight_date", "scheduled_dep_time")]
+    got = consecutive_ids(flights, order, "flight_id", buckets=7)
+    assert as_multiset(got.collect()) == as_multiset(duck(src).execute(R.NUMBER_FLIGHTS_SQL).fetchall())
