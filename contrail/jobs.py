@@ -382,6 +382,8 @@ def class_weights(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def prepared_inputs(spark: SparkSession, source_dir: str) -> MF.Prepared:
+    """Model-ready rows: a projection over split rows that are materialised once, so
+    later passes (fits, scores, metrics) recompute only the projection."""
     return MF.prepare_model_inputs(feature_rows(spark, source_dir))
 
 
@@ -406,7 +408,7 @@ def _splits(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _fit_and_report(spark: SparkSession, source_dir: str, fit) -> tuple[object, DataFrame]:
-    rows = freeze(prepared_inputs(spark, source_dir).rows)
+    rows = prepared_inputs(spark, source_dir).rows
     train, _ = _splits(rows)
     model = fit(train, MM.balanced_weights(train))
     model.write().overwrite().save(scratch_path(spark, "model"))
@@ -428,7 +430,7 @@ def train_forest_delay_model(spark: SparkSession, source_dir: str) -> DataFrame:
 def score_flights(spark: SparkSession, source_dir: str) -> DataFrame:
     """Score every prepared row with the logistic model and append to flight_predictions."""
     started = datetime.now()
-    rows = freeze(prepared_inputs(spark, source_dir).rows)
+    rows = prepared_inputs(spark, source_dir).rows
     train, _ = _splits(rows)
     model = MM.fit_logistic(train, 1.0, MM.balanced_weights(train), 2000)
     scored = MM.score(model, rows).select(
@@ -442,7 +444,7 @@ def score_flights(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def evaluate_delay_model(spark: SparkSession, source_dir: str, split: str = "validation") -> DataFrame:
     """Confusion matrix, per-class report, AUC and ROC points of one split, as one long table."""
-    rows = freeze(prepared_inputs(spark, source_dir).rows)
+    rows = prepared_inputs(spark, source_dir).rows
     train, _ = _splits(rows)
     model = MM.fit_logistic(train, 1.0, MM.balanced_weights(train), 2000)
     scored = freeze(MM.score(model, rows.where(F.col("split") == split)))
@@ -469,13 +471,13 @@ def logistic_holdout_search(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _holdout_search(spark: SparkSession, source_dir: str) -> MM.SearchResult:
-    rows = freeze(prepared_inputs(spark, source_dir).rows)
+    rows = prepared_inputs(spark, source_dir).rows
     train, validation = _splits(rows)
     return MM.logistic_holdout_search(spark, train, validation)
 
 
 def logistic_cv_search(spark: SparkSession, source_dir: str) -> DataFrame:
-    rows = freeze(prepared_inputs(spark, source_dir).rows)
+    rows = prepared_inputs(spark, source_dir).rows
     train, _ = _splits(rows)
     return MM.logistic_cv_search(spark, train).table
 
@@ -489,7 +491,7 @@ FOREST_GRID = [
 
 
 def forest_holdout_search(spark: SparkSession, source_dir: str) -> DataFrame:
-    rows = freeze(prepared_inputs(spark, source_dir).rows)
+    rows = prepared_inputs(spark, source_dir).rows
     train, validation = _splits(rows)
     return MM.forest_holdout_search(spark, train, validation, FOREST_GRID).table
 
@@ -503,7 +505,7 @@ def logistic_coefficient_importance(spark: SparkSession, source_dir: str, top: i
 
 
 def pca_projection(spark: SparkSession, source_dir: str) -> DataFrame:
-    rows = freeze(prepared_inputs(spark, source_dir).rows)
+    rows = prepared_inputs(spark, source_dir).rows
     return MM.pca_projection(rows, 3)
 
 
@@ -533,7 +535,7 @@ def stream_score_flights(spark: SparkSession, source_dir: str) -> DataFrame:
     root = streaming.stream_root(spark, "score", source_dir)
     inputs = TableStore(spark, root)
     if not inputs.exists("scoring_input"):
-        rows = freeze(prepared_inputs(spark, source_dir).rows)
+        rows = prepared_inputs(spark, source_dir).rows
         inputs.publish({"scoring_input": rows})
     paths, schema = inputs.current_paths("scoring_input")
     model_path = f"{root}/model"

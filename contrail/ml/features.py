@@ -90,13 +90,18 @@ def one_hot(df: DataFrame, categories: Mapping[str, Sequence], key: str = "fligh
 # --- standardisation -------------------------------------------------------------------
 
 def moments(train: DataFrame, exprs: Sequence[Column]) -> tuple[list[float | None], list[float | None]]:
-    """Mean and population deviation of each expression over non-NULL values (one pass)."""
-    aggs = []
-    for i, e in enumerate(exprs):
-        aggs += [F.avg(e).alias(f"m{i}"), F.stddev_pop(e).alias(f"s{i}")]
-    row = train.agg(*aggs).first()
-    means = [row[f"m{i}"] for i in range(len(exprs))]
-    stds = [row[f"s{i}"] for i in range(len(exprs))]
+    """Mean and population deviation of each expression over non-NULL values.
+
+    One pass in long form: each row is expanded to (position, value) and grouped by
+    position, which keeps the generated code small however many positions there are.
+    Collects one row per position.
+    """
+    cells = F.array(*[F.struct(F.lit(i).alias("i"), e.cast("double").alias("v")) for i, e in enumerate(exprs)])
+    long = train.select(F.explode(cells).alias("__c")).select("__c.*").where(F.col("v").isNotNull())
+    rows = long.groupBy("i").agg(F.avg("v").alias("m"), F.stddev_pop("v").alias("s")).collect()
+    found = {r["i"]: (r["m"], r["s"]) for r in rows}
+    means = [found.get(i, (None, None))[0] for i in range(len(exprs))]
+    stds = [found.get(i, (None, None))[1] for i in range(len(exprs))]
     return means, stds
 
 

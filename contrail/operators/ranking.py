@@ -94,7 +94,7 @@ def _bucketed(df: DataFrame, keys: Sequence[Column], buckets: int | None,
     more than one bucket. Cut points come from ``sample_from`` (default ``df``), any frame
     with the same key columns, such as the rows before de-duplication."""
     source = sample_from if sample_from is not None else df
-    types = [df.select(k).schema.fields[0].dataType for k in keys]
+    types = [f.dataType for f in df.select(*[k.alias(f"__t{i}") for i, k in enumerate(keys)]).schema.fields]
     cuts, longest = cut_points(source, keys, buckets)
     return df.withColumn(_BUCKET, bucket_of(keys, cuts, types)), longest, bool(cuts)
 
