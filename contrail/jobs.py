@@ -329,8 +329,16 @@ def materialize_flight_weather_features(spark: SparkSession, source_dir: str) ->
 
 
 def ensure_tables(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Create the four project tables that are missing; (table_name, created)."""
-    created = store(spark).ensure(PROJECT_TABLES)
+    """Create the four project tables that are missing; (table_name, created).
+
+    The raw tables' schemas are those of the cleaning plans over the source tables (only
+    schemas are resolved, no rows are read); the feature and prediction tables use their
+    declared schemas.
+    """
+    schemas = dict(PROJECT_TABLES)
+    schemas["flights_raw"] = cleaned_flights(spark, source_dir).schema
+    schemas["weather_raw"] = cleaned_weather(spark, source_dir).rows.schema
+    created = store(spark).ensure(schemas)
     return spark.createDataFrame(list(created.items()), "table_name string, created boolean")
 
 
