@@ -24,14 +24,13 @@ from .plans import cleaning, features, insights, predictions, publishing
 from .schemas import (
     CATEGORICAL_MODEL_FEATURES,
     FEATURE_COLUMNS,
-    FLIGHT_WEATHER_FEATURES,
     FLIGHTS_RAW,
     NUMERIC_FEATURES,
     NUMERIC_MODEL_FEATURES,
     PROJECT_TABLES,
 )
 from .session import freeze, scratch_path, tables_root
-from .sources.files import csv_scan, csv_sink, read_source
+from .sources.files import read_source
 from .sources.tables import TableStore
 
 # Natural key of a flight in flights_raw.
@@ -343,10 +342,11 @@ def ensure_tables(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def export_features_csv(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Write the feature table as a headed CSV folder (overwriting) and read it back."""
-    path = f"{tables_root(spark)}/exports/flight_weather_features_csv"
-    csv_sink(feature_rows(spark, source_dir), path)
-    return csv_scan(spark, path, FLIGHT_WEATHER_FEATURES)
+    """Publish the feature table as a headed CSV folder that replaces the earlier export
+    (readers of the store see only the newest), and read it back."""
+    st = store(spark)
+    run = st.publish({"flight_weather_features_csv": feature_rows(spark, source_dir)}, fmt="csv")
+    return st.read_run("flight_weather_features_csv", run)
 
 
 def upsert_flight_reports(spark: SparkSession, source_dir: str, incoming: DataFrame | None = None) -> DataFrame:
@@ -419,7 +419,7 @@ def _fit_and_report(spark: SparkSession, source_dir: str, fit) -> tuple[object,
     rows = prepared_inputs(spark, source_dir).rows
     train, _ = _splits(rows)
     model = fit(train, MM.balanced_weights(train))
-    model.write().overwrite().save(scratch_path(spark, "model"))
+    model.write().save(scratch_path(spark, "model"))
     return model, MM.split_metrics(MM.score(model, rows))
 
 
@@ -546,14 +546,15 @@ def stream_score_flights(spark: SparkSession, source_dir: str) -> DataFrame:
         rows = prepared_inputs(spark, source_dir).rows
         inputs.publish({"scoring_input": rows})
     paths, schema = inputs.current_paths("scoring_input")
-    model_path = f"{root}/model"
-    try:
-        model = LogisticRegressionModel.load(model_path)
-    except Exception:
+    if inputs.exists("scoring_model"):
+        model = LogisticRegressionModel.load(inputs.read("scoring_model").first()["path"])
+    else:
         rows = inputs.read("scoring_input")
         train = rows.where(F.col("split") == "train")
         model = MM.fit_logistic(train, 1.0, MM.balanced_weights(train), 2000)
-        model.write().overwrite().save(model_path)
+        model_path = scratch_path(spark, "scoring-model")
+        model.write().save(model_path)
+        inputs.publish({"scoring_model": spark.createDataFrame([(model_path,)], "path string")})
     return streaming.stream_score(spark, paths[0], model, root, schema)
 
 

@@ -222,11 +222,12 @@ def prepare_model_inputs(features: DataFrame, seed: int = 42, wind_cap: float =
 
 
 def save_prepared(spark: SparkSession, prepared: Prepared, path: str) -> None:
-    """Prepared rows partitioned by split, the raw feature rows, and the fitted state."""
-    prepared.rows.write.mode("overwrite").partitionBy("split").parquet(f"{path}/rows")
-    prepared.raw.write.mode("overwrite").partitionBy("split").parquet(f"{path}/raw")
+    """Prepared rows partitioned by split, the raw feature rows, and the fitted state, in
+    a new folder ``path`` (an existing folder is an error, never overwritten)."""
+    prepared.rows.write.mode("errorifexists").partitionBy("split").parquet(f"{path}/rows")
+    prepared.raw.write.mode("errorifexists").partitionBy("split").parquet(f"{path}/raw")
     spark.createDataFrame([(prepared.state.to_json(),)], "state string").coalesce(1) \
-        .write.mode("overwrite").json(f"{path}/state")
+        .write.mode("errorifexists").json(f"{path}/state")
 
 
 def load_prepared(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame, PreparedState]:

@@ -36,14 +36,16 @@ def csv_scan(spark: SparkSession, path: str, schema: StructType | None = None) -
 
 
 def csv_sink(df: DataFrame, path: str) -> None:
-    """Overwrite ``path`` with ``df`` as headed CSV; NULL is an empty field.
+    """Write ``df`` as headed CSV to the new folder ``path`` (an existing folder is an
+    error: replacing an export is done by publishing, see ``TableStore``); NULL is an
+    empty field.
 
     Text holding the separator or quotes is quoted; one file per task, so the export is
     written in parallel. Empty text is written as ``""`` but, as in most CSV readers,
     reads back as NULL.
     """
     (
-        df.write.mode("overwrite")
+        df.write.mode("errorifexists")
         .option("header", True)
         .option("escape", '"')
         .option("nullValue", "")

@@ -33,6 +33,7 @@ _MANIFEST_SCHEMA = StructType([
     StructField("path", StringType()),
     StructField("schema", StringType()),
     StructField("published_ns", LongType()),
+    StructField("format", StringType()),
 ])
 
 
@@ -80,12 +81,14 @@ class TableStore:
         return sorted({e["table"] for e in self.manifest()})
 
     def publish(self, tables: Mapping[str, DataFrame], mode: str = "replace", run_id: str | None = None,
-                checks: Callable[[dict[str, DataFrame]], None] | None = None) -> str:
+                checks: Callable[[dict[str, DataFrame]], None] | None = None, fmt: str = "parquet") -> str:
         """Write every frame, then record them all in one manifest file.
 
+        Each attempt writes to fresh folders (``<table>/<run id>-<attempt>``), so nothing is
+        ever overwritten or deleted; a stopped attempt leaves an unreferenced folder.
         ``checks`` receives the written tables (read back from their new folders) and may
-        raise to abort; nothing becomes visible then. Returns the run id. If ``run_id`` was
-        already published, nothing is written.
+        raise to abort; nothing becomes visible then. ``fmt`` is ``parquet`` or ``csv``
+        (headed). Returns the run id. If ``run_id`` was already published, nothing is written.
         """
         if mode not in ("replace", "append"):
             raise ValueError("mode must be 'replace' or 'append'")
@@ -95,17 +98,26 @@ class TableStore:
         if self.has_run(run_id):
             return run_id
         entries = []
+        attempt = uuid.uuid4().hex[:8]
         for name, df in tables.items():
-            path = f"{self.root}/{name}/{run_id}"
-            df.write.mode("overwrite").parquet(path)
-            entries.append((run_id, name, mode, path, df.schema.json(), time.time_ns()))
+            path = f"{self.root}/{name}/{run_id}-{attempt}"
+            writer = df.write.mode("errorifexists")
+            if fmt == "csv":
+                writer.option("header", True).option("escape", '"').option("nullValue", "").csv(path)
+            else:
+                writer.parquet(path)
+            entries.append((run_id, name, mode, path, df.schema.json(), time.time_ns(), fmt))
         if checks is not None:
-            checks({name: self.spark.read.schema(tables[name].schema).parquet(e[3])
-                    for name, e in zip(tables, entries)})
+            checks({name: self._load([e[3]], tables[name].schema, fmt) for name, e in zip(tables, entries)})
         record = self.spark.createDataFrame(entries, _MANIFEST_SCHEMA)
         record.coalesce(1).write.mode("append").json(self.manifest_path)
         return run_id
 
+    def _load(self, paths: list[str], schema: StructType, fmt: str | None) -> DataFrame:
+        if fmt == "csv":
+            return self.spark.read.schema(schema).option("header", True).option("escape", '"').csv(paths)
+        return self.spark.read.schema(schema).parquet(*paths)
+
     def current_paths(self, table: str) -> tuple[list[str], StructType] | None:
         entries = self.manifest(table)
         if not entries:
@@ -117,18 +129,19 @@ class TableStore:
 
     def read(self, table: str) -> DataFrame:
         """The current version of ``table``; raises ``KeyError`` if it was never published."""
+        entries = self.manifest(table)
         found = self.current_paths(table)
         if found is None:
             raise KeyError(f"table {table!r} has not been published under {self.root}")
         paths, schema = found
-        return self.spark.read.schema(schema).parquet(*paths)
+        return self._load(paths, schema, entries[-1].get("format"))
 
     def read_run(self, table: str, run_id: str) -> DataFrame:
         """The rows written for ``table`` by one run (what that run published)."""
         for e in self.manifest(table):
             if e["run_id"] == run_id:
                 schema = StructType.fromJson(json.loads(e["schema"]))
-                return self.spark.read.schema(schema).parquet(e["path"])
+                return self._load([e["path"]], schema, e.get("format"))
         raise KeyError(f"run {run_id!r} did not publish {table!r}")
 
     def ensure(self, schemas: Mapping[str, StructType]) -> dict[str, bool]:

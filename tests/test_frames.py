@@ -77,6 +77,7 @@ def test_csv_round_trip_quotes_text_and_keeps_nulls(spark, tmp_path):
     df = spark.createDataFrame([(1, 'OAKVALE, "NORTH" FIELD', None), (2, None, 3.5)], "id int, name string, x double")
     path = str(tmp_path / "export")
     csv_sink(df, path)
-    csv_sink(df, path)
+    with pytest.raises(Exception):
+        csv_sink(df, path)  # an existing folder is never overwritten
     back = csv_scan(spark, path, df.schema)
     assert sorted(map(tuple, back.collect())) == [(1, 'OAKVALE, "NORTH" FIELD', None), (2, None, 3.5)]

@@ -69,3 +69,11 @@ def test_upsert_replaces_by_key_and_is_idempotent(spark):
     want = {(1, None, "A"), (2, "x", "b"), (3, "y", "c"), (4, "z", "D")}
     assert {tuple(r) for r in once.collect()} == want and {tuple(r) for r in twice.collect()} == want
     assert twice.count() == 4
+
+
+def test_csv_tables_replace_through_the_manifest(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path / "t"))
+    store.publish({"export": spark.range(3)}, fmt="csv")
+    store.publish({"export": spark.range(5)}, fmt="csv")
+    assert store.read("export").count() == 5
+    assert sorted(r.id for r in store.read("export").collect()) == list(range(5))
