@@ -1,9 +1,9 @@
 """Publishing tables atomically as versioned Parquet folders.
 
-A table is a set of Parquet folders under ``root/<table>/<run id>/``. Which folders make
-up the current table is recorded in a manifest: a folder of small JSON files under
-``root/manifest/``, one file per publish, written by a one-task Spark job *after* all data
-folders are complete. A publish that fails or is stopped before that point leaves no
+A table is a set of Parquet folders under ``root/<table>/<run id>-<attempt>/``. Which
+folders make up the current table is recorded in a manifest: one small JSON folder per
+publish under ``root/manifest/<run id>/``, written by a one-task Spark job *after* all data
+folders are complete, so checking whether a run was published reads only its own folder. A publish that fails or is stopped before that point leaves no
 manifest file, so readers keep seeing the previous version; several tables published
 together share one manifest file and so become visible together or not at all.
 
@@ -52,14 +52,17 @@ class TableStore:
     def manifest_path(self) -> str:
         return f"{self.root}/{MANIFEST}"
 
-    def _entries(self) -> DataFrame | None:
+    def _read_manifest(self, path: str) -> DataFrame | None:
         try:
-            return self.spark.read.schema(_MANIFEST_SCHEMA).json(self.manifest_path)
+            return self.spark.read.schema(_MANIFEST_SCHEMA).json(path)
         except Exception as err:
             if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
                 return None
             raise
 
+    def _entries(self) -> DataFrame | None:
+        return self._read_manifest(f"{self.manifest_path}/*")
+
     def manifest(self, table: str | None = None) -> list[dict]:
         """Manifest entries (oldest first), optionally of one table; a few rows per publish."""
         entries = self._entries()
@@ -71,7 +74,8 @@ class TableStore:
         return [r.asDict() for r in rows]
 
     def has_run(self, run_id: str) -> bool:
-        entries = self._entries()
+        """Whether ``run_id`` was published (reads only that run's manifest folder)."""
+        entries = self._read_manifest(f"{self.manifest_path}/{run_id}")
         return entries is not None and entries.where(F.col("run_id") == run_id).limit(1).count() > 0
 
     def exists(self, table: str) -> bool:
@@ -110,7 +114,7 @@ class TableStore:
         if checks is not None:
             checks({name: self._load([e[3]], tables[name].schema, fmt) for name, e in zip(tables, entries)})
         record = self.spark.createDataFrame(entries, _MANIFEST_SCHEMA)
-        record.coalesce(1).write.mode("append").json(self.manifest_path)
+        record.coalesce(1).write.mode("append").json(f"{self.manifest_path}/{run_id}")
         return run_id
 
     def _load(self, paths: list[str], schema: StructType, fmt: str | None) -> DataFrame:
