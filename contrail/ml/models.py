@@ -165,8 +165,11 @@ class SearchResult:
 
 def logistic_holdout_search(spark: SparkSession, train: DataFrame, validation: DataFrame,
                             cs: Sequence[float] = (0.01, 0.1, 1, 10, 100), ws: Sequence[int] = (1, 2, 3, 4),
-                            threads: int = 8) -> SearchResult:
-    """Fit each (C, positive weight) on training rows; pick by validation AUC."""
+                            threads: int = 16) -> SearchResult:
+    """Fit each (C, positive weight) on training rows; pick by validation AUC.
+
+    Each fit is a chain of small Spark jobs, so many fits in flight keep the executors
+    busy between one fit's iterations."""
     train, validation = _materialised(train), _materialised(validation)
     grid = [(c, w) for c in cs for w in ws]
     models = _parallel([lambda c=c, w=w: fit_logistic(train, c, {0: 1.0, 1: float(w)}) for c, w in grid], threads)
@@ -181,7 +184,7 @@ def logistic_holdout_search(spark: SparkSession, train: DataFrame, validation: D
 
 def logistic_cv_search(spark: SparkSession, train: DataFrame, cs: Sequence[float] = (0.01, 0.1, 1, 10, 100),
                        ws: Sequence[int] = (1, 2, 3, 4), folds: int = 5, seed: int = 42,
-                       threads: int = 8) -> SearchResult:
+                       threads: int = 16) -> SearchResult:
     """Mean AUC over stratified folds for each (C, positive weight); refit the best on all rows.
 
     The best is the highest mean AUC, the first in grid order on ties.
