@@ -29,3 +29,12 @@ def test_origin_filter_and_pruning_reach_the_scan(spark):
     plan = _plan(jobs.cleaned_flights(spark, data_dir("sf0.001")).select("carrier_code"))
     assert "PushedFilters: [IsNotNull(origin), EqualTo(origin,ATL)]" in plan
     assert "ReadSchema: struct<op_unique_carrier:string,origin:string>" in plan
+
+
+def test_departures_meet_weather_and_rates_by_broadcast(spark):
+    df = jobs.build_flight_weather_features(spark, data_dir("sf0.01"))
+    df.collect()
+    final = _plan(df)
+    assert "isFinalPlan=true" in final
+    assert "SortMergeJoin" not in final
+    assert final.count("BroadcastHashJoin") >= 3
