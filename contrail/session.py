@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,32 +32,29 @@ def local_session(app_name: str = "contrail", cores: int | str = "*", shuffle_pa
     return spark
 
 
-def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The shared checkpoint folder named by the cluster, if any.
+def checkpoint_dir(spark: SparkSession) -> str:
+    """The shared checkpoint folder that ``DataFrame.checkpoint`` writes to.
 
-    ``SparkContext.setCheckpointDir`` wins; otherwise ``spark.checkpoint.dir`` from the
-    session configuration is applied once so that ``DataFrame.checkpoint`` can use it.
+    ``SparkContext.setCheckpointDir`` wins, then ``spark.checkpoint.dir``. A local session
+    with neither gets a fresh temporary folder; a cluster must name one that all executors
+    share, as a folder of one machine would be missing on the others.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    configured = sc.getConf().get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        sc.setCheckpointDir(configured)
-        return sc.getCheckpointDir()
-    return None
+    if not sc.getCheckpointDir():
+        folder = sc.getConf().get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
+        if not folder and not sc.master.partition("[")[0] == "local":
+            raise ValueError("Set spark.checkpoint.dir to a folder that all executors share")
+        sc.setCheckpointDir(folder or tempfile.mkdtemp(prefix="contrail-checkpoints-"))
+    return sc.getCheckpointDir()
 
 
 def freeze(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
 
-    Used where a plan holds nondeterministic expressions (row positions) that must read the
-    same in every branch that consumes them. Without a checkpoint folder the plan is returned
-    unchanged and relies on Spark reusing the one shuffle that fixes the positions.
+    For results that several later steps read, and for plans holding row positions, which
+    must read the same in every branch. The copy outlives any executor.
     """
-    if checkpoint_dir(df.sparkSession) is None:
-        return df
+    checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
 
 
