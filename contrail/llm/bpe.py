@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from contrail.llm.pieces import SPLIT_PATTERN, in_chunks, splitter
 
-CACHED_PIECES = 1_000_000  # remembered by a worker, about 150 MB
+CACHED_PIECES = 300_000  # remembered by a worker, about 50 MB
 
 
 def byte_characters() -> list[str]:
