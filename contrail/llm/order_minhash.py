@@ -84,16 +84,18 @@ def _candidates(members: DataFrame) -> DataFrame:
     """Pairs (``a`` < ``b``) of texts to compare, from the buckets of equal sketches.
 
     All pairs of a small bucket; in a larger one each text with the leading one and with the one
-    before it, both in an order of the sketch's own, so that the sketches try different ones.
+    before it. All sketches choose the leading text in the same order, so that large groups mostly
+    have the same one everywhere, and the one before it in an order of their own.
     """
     order = Window.partitionBy("sketch", "value").orderBy(F.xxhash64("sketch", "id"), "id")
+    leading = Window.partitionBy("sketch", "value").orderBy(F.xxhash64("id"), "id")
     sizes = members.groupBy("sketch", "value").agg(F.count(F.lit(1)).alias("size")).where(F.col("size") > 1)
     buckets = members.join(sizes, ["sketch", "value"])
     small = buckets.where(F.col("size") <= SMALL_BUCKET)
     pairs = small.groupBy("sketch", "value").agg(F.array_sort(F.collect_list("id")).alias("ids")).select(
         F.posexplode("ids").alias("at", "a"), "ids").select("a", F.explode(F.slice("ids", F.col("at") + 2, F.size("ids"))).alias("b"))
     large = buckets.where(F.col("size") > SMALL_BUCKET).select(
-        "id", F.first("id").over(order).alias("lead"), F.lag("id").over(order).alias("before"))
+        "id", F.first("id").over(leading).alias("lead"), F.lag("id").over(order).alias("before"))
     led = large.select("id", F.explode(F.array("lead", "before")).alias("other")).where(F.col("id") != F.col("other"))
     return pairs.unionByName(led.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b"))).distinct()
 
