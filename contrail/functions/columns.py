@@ -16,7 +16,7 @@ US_DATETIME_FORMAT = "M/d/yyyy h:mm:ss a"
 # Format of a weather report time, e.g. "2025-03-07T08:52:00".
 ISO_SECONDS_FORMAT = "yyyy-MM-dd'T'HH:mm:ss"
 # A packed field part that decodes: an optional sign followed by decimal digits.
-WHOLE_NUMBER_PATTERN = r"^[+-]?[0-9]+$"
+WHOLE_NUMBER_PATTERN = r"^[+-]?[0-9]+\z"
 
 
 def _col(c: ColumnOrName) -> Column:

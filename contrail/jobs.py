@@ -30,7 +30,7 @@ from .schemas import (
     PROJECT_TABLES,
 )
 from .session import freeze, scratch_path, tables_root
-from .sources.files import read_source
+from .sources.files import checked_source, read_source
 from .sources.tables import TableStore
 
 # Natural key of a flight in flights_raw.
@@ -316,9 +316,9 @@ def load_raw_tables(spark: SparkSession, source_dir: str) -> DataFrame:
     """Publish flights_raw and weather_raw together; (table_name, row_count) after publishing."""
     return publishing.load_raw_tables(
         store(spark),
-        read_source(spark, source_dir, "ontime_reports"),
-        read_source(spark, source_dir, "weather_observations"),
-        read_source(spark, source_dir, "weather_stations"),
+        checked_source(spark, source_dir, "ontime_reports"),
+        checked_source(spark, source_dir, "weather_observations"),
+        checked_source(spark, source_dir, "weather_stations"),
     )
 
 

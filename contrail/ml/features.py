@@ -98,7 +98,10 @@ def moments(train: DataFrame, exprs: Sequence[Column]) -> tuple[list[float | Non
     """
     cells = F.array(*[F.struct(F.lit(i).alias("i"), e.cast("double").alias("v")) for i, e in enumerate(exprs)])
     long = train.select(F.explode(cells).alias("__c")).select("__c.*").where(F.col("v").isNotNull())
-    rows = long.groupBy("i").agg(F.avg("v").alias("m"), F.stddev_pop("v").alias("s")).collect()
+    # Merged partial sums leave a constant's mean and deviation near, but not at, their values.
+    constant = F.min("v") == F.max("v")
+    rows = long.groupBy("i").agg(F.when(constant, F.min("v")).otherwise(F.avg("v")).alias("m"),
+                                 F.when(constant, 0.0).otherwise(F.stddev_pop("v")).alias("s")).collect()
     found = {r["i"]: (r["m"], r["s"]) for r in rows}
     means = [found.get(i, (None, None))[0] for i in range(len(exprs))]
     stds = [found.get(i, (None, None))[1] for i in range(len(exprs))]

@@ -94,8 +94,8 @@ def roc_auc(scored: DataFrame, label: str = "actual", score: str = "score", grou
     below = F.col("cum_neg") - F.col("neg")
     contrib = F.col("pos") * (below.cast("double") + F.col("neg") / 2.0)
     agg = cum.groupBy(*groups).agg(
-        F.sum("pos").cast("long").alias("positives"),
-        F.sum("neg").cast("long").alias("negatives"),
+        F.coalesce(F.sum("pos"), F.lit(0)).cast("long").alias("positives"),
+        F.coalesce(F.sum("neg"), F.lit(0)).cast("long").alias("negatives"),
         F.sum(contrib).alias("__area"),
     )
     pairs = F.col("positives").cast("double") * F.col("negatives").cast("double")

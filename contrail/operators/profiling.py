@@ -77,7 +77,7 @@ def filter_any_null(df: DataFrame, columns: Sequence[str] | None = None) -> Data
 
 
 def value_counts(df: DataFrame, col: str, count_col: str = "count", share_col: str | None = "share") -> DataFrame:
-    """Count (and share of non-NULL rows) per non-NULL value of ``col``.
+    """Count (and share of non-NULL rows) per non-NULL value of ``col``, largest first.
 
     The share's denominator is a window over the aggregated table, which has one row per
     distinct value, never over the input rows.
@@ -85,7 +85,7 @@ def value_counts(df: DataFrame, col: str, count_col: str = "count", share_col: s
     counts = df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias(count_col))
     if share_col:
         counts = counts.withColumn(share_col, F.col(count_col) / F.sum(count_col).over(Window.partitionBy()))
-    return counts
+    return counts.orderBy(F.desc(count_col), col)
 
 
 def label_mix_where_null(df: DataFrame, label: str, columns: Sequence[str] | None = None) -> DataFrame:

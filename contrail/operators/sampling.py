@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 
 from .ranking import rank_within_groups
 
+SAMPLE_SALT = 1_000_003
+
 
 def seeded_hash(key: str | Column, seed: int) -> Column:
     k = F.col(key) if isinstance(key, str) else key
@@ -98,7 +100,8 @@ def stratified_sample(df: DataFrame, key: str, label: str, n: int = 5000, seed:
     if sum(counts.values()) <= n:
         return df
     quotas = share_by_largest_remainder(n, counts)
-    ranked = rank_within_groups(df, [label], [seeded_hash(key, seed), F.col(key)], rank_col="__rank")
+    # Another hash than the split's, or a sample of split rows would come from one split.
+    ranked = rank_within_groups(df, [label], [seeded_hash(key, seed + SAMPLE_SALT), F.col(key)], rank_col="__rank")
     return ranked.where(F.col("__rank") <= _quota_column(label, quotas)).drop("__rank")
 
 

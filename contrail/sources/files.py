@@ -25,6 +25,16 @@ def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SOURCE_SCHEMAS[name]).parquet(source_path(source_dir, name))
 
 
+def checked_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    """A source table as ``read_source`` gives it; fails when its files lack a declared column,
+    which would otherwise read as NULL."""
+    found = set(spark.read.parquet(source_path(source_dir, name)).columns)
+    missing = [c for c in SOURCE_SCHEMAS[name].names if c not in found]
+    if missing:
+        raise ValueError(f"{name} lacks the columns {', '.join(missing)}")
+    return read_source(spark, source_dir, name)
+
+
 def csv_scan(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """A headed CSV folder or file; quoted fields may hold commas; empty fields are NULL."""
     reader = spark.read.option("header", True).option("multiLine", False).option("escape", '"')
