@@ -3,10 +3,15 @@
 A sketch takes the few smallest of a text's word runs, told apart by their occurrence, and keeps
 them in text order; so two texts agree on it when they share runs in the same order. Texts that
 agree on a sketch are compared by aligning their runs.
+
+Where many texts agree on a sketch, each is first compared with two of them only, which already
+joins most groups of near copies. Texts of such a bucket that are still in different groups are
+then compared wherever they share one of their rarest runs, which near copies always do.
 """
 
 from __future__ import annotations
 
+import math
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -23,18 +28,25 @@ RUN = 5
 SKETCHES = 20
 KEPT = 3  # runs per sketch: of texts with similarity 0.8, 1 in a million agree on none of 20 sketches
 THRESHOLD = 0.8
-SMALL_BUCKET = 16  # texts that are all compared with each other; more are compared with leading texts
+SMALL_BUCKET = 16  # texts that are all compared with each other; more are compared with leading texts first
+COUNTER_BITS = 18  # run frequencies are kept in 2 ** 18 counters (2 MB) whatever the number of runs
+FLUSH = 100_000  # rows handed to Spark at once
 
 
-def order_sketches(runs: np.ndarray, sketches: int = SKETCHES, kept: int = KEPT) -> np.ndarray:
-    """One number per sketch for the hashes of a text's runs; equal runs count as different ones."""
+def labelled_runs(runs: np.ndarray) -> np.ndarray:
+    """Hashes that tell the occurrences of equal runs of a text apart."""
     n = len(runs)
     order = np.argsort(runs, kind="stable")
     ranked, at = runs[order], np.arange(n)
     first = np.concatenate([[True], ranked[1:] != ranked[:-1]])
     occurrence = np.empty(n, np.uint64)
     occurrence[order] = at - np.maximum.accumulate(np.where(first, at, 0))
-    labelled = mixed(runs + occurrence * np.uint64(0xD1B54A32D192ED03))
+    return mixed(runs + occurrence * np.uint64(0xD1B54A32D192ED03))
+
+
+def order_sketches(runs: np.ndarray, sketches: int = SKETCHES, kept: int = KEPT) -> np.ndarray:
+    """One number per sketch for the hashes of a text's runs; equal runs count as different ones."""
+    n, labelled = len(runs), labelled_runs(runs)
     out, kept = np.zeros(sketches, np.uint64), min(kept, n)
     seeds = mixed(np.arange(1, sketches + 1, dtype=np.uint64)) | np.uint64(1)
     step = max(1, 1_000_000 // n)  # bounds the memory of a very long text
@@ -100,6 +112,88 @@ def _candidates(members: DataFrame) -> DataFrame:
     return pairs.unionByName(led.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b"))).distinct()
 
 
+def _linked(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
+    """The pairs (``a``, ``b``) whose texts align to at least ``threshold``."""
+    needed = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    found = texts.join(needed, "id").dropDuplicates(["id"])
+    compared = pairs.join(found.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a").join(
+        found.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
+
+    def aligned(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            holds = [aligned_similarity(shingle_hashes(x, RUN), shingle_hashes(y, RUN), threshold) >= threshold
+                     for x, y in zip(batch["text_a"], batch["text_b"])]
+            yield batch.loc[holds, ["a", "b"]]
+
+    id_type = texts.schema["id"].dataType.simpleString()
+    return freeze(compared.select("a", "b", "text_a", "text_b").mapInPandas(aligned, f"a {id_type}, b {id_type}"))
+
+
+def _rarest_runs(texts: DataFrame, threshold: float) -> DataFrame:
+    """For every text (``id``, ``class_id``) the rarest of its ``n`` runs, enough to share one with each near copy.
+
+    Two texts of similarity t share at least t of the runs of each, so whatever order all texts
+    sort their runs in, the first 1 - t of both have one in common. Rare runs come first, as few
+    texts share them; ``place`` counts them from 1. Frequencies are counted by a part of the hash,
+    which affects the order only.
+    """
+    shift = np.uint64(64 - COUNTER_BITS)
+
+    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        totals = np.zeros(1 << COUNTER_BITS, np.int64)
+        for batch in batches:
+            for t in batch["text"]:
+                np.add.at(totals, (labelled_runs(shingle_hashes(t, RUN)) >> shift).astype(np.int64), 1)
+        seen = np.flatnonzero(totals)
+        yield pd.DataFrame({"counter": seen, "n": totals[seen]})
+
+    totals = np.zeros(1 << COUNTER_BITS, np.int64)
+    sums = texts.select("text").mapInPandas(counted, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n")).toPandas()
+    totals[sums["counter"].to_numpy(np.int64)] = sums["n"].to_numpy(np.int64)
+    frequency = texts.sparkSession.sparkContext.broadcast(totals)
+
+    def rarest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        waiting, rows = [], 0
+        for batch in batches:
+            for key, group, text in zip(batch["id"], batch["class_id"], batch["text"]):
+                runs = labelled_runs(shingle_hashes(text, RUN))
+                n = len(runs)
+                order = np.lexsort((runs, frequency.value[(runs >> shift).astype(np.int64)]))
+                first = runs[order[: n - math.ceil(threshold * n - 1e-9) + 1]]
+                waiting.append(pd.DataFrame({"id": key, "class_id": group, "n": n, "place": np.arange(1, len(first) + 1),
+                                             "run": first.view(np.int64)}))
+                rows += len(first)
+                if rows >= FLUSH:
+                    yield pd.concat(waiting)
+                    waiting, rows = [], 0
+        if waiting:
+            yield pd.concat(waiting)
+
+    id_type = texts.schema["id"].dataType.simpleString()
+    return freeze(texts.select("id", "class_id", "text").mapInPandas(
+        rarest, f"id {id_type}, class_id {id_type}, n long, place long, run long"))
+
+
+def _left_over(members: DataFrame, classes: DataFrame, compared: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
+    """Pairs not compared yet of texts that met in a large bucket, are in different groups and may be near copies."""
+    placed = members.join(classes, "id", "left").withColumn("class_id", F.coalesce("class_id", "id"))
+    several = placed.groupBy("sketch", "value").agg(
+        F.count(F.lit(1)).alias("size"), F.min("class_id").alias("least"), F.max("class_id").alias("most")).where(
+        (F.col("size") > SMALL_BUCKET) & (F.col("least") != F.col("most")))
+    open_texts = placed.join(several, ["sketch", "value"]).select("id", "class_id").distinct()
+    runs = _rarest_runs(freeze(texts.join(open_texts, "id").dropDuplicates(["id"])), threshold)
+    shared = runs.groupBy("run").agg(F.min("class_id").alias("least"), F.max("class_id").alias("most")).where(
+        F.col("least") != F.col("most")).select("run")
+    runs = runs.join(shared, "run")
+    a, b = (runs.select("run", F.col("id").alias(end), *[F.col(c).alias(f"{c}_{end}") for c in ("class_id", "n", "place")])
+            for end in ("a", "b"))
+    # The runs that two near copies of these lengths share at least; the first of them can't come later than this.
+    needed = F.ceil((F.col("n_a") + F.col("n_b")) * (threshold / (1 + threshold)) - 1e-9)
+    alike = (F.col("a") < F.col("b")) & (F.col("class_id_a") != F.col("class_id_b")) & (
+        F.col("place_a") <= F.col("n_a") - needed + 1) & (F.col("place_b") <= F.col("n_b") - needed + 1)
+    return a.join(b, "run").where(alike).select("a", "b").distinct().join(compared, ["a", "b"], "left_anti")
+
+
 def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "text", threshold: float = THRESHOLD) -> DataFrame:
     """One row per distinct ``key`` with its ``class_id``, the smallest key of its group of near copies.
 
@@ -126,21 +220,20 @@ def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "te
     members = leaders.select(F.col("leader").alias("id"), F.posexplode(F.slice("s", 2, SKETCHES)).alias("sketch", "value"))
     pairs = freeze(_candidates(members))
 
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    found = texts.join(needed, "id").dropDuplicates(["id"])
-    compared = pairs.join(found.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a").join(
-        found.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
-
-    def linked(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            holds = [aligned_similarity(shingle_hashes(x, RUN), shingle_hashes(y, RUN), threshold) >= threshold
-                     for x, y in zip(batch["text_a"], batch["text_b"])]
-            yield batch.loc[holds, ["a", "b"]]
-
-    id_type = texts.schema["id"].dataType.simpleString()
-    links = freeze(compared.select("a", "b", "text_a", "text_b").mapInPandas(linked, f"a {id_type}, b {id_type}"))
-    counts = links.select(F.explode(F.array("a", "b")).alias("leader")).groupBy("leader").agg(F.count(F.lit(1)).alias("n_links"))
-    classes = connected_components(links).withColumnRenamed("node", "leader")
-    of_texts = leaders.select("whole", "leader").join(classes, "leader", "left").join(counts, "leader", "left").select(
-        "whole", F.coalesce("component", "leader").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
+    links = _linked(pairs, texts, threshold)
+    classes = connected_components(links).select(F.col("node").alias("id"), F.col("component").alias("class_id"))
+
+    further = _linked(freeze(_left_over(members, classes, pairs, texts, threshold)), texts, threshold)
+    of = [classes.select(F.col("id").alias(end), F.col("class_id").alias(f"class_{end}")) for end in ("a", "b")]
+    between = further.join(of[0], "a", "left").join(of[1], "b", "left").select(
+        F.coalesce("class_a", "a").alias("a"), F.coalesce("class_b", "b").alias("b"))
+    merged = connected_components(between).select(F.col("node").alias("first_class"), F.col("component").alias("class_id"))
+
+    counts = links.unionByName(further).select(F.explode(F.array("a", "b")).alias("leader")).groupBy("leader").agg(
+        F.count(F.lit(1)).alias("n_links"))
+    first = leaders.select("whole", "leader").join(
+        classes.select(F.col("id").alias("leader"), F.col("class_id").alias("first_class")), "leader", "left").withColumn(
+        "first_class", F.coalesce("first_class", "leader"))
+    of_texts = first.join(merged, "first_class", "left").join(counts, "leader", "left").select(
+        "whole", F.coalesce("class_id", "first_class").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
     return sketches.select("id", same).join(of_texts, "whole").select(F.col("id").alias(key), "class_id", "n_links")
