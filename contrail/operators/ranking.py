@@ -1,180 +1,80 @@
 """Global order without a single task: consecutive ids, ranks and running totals.
 
 An unpartitioned window (``row_number() over (order by ...)``) moves every row into one
-task. These operators cut the key range into buckets instead:
-
-1. Cut points are read once from a bounded sample (about 32 keys per bucket, sorted by
-   Spark and collected) and become literals of the plan, so a row's bucket is a pure
-   function of its key; a binary search over the cut points assigns it. Buckets hold
-   about 500,000 rows (an input that small is one bucket and needs no sample).
-2. Each bucket is one window partition (ordered by the full key); the per-bucket totals
-   (one row per bucket, so a proven small table) give every bucket its running offset
-   through a broadcast join.
-
-Every step is deterministic: a recomputed task or a second read of the same data gives
-the same ids. Exact duplicate rows are collapsed into one row with a multiplicity before
-any shuffle (a partial aggregate), so a repeated row holding a third of the input costs
-one row in its bucket; its ids are generated afterwards, in chunks spread over tasks.
+task. These operators let Spark range-partition the rows by their key instead, number the
+rows within each partition, and add the total of all earlier partitions, a table of one row
+per partition. The partitioned rows are materialised first, so that a row can't move to
+another partition between the two steps. The plan is the same at every size.
+
+Exact duplicate rows are collapsed into one row with a multiplicity before any shuffle (a
+partial aggregate), so a repeated row holding a third of the input costs one row; its ids
+are generated afterwards, in chunks spread over tasks.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_BUCKET = "__bucket"
+from ..session import freeze
+
+_PART = "__part"
 _MULT = "__mult"
-_SAMPLE_PER_BUCKET = 32
-_ROWS_PER_BUCKET = 500_000
-_MAX_BUCKETS = 4096  # keeps the binary-search expression (2 x buckets nodes) small
-_CHUNK = 1_000_000  # ids generated per task for one heavily repeated row
+_CHUNK = 1_000_000  # ids generated at once for one heavily repeated row
 
 
 def _as_column(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _bucket_count(n: int) -> int:
-    """About _ROWS_PER_BUCKET rows per bucket, whatever the shuffle partition count (a
-    partition may hold several buckets; each bucket is sorted on its own)."""
-    return min(_MAX_BUCKETS, max(1, -(-n // _ROWS_PER_BUCKET)))
-
-
-def cut_points(df: DataFrame, keys: Sequence[Column], buckets: int | None = None,
-               seed: int = 17) -> tuple[list[Row], int]:
-    """Up to ``buckets - 1`` increasing cut points of the key, from a bounded sample, and an
-    estimate of the largest number of rows sharing one key (0 when no sample is needed).
-
-    Without ``buckets`` the count is sized by the row count; an input that fits one bucket
-    needs no sample at all.
-    """
-    n = df.count()
-    buckets = buckets or _bucket_count(n)
-    if n == 0 or buckets <= 1:
-        return [], 0
-    named = df.select(*[k.alias(f"__k{i}") for i, k in enumerate(keys)])
-    fraction = min(1.0, _SAMPLE_PER_BUCKET * max(buckets, 8) / n)
-    sample = named.sample(fraction=fraction, seed=seed) if fraction < 1.0 else named
-    rows = sample.orderBy(*[F.col(f"__k{i}").asc_nulls_first() for i in range(len(keys))]).collect()
-    if not rows:
-        return [], 0
-    longest, run = 1, 1
-    for a, b in zip(rows, rows[1:]):
-        run = run + 1 if tuple(a) == tuple(b) else 1
-        longest = max(longest, run)
-    cuts: list[Row] = []
-    for j in range(1, buckets):
-        r = rows[min(len(rows) - 1, j * len(rows) // buckets)]
-        if not cuts or tuple(r) != tuple(cuts[-1]):
-            cuts.append(r)
-    return cuts, int(longest * n / len(rows))
-
-
-def bucket_of(keys: Sequence[Column], cuts: Sequence[Row], types: Sequence) -> Column:
-    """Bucket index of the key: i such that cut[i-1] <= key < cut[i] (binary search)."""
-    key = F.struct(*[k.alias(f"k{i}") for i, k in enumerate(keys)])
-    literals = [
-        F.struct(*[F.lit(v).cast(t).alias(f"k{i}") for i, (v, t) in enumerate(zip(cut, types))]) for cut in cuts
-    ]
-
-    def search(lo: int, hi: int) -> Column:
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi + 1) // 2
-        return F.when(key >= literals[mid - 1], search(mid, hi)).otherwise(search(lo, mid - 1))
-
-    return search(0, len(literals))
-
-
-def _bucketed(df: DataFrame, keys: Sequence[Column], buckets: int | None,
-              sample_from: DataFrame | None = None) -> tuple[DataFrame, int, bool]:
-    """``df`` with its bucket, the estimated largest run of one key, and whether there is
-    more than one bucket. Cut points come from ``sample_from`` (default ``df``), any frame
-    with the same key columns, such as the rows before de-duplication."""
-    source = sample_from if sample_from is not None else df
-    types = [f.dataType for f in df.select(*[k.alias(f"__t{i}") for i, k in enumerate(keys)]).schema.fields]
-    cuts, longest = cut_points(source, keys, buckets)
-    return df.withColumn(_BUCKET, bucket_of(keys, cuts, types)), longest, bool(cuts)
-
-
-def _with_offsets(bucketed: DataFrame, several: bool, weight: Column, name: str) -> DataFrame:
-    """Adds ``name``, the total ``weight`` of all earlier buckets (0 with one bucket)."""
-    if not several:
-        return bucketed.withColumn(name, F.lit(0).cast("long"))
-    return bucketed.join(F.broadcast(_offsets(bucketed, weight, name)), _BUCKET)
-
-
-def _offsets(bucketed: DataFrame, weight: Column, name: str) -> DataFrame:
-    """Per bucket, the total ``weight`` of all earlier buckets (one row per bucket)."""
-    totals = bucketed.groupBy(_BUCKET).agg(F.sum(weight).alias("__total"))
-    before = Window.orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    return totals.select(_BUCKET, F.coalesce(F.sum("__total").over(before), F.lit(0)).alias(name))
-
-
 def running_totals(df: DataFrame, order: Sequence[Column | str], columns: Sequence[str],
-                   prefix: str = "cum_", buckets: int | None = None) -> DataFrame:
+                   prefix: str = "cum_") -> DataFrame:
     """Add inclusive running sums ``prefix + c`` of ``columns`` along ``order`` (ascending,
     NULLs first). The order must be unique per row."""
-    keys = [_as_column(c) for c in order]
-    bucketed, _, several = _bucketed(df, keys, buckets)
-    within = Window.partitionBy(_BUCKET).orderBy(*[k.asc_nulls_first() for k in keys]) \
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    out = bucketed
-    for c in columns:
-        out = _with_offsets(out, several, F.col(c), f"__before_{c}")
-    return out.select(
-        *df.columns,
-        *[(F.col(f"__before_{c}") + F.sum(c).over(within)).alias(prefix + c) for c in columns],
-    )
+    keys = [_as_column(c).asc_nulls_first() for c in order]
+    placed = freeze(df.repartitionByRange(*keys).withColumn(_PART, F.spark_partition_id()))
+    earlier = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
+    before = placed.groupBy(_PART).agg(*[F.sum(c).alias(c) for c in columns]).select(
+        _PART, *[F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(f"__before_{c}") for c in columns])
+    within = Window.partitionBy(_PART).orderBy(*keys).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return placed.join(F.broadcast(before), _PART).select(
+        *df.columns, *[(F.col(f"__before_{c}") + F.sum(c).over(within)).alias(prefix + c) for c in columns])
 
 
 def consecutive_ids(df: DataFrame, order: Sequence[Column | str], id_col: str = "row_id",
-                    buckets: int | None = None, chunk: int = _CHUNK) -> DataFrame:
+                    chunk: int = _CHUNK) -> DataFrame:
     """Add ``id_col`` numbering all rows 1..n without gaps in ``order`` (NULLs first).
 
     Columns not in ``order`` are appended to it, so rows that tie are identical and
     which of them gets which id does not matter.
     """
     names = [c for c in order if isinstance(c, str)]
-    keys = [_as_column(c) for c in order] + [F.col(c) for c in df.columns if c not in names]
+    keys = [*order, *[c for c in df.columns if c not in names]]
     distinct = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(_MULT))
-    bucketed, longest, several = _bucketed(distinct, keys, buckets, sample_from=df)
-    within = Window.partitionBy(_BUCKET).orderBy(*[k.asc_nulls_first() for k in keys]) \
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ends = _with_offsets(bucketed, several, F.col(_MULT), "__before").select(
-        *df.columns, _MULT, (F.col("__before") + F.sum(_MULT).over(within)).alias("__end"))
-    start = F.col("__end") - F.col(_MULT) + 1
-    # Each distinct row becomes chunks of at most ``chunk`` ids. When the sample shows a row
-    # repeated more than a chunk's worth, the chunks are spread over tasks by a hash of
-    # their first id before their ids are generated; otherwise ids are generated in place.
-    chunks = ends.select(*df.columns, F.explode(F.sequence(start, F.col("__end"), F.lit(chunk).cast("long")))
-                         .alias("__from"), F.col("__end"))
-    if longest > chunk:
-        chunks = chunks.repartition(F.col("__from"))
-    ids = chunks.select(F.explode(F.sequence(
-        F.col("__from"), F.least(F.col("__from") + chunk - 1, F.col("__end")))).alias(id_col), *df.columns)
-    return ids.select(F.col(id_col).cast("long").alias(id_col), *df.columns)
+    ends = running_totals(distinct, keys, [_MULT], prefix="__end")
+    end = F.col(f"__end{_MULT}")
+    # Each distinct row becomes chunks of at most ``chunk`` ids, spread over tasks by their first id.
+    chunks = ends.select(*df.columns, end.alias("__end"), F.explode(
+        F.sequence(end - F.col(_MULT) + 1, end, F.lit(chunk).cast("long"))).alias("__from")).repartition("__from")
+    ids = F.sequence(F.col("__from"), F.least(F.col("__from") + chunk - 1, F.col("__end")))
+    return chunks.select(F.explode(ids).alias(id_col), *df.columns)
 
 
 def rank_within_groups(df: DataFrame, groups: Sequence[str], order: Sequence[Column | str],
-                       rank_col: str = "rank", buckets: int | None = None) -> DataFrame:
+                       rank_col: str = "rank") -> DataFrame:
     """Add ``rank_col`` = 1..n_g within each group along ``order``, which must be unique
     within a group, without one task per group.
 
     A group may hold most of the rows (a class label, a hub airport), so instead of a
-    window partitioned by the group, rows are numbered over (group, order) in buckets and
-    the number of rows in earlier groups is subtracted.
+    window partitioned by the group, rows are numbered over (group, order) and the number of
+    rows in earlier groups is subtracted.
     """
-    keys = [F.col(g) for g in groups] + [_as_column(c) for c in order]
-    ones = df.withColumn("__one", F.lit(1))
-    numbered = running_totals(ones, keys, ["__one"], prefix="__cum", buckets=buckets)
+    numbered = running_totals(df.withColumn("__one", F.lit(1)), [*groups, *order], ["__one"], prefix="__cum")
     starts = numbered.groupBy(*groups).agg(F.min("__cum__one").alias("__start"))
     starts = starts.select(*[F.col(g).alias(f"__g_{g}") for g in groups], "__start")
-    cond = None
+    cond = F.lit(True)
     for g in groups:
-        term = numbered[g].eqNullSafe(starts[f"__g_{g}"])
-        cond = term if cond is None else cond & term
-    joined = numbered.join(starts, cond)
-    return joined.select(*df.columns, (F.col("__cum__one") - F.col("__start") + 1).alias(rank_col))
+        cond = cond & F.col(g).eqNullSafe(F.col(f"__g_{g}"))
+    return numbered.join(starts, cond).select(*df.columns, (F.col("__cum__one") - F.col("__start") + 1).alias(rank_col))

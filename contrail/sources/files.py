@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 from ..schemas import ONTIME_REPORTS, PREDICTION_LOG, WEATHER_OBSERVATIONS, WEATHER_STATIONS
 
@@ -35,30 +36,26 @@ def checked_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame
     return read_source(spark, source_dir, name)
 
 
-def csv_scan(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """A headed CSV folder or file; quoted fields may hold commas; empty fields are NULL."""
-    reader = spark.read.option("header", True).option("multiLine", False).option("escape", '"')
-    if schema is not None:
-        reader = reader.schema(schema)
-    else:
-        reader = reader.option("inferSchema", True)
-    return reader.csv(path)
+# How CSV is written and read back: text keeps its spaces, quotes and line breaks.
+_CSV = {"header": True, "escape": '"', "nullValue": "", "lineSep": "\n",
+        "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_EMPTY = "\u0001empty"  # stands for quoted empty text while reading, which Spark would take for NULL
+
+
+def csv_scan(spark: SparkSession, path: str | list[str], schema: StructType | None = None) -> DataFrame:
+    """Headed CSV files; quoted fields may hold commas and line breaks. Empty fields are NULL,
+    quoted empty ones are empty text."""
+    reader = spark.read.options(**_CSV, emptyValue=_EMPTY, multiLine=True)
+    rows = (reader.schema(schema) if schema is not None else reader.option("inferSchema", True)).csv(path)
+    texts = {f.name for f in rows.schema.fields if f.dataType == StringType()}
+    return rows.select(*[F.when(F.col(f"`{c}`") == _EMPTY, "").otherwise(F.col(f"`{c}`")).alias(c) if c in texts
+                         else F.col(f"`{c}`") for c in rows.columns])
 
 
 def csv_sink(df: DataFrame, path: str) -> None:
-    """Write ``df`` as headed CSV to the new folder ``path`` (an existing folder is an
-    error: replacing an export is done by publishing, see ``TableStore``); NULL is an
-    empty field.
+    """Write ``df`` as headed CSV to the new folder ``path``, one file per task.
 
-    Text holding the separator or quotes is quoted; one file per task, so the export is
-    written in parallel. Empty text is written as ``""`` but, as in most CSV readers,
-    reads back as NULL.
+    An existing folder is an error: replacing an export is done by publishing, see
+    ``TableStore``. NULL is an empty field, empty text is ``""``.
     """
-    (
-        df.write.mode("errorifexists")
-        .option("header", True)
-        .option("escape", '"')
-        .option("nullValue", "")
-        .option("emptyValue", '""')
-        .csv(path)
-    )
+    df.write.mode("errorifexists").options(**_CSV, emptyValue='""').csv(path)

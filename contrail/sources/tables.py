@@ -24,6 +24,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from .files import csv_scan, csv_sink
+
 MANIFEST = "manifest"
 
 _MANIFEST_SCHEMA = StructType([
@@ -105,11 +107,10 @@ class TableStore:
         attempt = uuid.uuid4().hex[:8]
         for name, df in tables.items():
             path = f"{self.root}/{name}/{run_id}-{attempt}"
-            writer = df.write.mode("errorifexists")
             if fmt == "csv":
-                writer.option("header", True).option("escape", '"').option("nullValue", "").csv(path)
+                csv_sink(df, path)
             else:
-                writer.parquet(path)
+                df.write.mode("errorifexists").parquet(path)
             entries.append((run_id, name, mode, path, df.schema.json(), time.time_ns(), fmt))
         if checks is not None:
             checks({name: self._load([e[3]], tables[name].schema, fmt) for name, e in zip(tables, entries)})
@@ -119,7 +120,7 @@ class TableStore:
 
     def _load(self, paths: list[str], schema: StructType, fmt: str | None) -> DataFrame:
         if fmt == "csv":
-            return self.spark.read.schema(schema).option("header", True).option("escape", '"').csv(paths)
+            return csv_scan(self.spark, paths, schema)
         return self.spark.read.schema(schema).parquet(*paths)
 
     def current_paths(self, table: str) -> tuple[list[str], StructType] | None:

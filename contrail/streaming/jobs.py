@@ -1,7 +1,6 @@
 """Structured Streaming versions of the loading, feature and scoring jobs.
 
-Every stream reads Parquet files as they arrive in a folder (``pathGlobFilter`` selects the
-table's files), keeps its progress in a checkpoint folder, and hands each micro-batch to
+Every stream reads a table's Parquet files as they arrive in a folder, keeps its progress in a checkpoint folder, and hands each micro-batch to
 ``foreachBatch``. The batch function runs the same DataFrame code as the batch jobs and
 appends its output to the table store under the run id ``<stream>-<batch id>``. A batch
 that is replayed after a stop therefore finds its run id already published and writes
@@ -35,12 +34,12 @@ def stream_root(spark: SparkSession, name: str, source_dir: str) -> str:
 
 
 def file_stream(spark: SparkSession, folder: str, table: str, schema: StructType, files_per_batch: int = 1) -> DataFrame:
-    """New Parquet files of ``table`` (``<table>*.parquet``) in ``folder``, as a stream."""
+    """New Parquet files of ``table`` as a stream: ``<table>*.parquet`` in ``folder``, each a
+    file or a folder of part files."""
     return (
         spark.readStream.schema(schema)
-        .option("pathGlobFilter", f"{table}*.parquet")
         .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(folder)
+        .parquet(f"{folder.rstrip('/')}/{table}*.parquet")
     )
 
 

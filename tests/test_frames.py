@@ -81,3 +81,9 @@ def test_csv_round_trip_quotes_text_and_keeps_nulls(spark, tmp_path):
         csv_sink(df, path)  # an existing folder is never overwritten
     back = csv_scan(spark, path, df.schema)
     assert sorted(map(tuple, back.collect())) == [(1, 'OAKVALE, "NORTH" FIELD', None), (2, None, 3.5)]
+
+
+def test_csv_keeps_spaces_empty_text_and_line_breaks(spark, tmp_path):
+    rows = [(1, " MIA "), (2, ""), (3, None), (4, 'a "b", c'), (5, "two\nlines"), (6, "\\")]
+    csv_sink(spark.createDataFrame(rows, "n int, s string"), str(tmp_path / "texts"))
+    assert sorted(map(tuple, csv_scan(spark, str(tmp_path / "texts"), "n int, s string").collect())) == rows

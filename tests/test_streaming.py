@@ -81,3 +81,10 @@ def test_stream_scoring_writes_each_row_once(spark, tmp_path):
     assert scored.count() == rows.count() and scored.select("flight_id").distinct().count() == rows.count()
     batch = {r.flight_id: r.prediction for r in MM.score(model, rows).select("flight_id", F.col("score").alias("prediction")).collect()}
     assert all(abs(batch[r.flight_id] - r.prediction) < 1e-12 for r in scored.collect())
+
+
+def test_a_stream_reads_tables_stored_as_folders(spark, tmp_path):
+    src = data_dir("sf0.001")
+    spark.read.parquet(f"{src}/ontime_reports.parquet").repartition(3).write.parquet(str(tmp_path / "in/ontime_reports.parquet"))
+    streamed = SJ.stream_clean_flights(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    assert_same_rows(streamed, jobs.cleaned_flights(spark, src).collect())
