@@ -11,7 +11,7 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.ml.classification import LogisticRegressionModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from . import streaming
@@ -407,40 +407,80 @@ def store_prepared_inputs(spark: SparkSession, source_dir: str) -> DataFrame:
     prepared = prepared_inputs(spark, source_dir)
     path = scratch_path(spark, "prepared")
     MF.save_prepared(spark, prepared, path)
-    rows, _, _ = MF.load_prepared(spark, path)
-    return rows
+    _record(spark, "stored_inputs", source_dir, "prepared", path)
+    return stored_inputs(spark, source_dir)[0]
+
+
+def stored_inputs(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame, MF.PreparedState]:
+    """(prepared rows, raw rows, state) that ``store_prepared_inputs`` last saved for a source folder."""
+    found = _recorded(spark, "stored_inputs", source_dir, "prepared")
+    if found is None:
+        raise KeyError(f"no inputs have been stored for {source_dir}")
+    return MF.load_prepared(spark, found["path"])
+
+
+def _record(spark: SparkSession, table: str, source_dir: str, name: str, path: str, state: str | None = None) -> None:
+    row = spark.createDataFrame([(source_dir.rstrip("/"), name, path, state, datetime.now())],
+                                "source string, name string, path string, state string, saved_on timestamp")
+    store(spark).publish({table: row}, mode="append")
+
+
+def _recorded(spark: SparkSession, table: str, source_dir: str, name: str) -> Row | None:
+    """The latest record of that name for a source folder."""
+    st = store(spark)
+    if not st.exists(table):
+        return None
+    same = (F.col("source") == source_dir.rstrip("/")) & (F.col("name") == name)
+    return st.read(table).where(same).orderBy(F.desc("saved_on")).first()
+
+
+def save_model(spark: SparkSession, source_dir: str, name: str, model, state: MF.PreparedState) -> None:
+    """Keep a fitted model with its transforms under a name, as the newest of its source folder."""
+    path = scratch_path(spark, "model")
+    model.write().save(path)
+    _record(spark, "delay_models", source_dir, name, path, state.to_json())
+
+
+def saved_logistic_model(spark: SparkSession, source_dir: str,
+                         name: str = "logistic") -> tuple[LogisticRegressionModel, MF.PreparedState] | None:
+    """The newest model saved under ``name`` (``logistic`` or ``logistic_search``) and its transforms."""
+    found = _recorded(spark, "delay_models", source_dir, name)
+    return found and (LogisticRegressionModel.load(found["path"]), MF.PreparedState.from_json(found["state"]))
 
 
 def _splits(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     return rows.where(F.col("split") == "train"), rows.where(F.col("split") == "validation")
 
 
-def _fit_and_report(spark: SparkSession, source_dir: str, fit) -> tuple[object, DataFrame]:
-    rows = prepared_inputs(spark, source_dir).rows
-    train, _ = _splits(rows)
+def _fit_and_report(spark: SparkSession, source_dir: str, name: str, fit) -> DataFrame:
+    prepared = prepared_inputs(spark, source_dir)
+    train, _ = _splits(prepared.rows)
     model = fit(train, MM.balanced_weights(train))
-    model.write().save(scratch_path(spark, "model"))
-    return model, MM.split_metrics(MM.score(model, rows))
+    save_model(spark, source_dir, name, model, prepared.state)
+    return MM.split_metrics(MM.score(model, prepared.rows))
 
 
 def train_logistic_delay_model(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Balanced, L2 (C = 1) logistic regression; rows, AUC and accuracy per split."""
-    _, report = _fit_and_report(spark, source_dir, lambda t, w: MM.fit_logistic(t, 1.0, w, 2000))
-    return report
+    """Balanced, L2 (C = 1) logistic regression, saved as ``logistic``; rows, AUC and accuracy per split."""
+    return _fit_and_report(spark, source_dir, "logistic", lambda t, w: MM.fit_logistic(t, 1.0, w, 2000))
 
 
 def train_forest_delay_model(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Balanced random forest (200 trees, depth 10, 5 rows per leaf); metrics per split."""
-    _, report = _fit_and_report(spark, source_dir, lambda t, w: MM.fit_forest(t, 200, 10, 5, w, 42))
-    return report
+    """Balanced random forest (200 trees, depth 10, 5 rows per leaf), saved as ``forest``; metrics per split."""
+    return _fit_and_report(spark, source_dir, "forest", lambda t, w: MM.fit_forest(t, 200, 10, 5, w, 42))
 
 
 def score_flights(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Score every prepared row with the logistic model and append to flight_predictions."""
+    """Score every complete feature row with the saved logistic model and append to flight_predictions.
+
+    Rows are encoded by the transforms saved with the model, which is trained first if there is none.
+    """
     started = datetime.now()
-    rows = prepared_inputs(spark, source_dir).rows
-    train, _ = _splits(rows)
-    model = MM.fit_logistic(train, 1.0, MM.balanced_weights(train), 2000)
+    if saved_logistic_model(spark, source_dir) is None:
+        train_logistic_delay_model(spark, source_dir)
+    model, state = saved_logistic_model(spark, source_dir)
+    raw, _ = MF.split_feature_rows(feature_rows(spark, source_dir))
+    rows = MF.apply_state(raw, state, train_flag=F.col("split") == "train")
     scored = MM.score(model, rows).select(
         "flight_id", F.col("score").alias("prediction"), F.col("predicted").cast("int").alias("predicted_label"),
         F.lit(started).cast("timestamp_ntz").alias("predicted_on"),
@@ -475,13 +515,11 @@ def evaluate_delay_model(spark: SparkSession, source_dir: str, split: str = "val
 
 
 def logistic_holdout_search(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _holdout_search(spark, source_dir).table
-
-
-def _holdout_search(spark: SparkSession, source_dir: str) -> MM.SearchResult:
-    rows = prepared_inputs(spark, source_dir).rows
-    train, validation = _splits(rows)
-    return MM.logistic_holdout_search(spark, train, validation)
+    """Validation AUC per combination; the best model is saved as ``logistic_search``."""
+    prepared = prepared_inputs(spark, source_dir)
+    search = MM.logistic_holdout_search(spark, *_splits(prepared.rows))
+    save_model(spark, source_dir, "logistic_search", search.model, prepared.state)
+    return search.table
 
 
 def logistic_cv_search(spark: SparkSession, source_dir: str) -> DataFrame:

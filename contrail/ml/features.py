@@ -188,6 +188,18 @@ class Prepared:
     raw: DataFrame
 
 
+def split_feature_rows(features: DataFrame, seed: int = 42, numeric: Sequence[str] = NUMERIC_MODEL_FEATURES,
+                       categorical: Sequence[str] = CATEGORICAL_MODEL_FEATURES) -> tuple[DataFrame, DataFrame]:
+    """Rows with all model features, split 80/16/4 and materialised, and the rejected others."""
+    model_cols = [*numeric, *categorical]
+    complete = F.lit(True)
+    for c in model_cols:
+        complete = complete & F.col(c).isNotNull()
+    features = freeze(features)
+    split = stratified_split(features.where(complete), "flight_id", "delay_flag", seed=seed)
+    return freeze(split.select("flight_id", "split", "delay_flag", *model_cols)), missing_feature_rows(features, model_cols)
+
+
 def prepare_model_inputs(features: DataFrame, seed: int = 42, wind_cap: float = 350.0, min_count: int = 100,
                          numeric: Sequence[str] = NUMERIC_MODEL_FEATURES,
                          categorical: Sequence[str] = CATEGORICAL_MODEL_FEATURES) -> Prepared:
@@ -197,15 +209,7 @@ def prepare_model_inputs(features: DataFrame, seed: int = 42, wind_cap: float =
     names. The kept rows are split 80/16/4 by ``stratified_split`` and materialised once,
     since the fit reads the training rows several times.
     """
-    model_cols = [*numeric, *categorical]
-    complete = F.lit(True)
-    for c in model_cols:
-        complete = complete & F.col(c).isNotNull()
-    features = freeze(features)
-    kept = features.where(complete)
-    rejected = missing_feature_rows(features, model_cols)
-    split = stratified_split(kept, "flight_id", "delay_flag", seed=seed)
-    raw = freeze(split.select("flight_id", "split", "delay_flag", *model_cols))
+    raw, rejected = split_feature_rows(features, seed, numeric, categorical)
     train = raw.where(F.col("split") == "train").withColumn(
         "wind_speed_kph", clip_upper(F.col("wind_speed_kph").cast("double"), wind_cap)
     )
