@@ -8,6 +8,9 @@ return what they published, read back from the store.
 
 from __future__ import annotations
 
+import time
+import uuid
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 
 from pyspark.ml.classification import LogisticRegressionModel
@@ -528,18 +531,23 @@ def logistic_cv_search(spark: SparkSession, source_dir: str) -> DataFrame:
     return MM.logistic_cv_search(spark, train).table
 
 
-# Forest grid for the holdout search: number of trees, depth, rows per leaf and
-# positive-class weight.
+# Forest grid for the holdout search: number of trees, depth, rows per leaf and the weight of
+# delayed flights (None balances the classes).
 FOREST_GRID = [
     {"trees": t, "depth": d, "min_leaf": m, "positive_weight": w}
-    for t in (50, 100) for d in (5, 10) for m in (5,) for w in (1.0, 3.0)
+    for t in (100, 200, 300, 500) for d in (10, 20, 30) for m in (1, 2, 4, 8, 16) for w in (None, 1.0, 2.0, 3.0, 4.0, 5.0)
 ]
 
 
-def forest_holdout_search(spark: SparkSession, source_dir: str) -> DataFrame:
-    rows = prepared_inputs(spark, source_dir).rows
-    train, validation = _splits(rows)
-    return MM.forest_holdout_search(spark, train, validation, FOREST_GRID).table
+def forest_holdout_search(spark: SparkSession, source_dir: str, grid: Sequence[Mapping[str, object]] = FOREST_GRID) -> DataFrame:
+    """Validation AUC per combination; the best forest is saved as ``forest_search``.
+
+    The whole grid is 360 forests of up to 500 trees: hours of work even on few rows.
+    """
+    prepared = prepared_inputs(spark, source_dir)
+    search = MM.forest_holdout_search(spark, *_splits(prepared.rows), grid)
+    save_model(spark, source_dir, "forest_search", search.model, prepared.state)
+    return search.table
 
 
 def logistic_coefficient_importance(spark: SparkSession, source_dir: str, top: int = 20) -> DataFrame:
@@ -577,23 +585,37 @@ def stream_flight_weather_features(spark: SparkSession, source_dir: str) -> Data
 
 
 def stream_score_flights(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Prepared rows scored as they arrive by one fixed logistic model."""
+    """Flights scored as they arrive by one fixed logistic model; the newest prediction per flight_id.
+
+    The first run keeps the saved logistic model (trained if there is none) with its transforms
+    for all later ones. Each run hands the stream only rows that are new, or whose flight_id has
+    come to name another flight because one with an earlier place arrived late.
+    """
     root = streaming.stream_root(spark, "score", source_dir)
-    inputs = TableStore(spark, root)
-    if not inputs.exists("scoring_input"):
-        rows = prepared_inputs(spark, source_dir).rows
-        inputs.publish({"scoring_input": rows})
-    paths, schema = inputs.current_paths("scoring_input")
-    if inputs.exists("scoring_model"):
-        model = LogisticRegressionModel.load(inputs.read("scoring_model").first()["path"])
-    else:
-        rows = inputs.read("scoring_input")
-        train = rows.where(F.col("split") == "train")
-        model = MM.fit_logistic(train, 1.0, MM.balanced_weights(train), 2000)
-        model_path = scratch_path(spark, "scoring-model")
-        model.write().save(model_path)
-        inputs.publish({"scoring_model": spark.createDataFrame([(model_path,)], "path string")})
-    return streaming.stream_score(spark, paths[0], model, root, schema)
+    kept = TableStore(spark, root)
+    if not kept.exists("scoring_model"):
+        if saved_logistic_model(spark, source_dir) is None:
+            train_logistic_delay_model(spark, source_dir)
+        found = _recorded(spark, "delay_models", source_dir, "logistic")
+        kept.publish({"scoring_model": spark.createDataFrame([(found["path"], found["state"])], "path string, state string")})
+    saved = kept.read("scoring_model").first()
+    model = LogisticRegressionModel.load(saved["path"])
+    raw, _ = MF.split_feature_rows(feature_rows(spark, source_dir))
+    rows = MF.apply_state(raw, MF.PreparedState.from_json(saved["state"]), train_flag=F.col("split") == "train").select(
+        "flight_id", "delay_flag", "features").withColumn("arrived_ns", F.lit(time.time_ns()))
+
+    arrived = f"{root}/arrived"
+    rows.limit(0).write.mode("ignore").parquet(f"{arrived}/start")
+    # What an interrupted run has left is scored first, so that the newest prediction is that of the newest row.
+    streaming.stream_score(spark, arrived, model, root, rows.schema)
+    before = spark.read.schema(rows.schema).option("recursiveFileLookup", "true").parquet(arrived).groupBy("flight_id").agg(
+        F.max_by("features", "arrived_ns").alias("known"))
+    new = rows.join(before, "flight_id", "left").where(~F.col("features").eqNullSafe(F.col("known"))).drop("known")
+    new.write.parquet(f"{arrived}/{uuid.uuid4().hex}")
+    scored = streaming.stream_score(spark, arrived, model, root, rows.schema)
+    newest = F.max_by(F.struct("prediction", "predicted_label", "predicted_on"), "predicted_on").alias("p")
+    # A number that now names a flight with a missing feature has no prediction any more.
+    return scored.groupBy("flight_id").agg(newest).join(rows, "flight_id", "left_semi").select("flight_id", "p.*")
 
 
 # --- the whole workflow ---------------------------------------------------------------------------

@@ -214,22 +214,27 @@ def logistic_cv_search(spark: SparkSession, train: DataFrame, cs: Sequence[float
 
 def forest_holdout_search(spark: SparkSession, train: DataFrame, validation: DataFrame,
                           grid: Sequence[Mapping[str, object]], threads: int = 8, seed: int = 42) -> SearchResult:
-    """Fit a forest per grid entry (trees, depth, min_leaf, weights); pick by validation AUC."""
+    """Fit a forest per grid entry (trees, depth, min_leaf, positive_weight); pick by validation AUC.
+
+    A ``positive_weight`` of None balances the classes. Large forests fill the driver when all are
+    held, so each is let go once it is scored, and the best is fitted again from the same seed.
+    """
     train, validation = _materialised(train), _materialised(validation)
+    balanced = balanced_weights(train)
 
     def fit(p: Mapping[str, object]):
+        weight = p.get("positive_weight")
         return fit_forest(train, int(p["trees"]), int(p["depth"]), int(p["min_leaf"]),
-                          {0: 1.0, 1: float(p.get("positive_weight", 1.0))}, seed)
+                          balanced if weight is None else {0: 1.0, 1: float(weight)}, seed)
 
-    models = _parallel([lambda p=p: fit(p) for p in grid], threads)
-    aucs = _parallel([lambda m=m: auc_of(m, validation) for m in models], threads)
+    aucs = _parallel([lambda p=p: auc_of(fit(p), validation) for p in grid], threads)
     best = first_strict_best(aucs)
     table = spark.createDataFrame(
-        [(int(p["trees"]), int(p["depth"]), int(p["min_leaf"]), float(p.get("positive_weight", 1.0)), a, i == best)
+        [(int(p["trees"]), int(p["depth"]), int(p["min_leaf"]), p.get("positive_weight"), a, a is not None and i == best)
          for i, (p, a) in enumerate(zip(grid, aucs))],
         "trees int, depth int, min_leaf int, positive_weight double, val_auc double, is_best boolean",
     )
-    return SearchResult(table, best, dict(grid[best]), models[best])
+    return SearchResult(table, best, dict(grid[best]), fit(grid[best]))
 
 
 def coefficient_importance(spark: SparkSession, model: LogisticRegressionModel, names: Sequence[str],

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from contrail import jobs
 from contrail.ml import features as MF
 from contrail.ml import models as MM
@@ -27,3 +29,29 @@ def test_stored_inputs_and_transforms_are_found_again(spark):
     rows, raw, state = jobs.stored_inputs(spark, src)
     again = MF.apply_state(raw, state, train_flag=raw["split"] == "train")
     assert as_multiset(rows.collect(), 9) == as_multiset(stored.collect(), 9) == as_multiset(again.collect(), 9)
+
+
+def test_flights_that_arrive_later_are_scored_once(spark, tmp_path):
+    src, new = data_dir("sf0.001"), str(tmp_path)
+    for table in ("weather_observations", "weather_stations"):
+        spark.read.parquet(f"{src}/{table}.parquet").write.parquet(f"{new}/{table}.parquet")
+    flights = spark.read.parquet(f"{src}/ontime_reports.parquet")
+    late = F.coalesce(F.crc32(F.col("op_carrier_fl_num").cast("string").cast("binary")) % 3 == 0, F.lit(False))
+    flights.where(~late).write.parquet(f"{new}/ontime_reports.parquet")
+    first = jobs.stream_score_flights(spark, new).count()
+    assert as_multiset(jobs.stream_score_flights(spark, new).collect()) == as_multiset(jobs.stream_score_flights(spark, new).collect())
+    flights.where(late).write.mode("append").parquet(f"{new}/ontime_reports.parquet")
+    columns = ["flight_id", "prediction", "predicted_label"]
+    scored = jobs.stream_score_flights(spark, new).select(columns).collect()
+    assert len(scored) > first
+    assert as_multiset(scored) == as_multiset(jobs.score_flights(spark, new).select(columns).collect())
+
+
+def test_forest_search_saves_the_best_forest(spark):
+    src = data_dir("sf0.001")
+    grid = [{"trees": 3, "depth": d, "min_leaf": 4, "positive_weight": w} for d in (2, 4) for w in (None, 2.0)]
+    found = jobs.forest_holdout_search(spark, src, grid).collect()
+    assert len(jobs.FOREST_GRID) == 360 and len(found) == 4
+    scores = [r.val_auc for r in found if r.val_auc is not None]
+    assert [r.val_auc for r in found if r.is_best] == ([max(scores)] if scores else [])
+    assert jobs.store(spark).read("delay_models").where("name = 'forest_search'").count() >= 1
