@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-RULES_VERSION = "2"
+RULES_VERSION = "3"
 
 
 @dataclass(frozen=True)
@@ -26,13 +26,24 @@ class Rule:
     least: int = 1
 
 
+# A private key runs from its first line to its last. Where the last line is missing, or another key starts
+# before it, the key ends with its base64: long runs in any layout, short ones only where they fill a line.
+_BASE64, _BREAK = r"[A-Za-z0-9+/]", r"(?:\r?\n|(?:\\r)?\\n)"
+_LINE_END = r"""(?=[ \t]*(?:[\r\n\\"']|$))"""
+PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]*PRIVATE KEY-----(?:"
+    r"(?:(?!-----(?:BEGIN|END) )[\s\S])*+-----END [A-Z ]*PRIVATE KEY-----|(?:"
+    rf"[ \t]*+{_BREAK}(?:Proc-Type|DEK-Info):[^\r\n\\]*+(?:{_BREAK}(?={_BREAK}))?|"
+    rf"""(?:[\s"'+>]|\\[nrt])*+{_BASE64}{{32,}}+={{0,2}}(?:[ ]{_BASE64}++={{0,2}}{_LINE_END})?|"""
+    rf"[ \t]*+{_BREAK}[ \t>]*+{_BASE64}++={{0,2}}{_LINE_END})*+)")
+
 # A run of hex digits or capitals shorter than its minimum holds no other match, so there the
 # minimum is part of the pattern.
 RULES = [
     Rule("assign", r"""((?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+))""", 2, 6),
     Rule("access", r"AKIA[A-Z0-9]{16,}"),
     Rule("hex", r"[0-9a-f]{24,}"),
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    Rule("private_key", PRIVATE_KEY),
     Rule("github", r"gh[pousr]_[A-Za-z0-9]{36,}"),
     Rule("jwt", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]+"),
 ]
