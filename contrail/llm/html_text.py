@@ -19,7 +19,9 @@ from pyspark.sql import functions as F
 from contrail.llm.pieces import in_chunks
 
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-HIDDEN = set("head script style template noscript iframe object svg math audio video canvas datalist".split())
+IN_HEAD = set("base link meta noframes noscript script style template title".split())  # anything else ends an open head
+HIDDEN = set("head title script style template noscript iframe object svg math audio video canvas datalist".split())
+FOREIGN = {"svg", "math"}
 BLOCKS = set("address article aside body details dd div dl dt fieldset figcaption figure footer form header hgroup hr html "
              "legend li main nav ol option search section select summary tbody tfoot thead tr ul caption".split())
 SPACED = set("p h1 h2 h3 h4 h5 h6 blockquote pre table".split())
@@ -61,7 +63,13 @@ class Tree(HTMLParser):
         if at:
             del self.open[at:]
 
+    def _end_head(self) -> None:
+        if self.nodes[self.open[-1]][0] == "head":
+            self.open.pop()
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in IN_HEAD:
+            self._end_head()
         if tag in ENDS_P:
             self._close({"p"}, P_STOPS)
         if tag in CLOSES:
@@ -72,7 +80,11 @@ class Tree(HTMLParser):
         self.nodes.append([tag, dict(attrs), []])
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        self.handle_starttag(tag, attrs)  # a slash means nothing in HTML
+        """A slash ends drawings, formulas and the elements inside them; elsewhere it means nothing."""
+        foreign = tag in FOREIGN or tag not in VOID and any(self.nodes[i][0] in FOREIGN for i in self.open)
+        self.handle_starttag(tag, attrs)
+        if foreign and self.open[-1] == len(self.nodes) - 1:
+            self.open.pop()
 
     def handle_endtag(self, tag: str) -> None:
         for i in range(len(self.open) - 1, 0, -1):
@@ -84,6 +96,8 @@ class Tree(HTMLParser):
                 return  # a stray end tag inside a cell closes nothing outside
 
     def handle_data(self, data: str) -> None:
+        if data.strip(" \t\n\r\f"):
+            self._end_head()
         self.nodes[self.open[-1]][2].append(_MARKS.sub("", data))
 
 
