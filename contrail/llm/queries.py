@@ -10,6 +10,7 @@ from contrail.llm.decontamination import find_benchmark_passages
 from contrail.llm.html_text import extract_text
 from contrail.llm.license_scan import scan_licenses
 from contrail.llm.order_minhash import near_duplicate_classes
+from contrail.llm.packing import pack_documents
 from contrail.llm.quality import score_quality, train_quality_model
 from contrail.llm.secret_scan import RULES, scan_history
 from contrail.llm.token_counts import count_prefix_tokens, read_vocabulary
@@ -18,6 +19,7 @@ from contrail.session import freeze
 
 BASE_SECRETS = 3  # the first rules of RULES: assigned values, access keys and long hex strings
 TOKEN_LIMIT = 512
+END_ID = 2  # between packed documents
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -122,3 +124,10 @@ def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Visible text of every page."""
     return extract_text(_table(spark, sf_dir, "pages")).select("page_id", "text")
+
+
+def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's pieces in training sequences of at most 4096 tokens."""
+    with open(tokenizer_file("word_bpe_49k.json"), encoding="utf-8") as file:
+        packed = pack_documents(_table(spark, sf_dir, "documents"), file.read(), END_ID)
+    return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
