@@ -9,6 +9,7 @@ task, and a document that crosses a cut gives one piece on each side.
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator
 from itertools import accumulate
 
@@ -18,48 +19,44 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from contrail.llm.bpe import byte_characters
+from contrail.llm.memory import Memory
 from contrail.llm.pieces import SPACES, in_chunks
 from contrail.llm.storage import written
 
-CACHED_CHARS = 6_000_000  # of the words that a worker remembers; with their ids about 150 MB
-LONG_WORD = 100  # longer ones are not remembered
+CACHED_CHARS = 6_000_000  # about 100 MB with their ids
+LATIN = "À-ÖØ-öø-įı-ſ"  # letters that normalisation keeps, each with one lower-case letter
 
 
 class WordEncoder:
     """Token ids of texts, by a tokenizer that drops white space and so encodes word by word.
 
-    It remembers words. New plain ones are cut as the tokenizer's own pattern does and given to
-    its merges directly, which takes a third of the time; all others go through the whole library.
+    It remembers words. New ones of Latin letters are cut as the tokenizer's own pattern does and
+    given to its merges directly, which takes a third of the time; all others go through the whole
+    library.
     """
 
     def __init__(self, tokenizer: str):
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.merge = self.tokenizer.model.tokenize
-        self.known: dict[str, bytes] = {}
-        self.parts: dict[str, bytes] = {}
-        self.room = CACHED_CHARS
-        self.cut = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^a-z0-9]+").findall
-        self.plain = re.compile(r"[!-~]+").fullmatch
-        self.separators = re.compile("[\x1c-\x1f]").search  # white space to Python only
-        self.words = re.compile(f"[^{SPACES}]+").findall
+        self.words, self.parts = Memory(CACHED_CHARS), Memory(CACHED_CHARS)
+        self.cut = re.compile(f"'s|'t|'re|'ve|'m|'ll|'d|[a-z{LATIN}]+|[0-9]|[^a-z0-9{LATIN}]+").findall
+        self.plain = re.compile(f"[!-~{LATIN}]+").fullmatch
+        self.split = re.compile(f"[^{SPACES}]+").findall
+        self.characters = byte_characters()
+
+    def merged(self, part: str) -> bytes:
+        """The ids of one match of the tokenizer's pattern."""
+        mapped = part if part.isascii() else part.encode().decode("latin-1").translate(self.characters)
+        return array("I", [t.id for t in self.merge(mapped)]).tobytes()
 
     def learn(self, words: set[str]) -> dict[str, bytes]:
         """The ids of new words, as the bytes of 32-bit numbers."""
-        found, others = {}, []
-        for word in words:
-            if "<|" in word or not self.plain(word):  # special strings keep their own ids
-                others.append(word)
-                continue
-            ids = []
-            for part in self.cut(word.lower()):
-                known = self.parts.get(part)
-                if known is None:
-                    known = np.array([t.id for t in self.merge(part)], "<u4").tobytes()
-                    if len(part) <= LONG_WORD:
-                        self.parts[part] = known
-                        self.room -= len(part)
-                ids.append(known)
-            found[word] = b"".join(ids)
+        plain = {w: self.cut(w.lower()) for w in words if "<|" not in w and self.plain(w)}  # special strings have own ids
+        parts = set().union(*plain.values())
+        self.parts.keep({p: self.merged(p) for p in self.parts.recall(parts)})
+        found = {w: b"".join([self.parts.new[p] for p in cut]) for w, cut in plain.items()}
+        others = list(words.difference(plain))
         if others:
             encoded = self.tokenizer.encode(others, is_pretokenized=True, add_special_tokens=False)
             ids = np.array(encoded.ids, "<u4")
@@ -69,14 +66,10 @@ class WordEncoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as the bytes of little-endian 32-bit numbers."""
-        split = [self.words(t) if self.separators(t) else t.split() for t in texts]
-        if self.room < 0:
-            self.known, self.parts, self.room = {}, {}, CACHED_CHARS
-        new = self.learn(set().union(*split) - self.known.keys())
-        short = {w: ids for w, ids in new.items() if len(w) <= LONG_WORD}
-        self.known.update(short)
-        self.room -= sum(map(len, short))
-        known = self.known if len(short) == len(new) else self.known | new
+        # U+001C to U+001F separate words for Python, but not for the tokenizer.
+        split = [self.split(t) if any(c in t for c in "\x1c\x1d\x1e\x1f") else t.split() for t in texts]
+        self.words.keep(self.learn(self.words.recall(set().union(*split))))
+        known = self.words.new
         return [b"".join([known[w] for w in words]) for words in split]
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from contrail.llm.alignment import align_tokens, count_links, piece_bytes, possible_links, token_bytes, weigh_links
 from contrail.llm.bpe import byte_characters, decode_tokens, encode_texts, ids_text, read_ranks, tokenizer_file
 from contrail.llm.decontamination import find_benchmark_passages
 from contrail.llm.html_text import extract_text
@@ -13,6 +14,7 @@ from contrail.llm.order_minhash import near_duplicate_classes
 from contrail.llm.packing import pack_documents
 from contrail.llm.quality import score_quality, train_quality_model
 from contrail.llm.secret_scan import RULES, scan_history
+from contrail.llm.storage import written
 from contrail.llm.token_counts import count_prefix_tokens, read_vocabulary
 from contrail.llm.warc import archive_folder, read_archives, write_archives
 from contrail.session import freeze
@@ -131,3 +133,17 @@ def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     with open(tokenizer_file("word_bpe_49k.json"), encoding="utf-8") as file:
         packed = pack_documents(_table(spark, sf_dir, "documents"), file.read(), END_ID)
     return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def aligned_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies cover each document together."""
+    with open(tokenizer_file("byte_bpe_50k.json"), encoding="utf-8") as file, open(tokenizer_file("piece_bpe_32k.model"), "rb") as model:
+        byte_tokenizer, piece_model = file.read(), model.read()
+    docs = _table(spark, sf_dir, "documents").select("doc_id", "text")
+    aligned = align_tokens(docs, byte_tokenizer, piece_model).select("doc_id", "alignment.*")
+    groups = F.when(F.col("groups") == "", "").otherwise(F.sha2(F.col("groups").cast("binary"), 256))
+    rows = written(aligned.select("doc_id", "n_a", "n_b", "n_groups", F.col("n_groups").alias("n_links"),
+                                  groups.alias("groups_sha256"), "links"), "aligned")
+    pieces = piece_bytes(piece_model)
+    weighed = weigh_links(rows, count_links(rows), possible_links(token_bytes(byte_tokenizer), pieces), len(pieces))
+    return weighed.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")

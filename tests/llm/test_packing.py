@@ -67,7 +67,7 @@ def test_repeated_and_null_keys_are_packed_row_by_row(spark, tokenizer):
 
 
 @settings(max_examples=150, deadline=None)
-@given(st.lists(st.text(alphabet=st.characters(codec="utf-8"), max_size=40), max_size=5))
+@given(st.lists(st.text(alphabet=st.characters(codec="utf-8") | st.characters(max_codepoint=0x180), max_size=40), max_size=5))
 def test_word_by_word_ids_equal_the_librarys(library, encoder, texts):
     for _ in range(2):  # the second time from memory
         found = [np.frombuffer(i, "<u4").tolist() for i in encoder.encode(texts)]
