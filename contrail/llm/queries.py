@@ -13,6 +13,7 @@ from contrail.llm.license_scan import scan_licenses
 from contrail.llm.order_minhash import near_duplicate_classes
 from contrail.llm.packing import pack_documents
 from contrail.llm.quality import score_quality, train_quality_model
+from contrail.llm.search import search
 from contrail.llm.secret_scan import RULES, scan_history
 from contrail.llm.storage import written
 from contrail.llm.token_counts import count_prefix_tokens, read_vocabulary
@@ -147,3 +148,8 @@ def aligned_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
     pieces = piece_bytes(piece_model)
     weighed = weigh_links(rows, count_links(rows), possible_links(token_bytes(byte_tokenizer), pieces), len(pieces))
     return weighed.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def benchmark_matches(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The twenty documents that best match each benchmark item."""
+    return search(_table(spark, sf_dir, "documents"), _table(spark, sf_dir, "benchmark"), k=20)
