@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import time
 import uuid
-from collections.abc import Mapping, Sequence
 from datetime import datetime
 
 from pyspark.ml.classification import LogisticRegressionModel
@@ -19,6 +18,7 @@ from pyspark.sql import functions as F
 
 from . import streaming
 from .ml import features as MF
+from .ml import forests as FO
 from .ml import metrics as M
 from .ml import models as MM
 from .operators import profiling as P
@@ -531,25 +531,27 @@ def logistic_cv_search(spark: SparkSession, source_dir: str) -> DataFrame:
     return MM.logistic_cv_search(spark, train).table
 
 
-# Forest grid for the holdout search: number of trees, depth, rows per leaf and the weight of
-# delayed flights (None balances the classes).
-FOREST_GRID = [
-    {"trees": t, "depth": d, "min_leaf": m, "positive_weight": w}
-    for t in (100, 200, 300, 500) for d in (10, 20, 30) for m in (1, 2, 4, 8, 16) for w in (None, 1.0, 2.0, 3.0, 4.0, 5.0)
-]
+def forest_holdout_search(spark: SparkSession, source_dir: str, grid: FO.ForestGrid = FO.ForestGrid()) -> DataFrame:
+    """Validation AUC per combination of forest settings; the best forest is kept as ``forest_search``.
 
-
-def forest_holdout_search(spark: SparkSession, source_dir: str, grid: Sequence[Mapping[str, object]] = FOREST_GRID) -> DataFrame:
-    """Validation AUC per combination; the best forest is saved as ``forest_search``.
-
-    The whole grid is 360 forests of up to 500 trees: hours of work even on few rows.
+    It is saved as the large fit that holds it and the settings that cut it out; see
+    ``score_with_forest_search``.
     """
     prepared = prepared_inputs(spark, source_dir)
-    search = MM.forest_holdout_search(spark, *_splits(prepared.rows), grid)
-    save_model(spark, source_dir, "forest_search", search.model, prepared.state)
+    search = FO.forest_holdout_search(spark, *_splits(prepared.rows), scratch_path(spark, "forests"), grid)
+    prepared.state.extra |= {"cut": list(search.best[:3]), "open_nodes": search.open_nodes}
+    _record(spark, "delay_models", source_dir, "forest_search", search.path, prepared.state.to_json())
     return search.table
 
 
+def score_with_forest_search(spark: SparkSession, source_dir: str, rows: DataFrame) -> DataFrame:
+    """``flight_id`` and probability of delay by the forest that the last search chose, for prepared rows."""
+    found = _recorded(spark, "delay_models", source_dir, "forest_search")
+    trees, depth, split = MF.PreparedState.from_json(found["state"]).extra["cut"]
+    scored = FO.score_cuts(rows, FO.read_nodes(spark, found["path"]), [trees], [depth], [split])
+    return scored.select("flight_id", F.get("scores", F.lit(0)).alias("score"))
+
+
 def logistic_coefficient_importance(spark: SparkSession, source_dir: str, top: int = 20) -> DataFrame:
     prepared = prepared_inputs(spark, source_dir)
     rows = freeze(prepared.rows)

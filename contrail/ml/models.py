@@ -92,11 +92,11 @@ def fit_forest(train: DataFrame, trees: int = 200, depth: int = 10, min_leaf: in
                weights: Mapping[int, float] | None = None, seed: int = 42,
                feature_subset: str = "sqrt") -> RandomForestClassificationModel:
     """Random forest; a minimum of ``min_leaf`` rows per child implies at least twice that
-    per split."""
+    per split. Rows remember their nodes, so that deep trees aren't sent out at every level."""
     weighted = with_weights(as_vectors(train), weights or {})
     rf = RandomForestClassifier(featuresCol="vector", labelCol="label", weightCol=WEIGHT, numTrees=trees,
                                 maxDepth=min(depth, 30), minInstancesPerNode=min_leaf,
-                                featureSubsetStrategy=feature_subset, seed=seed)
+                                featureSubsetStrategy=feature_subset, seed=seed, cacheNodeIds=True)
     return rf.fit(weighted)
 
 
@@ -212,31 +212,6 @@ def logistic_cv_search(spark: SparkSession, train: DataFrame, cs: Sequence[float
     return SearchResult(table, best, {"c": c, "positive_weight": w}, model)
 
 
-def forest_holdout_search(spark: SparkSession, train: DataFrame, validation: DataFrame,
-                          grid: Sequence[Mapping[str, object]], threads: int = 8, seed: int = 42) -> SearchResult:
-    """Fit a forest per grid entry (trees, depth, min_leaf, positive_weight); pick by validation AUC.
-
-    A ``positive_weight`` of None balances the classes. Large forests fill the driver when all are
-    held, so each is let go once it is scored, and the best is fitted again from the same seed.
-    """
-    train, validation = _materialised(train), _materialised(validation)
-    balanced = balanced_weights(train)
-
-    def fit(p: Mapping[str, object]):
-        weight = p.get("positive_weight")
-        return fit_forest(train, int(p["trees"]), int(p["depth"]), int(p["min_leaf"]),
-                          balanced if weight is None else {0: 1.0, 1: float(weight)}, seed)
-
-    aucs = _parallel([lambda p=p: auc_of(fit(p), validation) for p in grid], threads)
-    best = first_strict_best(aucs)
-    table = spark.createDataFrame(
-        [(int(p["trees"]), int(p["depth"]), int(p["min_leaf"]), p.get("positive_weight"), a, a is not None and i == best)
-         for i, (p, a) in enumerate(zip(grid, aucs))],
-        "trees int, depth int, min_leaf int, positive_weight double, val_auc double, is_best boolean",
-    )
-    return SearchResult(table, best, dict(grid[best]), fit(grid[best]))
-
-
 def coefficient_importance(spark: SparkSession, model: LogisticRegressionModel, names: Sequence[str],
                            top: int = 20) -> DataFrame:
     """The ``top`` features by absolute coefficient (ties by name), ranked from 1.

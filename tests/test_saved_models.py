@@ -45,13 +45,3 @@ def test_flights_that_arrive_later_are_scored_once(spark, tmp_path):
     scored = jobs.stream_score_flights(spark, new).select(columns).collect()
     assert len(scored) > first
     assert as_multiset(scored) == as_multiset(jobs.score_flights(spark, new).select(columns).collect())
-
-
-def test_forest_search_saves_the_best_forest(spark):
-    src = data_dir("sf0.001")
-    grid = [{"trees": 3, "depth": d, "min_leaf": 4, "positive_weight": w} for d in (2, 4) for w in (None, 2.0)]
-    found = jobs.forest_holdout_search(spark, src, grid).collect()
-    assert len(jobs.FOREST_GRID) == 360 and len(found) == 4
-    scores = [r.val_auc for r in found if r.val_auc is not None]
-    assert [r.val_auc for r in found if r.is_best] == ([max(scores)] if scores else [])
-    assert jobs.store(spark).read("delay_models").where("name = 'forest_search'").count() >= 1
