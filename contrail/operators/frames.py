@@ -26,9 +26,9 @@ from ..functions.columns import nan_to_null
 class MissingColumnsError(ValueError):
     """Raised when a frame lacks required columns; names every missing one."""
 
-    def __init__(self, missing: Sequence[str]):
+    def __init__(self, missing: Sequence[str], source: str | None = None):
         self.missing = list(missing)
-        super().__init__("missing required columns: " + ", ".join(self.missing))
+        super().__init__("missing required columns" + (f" in {source}" if source else "") + ": " + ", ".join(self.missing))
 
 
 def filter_equals(df: DataFrame, col: str, value: object) -> DataFrame:

@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+from urllib.parse import unquote
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
+from ..operators.frames import MissingColumnsError
 from ..schemas import ONTIME_REPORTS, PREDICTION_LOG, WEATHER_OBSERVATIONS, WEATHER_STATIONS
 
 # Declared schemas of the source tables, by table name.
@@ -42,14 +47,56 @@ _CSV = {"header": True, "escape": '"', "nullValue": "", "lineSep": "\n",
 _EMPTY = "\u0001empty"  # stands for quoted empty text while reading, which Spark would take for NULL
 
 
-def csv_scan(spark: SparkSession, path: str | list[str], schema: StructType | None = None) -> DataFrame:
-    """Headed CSV files; quoted fields may hold commas and line breaks. Empty fields are NULL,
-    quoted empty ones are empty text."""
+def _files_by_header(spark: SparkSession, path: str | list[str]) -> dict[tuple[str, ...], list[str]]:
+    """The files under a path, by the column names in their first line; files without one are empty.
+
+    Reading a header is a job of one task, so several run at a time.
+    """
+    files = [unquote(f) for f in spark.read.text(path).inputFiles()]
+
+    def header(file: str) -> tuple[str, ...]:
+        first = spark.read.options(**_CSV, multiLine=True).option("header", False).csv(file).first()
+        return tuple((name or "").strip("\ufeff ") for name in first or ())
+
+    with ThreadPoolExecutor(16) as pool:
+        headers = list(pool.map(header, files))
+    found: dict[tuple[str, ...], list[str]] = {}
+    for file, names in zip(files, headers):
+        if names:
+            found.setdefault(names, []).append(file)
+    return found
+
+
+def csv_scan(spark: SparkSession, path: str | list[str], schema: StructType | str | None = None,
+             empty_text: str | None = "") -> DataFrame:
+    """Headed CSV files; quoted fields may hold commas and line breaks.
+
+    With a schema, its columns are found by the names in each file's own header, in any order and
+    case, and others are left out; a file that lacks one fails, naming it and the file. A value
+    that isn't of the column's type fails the job. Without a schema types are inferred. Empty
+    fields are NULL, quoted empty ones are ``empty_text``. A file is read by one task, as a line
+    break doesn't tell where a row ends.
+    """
     reader = spark.read.options(**_CSV, emptyValue=_EMPTY, multiLine=True)
-    rows = (reader.schema(schema) if schema is not None else reader.option("inferSchema", True)).csv(path)
-    texts = {f.name for f in rows.schema.fields if f.dataType == StringType()}
-    return rows.select(*[F.when(F.col(f"`{c}`") == _EMPTY, "").otherwise(F.col(f"`{c}`")).alias(c) if c in texts
-                         else F.col(f"`{c}`") for c in rows.columns])
+    if schema is None:
+        rows = reader.option("inferSchema", True).csv(path)
+        return rows.select(*[_text(F.col(f"`{f.name}`"), empty_text).alias(f.name) if f.dataType == StringType()
+                             else F.col(f"`{f.name}`") for f in rows.schema.fields])
+    fields = (StructType.fromDDL(schema) if isinstance(schema, str) else schema).fields
+    parts = []
+    for header, files in _files_by_header(spark, path).items():
+        places = {name.lower(): i for i, name in reversed(list(enumerate(header)))}
+        missing = [f.name for f in fields if f.name.lower() not in places]
+        if missing:
+            raise MissingColumnsError(missing, files[0])
+        rows = reader.schema(", ".join(f"c{i} string" for i in range(len(header)))).option("enforceSchema", True).csv(files)
+        columns = [(f, _text(F.col(f"c{places[f.name.lower()]}"), empty_text if f.dataType == StringType() else None)) for f in fields]
+        parts.append(rows.select(*[value.cast(f.dataType).alias(f.name) for f, value in columns]))
+    return reduce(DataFrame.unionByName, parts) if parts else spark.createDataFrame([], StructType(fields))
+
+
+def _text(value: Column, empty_text: str | None) -> Column:
+    return F.when(value == _EMPTY, F.lit(empty_text)).otherwise(value)
 
 
 def csv_sink(df: DataFrame, path: str) -> None:
