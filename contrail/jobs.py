@@ -422,6 +422,10 @@ def stored_inputs(spark: SparkSession, source_dir: str) -> tuple[DataFrame, Data
     return MF.load_prepared(spark, found["path"])
 
 
+def has_stored_inputs(spark: SparkSession, source_dir: str) -> bool:
+    return _recorded(spark, "stored_inputs", source_dir, "prepared") is not None
+
+
 def _record(spark: SparkSession, table: str, source_dir: str, name: str, path: str, state: str | None = None) -> None:
     row = spark.createDataFrame([(source_dir.rstrip("/"), name, path, state, datetime.now())],
                                 "source string, name string, path string, state string, saved_on timestamp")
@@ -441,13 +445,23 @@ def save_model(spark: SparkSession, source_dir: str, name: str, model, state: MF
     """Keep a fitted model with its transforms under a name, as the newest of its source folder."""
     path = scratch_path(spark, "model")
     model.write().save(path)
+    record_model(spark, source_dir, name, path, state)
+
+
+def record_model(spark: SparkSession, source_dir: str, name: str, path: str, state: MF.PreparedState) -> None:
+    """Make ``name`` stand for the model saved under ``path``, with its transforms."""
     _record(spark, "delay_models", source_dir, name, path, state.to_json())
 
 
+def saved_model(spark: SparkSession, source_dir: str, name: str) -> Row | None:
+    """``path`` and ``state`` of the newest model saved under ``name``."""
+    return _recorded(spark, "delay_models", source_dir, name)
+
+
 def saved_logistic_model(spark: SparkSession, source_dir: str,
                          name: str = "logistic") -> tuple[LogisticRegressionModel, MF.PreparedState] | None:
     """The newest model saved under ``name`` (``logistic`` or ``logistic_search``) and its transforms."""
-    found = _recorded(spark, "delay_models", source_dir, name)
+    found = saved_model(spark, source_dir, name)
     return found and (LogisticRegressionModel.load(found["path"]), MF.PreparedState.from_json(found["state"]))
 
 
@@ -494,10 +508,15 @@ def score_flights(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def evaluate_delay_model(spark: SparkSession, source_dir: str, split: str = "validation") -> DataFrame:
-    """Confusion matrix, per-class report, AUC and ROC points of one split, as one long table."""
-    rows = prepared_inputs(spark, source_dir).rows
-    train, _ = _splits(rows)
-    model = MM.fit_logistic(train, 1.0, MM.balanced_weights(train), 2000)
+    """Confusion matrix, per-class report, AUC and ROC points of one split, as one long table.
+
+    The saved logistic model is used; it is trained first if there is none.
+    """
+    if saved_model(spark, source_dir, "logistic") is None:
+        train_logistic_delay_model(spark, source_dir)
+    model, state = saved_logistic_model(spark, source_dir)
+    raw, _ = MF.split_feature_rows(feature_rows(spark, source_dir))
+    rows = MF.apply_state(raw, state, train_flag=F.col("split") == "train")
     scored = freeze(MM.score(model, rows.where(F.col("split") == split)))
     cm = M.confusion_matrix(scored, "delay_flag", "predicted").select(
         F.lit("confusion").alias("section"), F.format_string("actual=%d,predicted=%d", "actual", "predicted").alias("item"),
@@ -540,13 +559,13 @@ def forest_holdout_search(spark: SparkSession, source_dir: str, grid: FO.ForestG
     prepared = prepared_inputs(spark, source_dir)
     search = FO.forest_holdout_search(spark, *_splits(prepared.rows), scratch_path(spark, "forests"), grid)
     prepared.state.extra |= {"cut": list(search.best[:3]), "open_nodes": search.open_nodes}
-    _record(spark, "delay_models", source_dir, "forest_search", search.path, prepared.state.to_json())
+    record_model(spark, source_dir, "forest_search", search.path, prepared.state)
     return search.table
 
 
 def score_with_forest_search(spark: SparkSession, source_dir: str, rows: DataFrame) -> DataFrame:
     """``flight_id`` and probability of delay by the forest that the last search chose, for prepared rows."""
-    found = _recorded(spark, "delay_models", source_dir, "forest_search")
+    found = saved_model(spark, source_dir, "forest_search")
     trees, depth, split = MF.PreparedState.from_json(found["state"]).extra["cut"]
     scored = FO.score_cuts(rows, FO.read_nodes(spark, found["path"]), [trees], [depth], [split])
     return scored.select("flight_id", F.get("scores", F.lit(0)).alias("score"))
