@@ -356,14 +356,16 @@ def upsert_flight_reports(spark: SparkSession, source_dir: str, incoming: DataFr
     """Merge on-time rows into flights_raw by natural flight key and publish the result.
 
     ``incoming`` defaults to the cleaned rows of the source folder; rows already present
-    under the same (flight_date, carrier_code, flight_number, origin) are replaced.
+    under the same (flight_date, carrier_code, flight_number, origin) are replaced. The table is
+    kept by date, so only the dates of the incoming rows are read and written.
     """
     st = store(spark)
-    new_rows = incoming if incoming is not None else cleaned_flights(spark, source_dir)
-    current = st.read("flights_raw") if st.exists("flights_raw") else spark.createDataFrame([], FLIGHTS_RAW)
+    new_rows = freeze(incoming if incoming is not None else cleaned_flights(spark, source_dir))
+    date = F.col("flight_date")
+    dates = [r[0] for r in new_rows.select(date.cast("string")).distinct().collect()]
+    current = st.read_parts("flights_raw", date, dates) if st.exists("flights_raw") else spark.createDataFrame([], FLIGHTS_RAW)
     merged = publishing.upsert_by_key(current, new_rows, FLIGHT_KEY_COLUMNS)
-    run = st.publish({"flights_raw": merged})
-    return st.read_run("flights_raw", run)
+    return st.read_run("flights_raw", st.publish_parts({"flights_raw": (merged, date)}, dates))
 
 
 # --- model inputs -------------------------------------------------------------------------------

@@ -13,7 +13,7 @@ its scheduled hour:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import columns as C
@@ -83,17 +83,57 @@ def build_features(flights: DataFrame, weather: DataFrame, origin: str = "ATL",
     weather combination among the reports of the adjacent hours.
     Departures with no report within an hour are dropped; their ids leave gaps.
     """
-    numbered = _departure_keys(number_flights(flights, origin))
+    numbered = number_flights(flights, origin)
     station = station_prefix + origin
     if fallback == "first":
-        matched = _join_weather(numbered, weather_lookup(weather, station), "report_date", "target_hour")
+        matched = match_weather(numbered, weather, station)
     elif fallback == "all":
-        matched = _fan_out_matches(numbered, weather.where(F.col("station") == F.lit(station)))
+        matched = _fan_out_matches(_departure_keys(numbered), weather.where(F.col("station") == F.lit(station)))
     else:
         raise ValueError(f"fallback must be 'first' or 'all', not {fallback!r}")
     return _feature_projection(_with_rates(matched, flights))
 
 
+def match_weather(departures: DataFrame, weather: DataFrame, station: str) -> DataFrame:
+    """Departures with the report nearest their scheduled hour on the same date; others are dropped."""
+    return _join_weather(_departure_keys(departures), weather_lookup(weather, station), "report_date", "target_hour")
+
+
+# The feature table kept by date: a change on one date leaves the rows of all others as they are.
+
+def daily_features(flights: DataFrame, weather: DataFrame, origin: str = "ATL",
+                   station_prefix: str = "K") -> tuple[DataFrame, DataFrame]:
+    """(matched departures numbered within their date, departures and diversions per date and carrier).
+
+    Both inputs hold all rows of some dates. ``join_days`` makes the feature table of them.
+    """
+    numbered = number_flights(flights, origin)
+    first = numbered.groupBy(F.col("flight_date").alias("__date")).agg(F.min("flight_id").alias("__first"))
+    numbered = numbered.join(first, F.col("flight_date").eqNullSafe(F.col("__date"))).withColumn(
+        "flight_id", F.col("flight_id") - F.col("__first")).drop("__date", "__first")
+    totals = flights.groupBy("flight_date", "origin", "carrier_code").agg(
+        F.count(F.lit(1)).alias("departures"), F.count_if("diverted").alias("diverted"))
+    return match_weather(numbered, weather, station_prefix + origin), totals
+
+
+def join_days(matched: DataFrame, totals: DataFrame, origin: str = "ATL") -> DataFrame:
+    """The ``flight_weather_features`` table from all dates of ``daily_features``.
+
+    Ids go on from date to date: departures of earlier dates are added to the number within the
+    date, from a table of one row per date.
+    """
+    per_date = totals.where(F.col("origin") == origin).groupBy(F.col("flight_date").alias("__date")).agg(
+        F.sum("departures").alias("__n"))
+    earlier = Window.orderBy(F.asc_nulls_first("__date")).rowsBetween(Window.unboundedPreceding, -1)
+    shift = per_date.select("__date", (F.coalesce(F.sum("__n").over(earlier), F.lit(0)) + 1).alias("__shift"))
+    rows = matched.join(F.broadcast(shift), F.col("flight_date").eqNullSafe(F.col("__date"))).withColumn(
+        "flight_id", F.col("flight_id") + F.col("__shift"))
+    for key, rate in (("origin", "diversion_rate_origin"), ("carrier_code", "diversion_rate_carrier")):
+        shares = totals.groupBy(key).agg((F.sum("diverted") / F.sum("departures")).alias(rate))
+        rows = J.lookup_join(rows, shares, [key])
+    return _feature_projection(rows)
+
+
 def _join_weather(departures: DataFrame, lookup: DataFrame, date_col: str, hour_col: str,
                   how: str = "inner", extra: tuple[str, ...] = ()) -> DataFrame:
     """Join departures (``__station``, ``flight_date``, ``dep_hour``) to a weather lookup.

@@ -7,6 +7,10 @@ folders are complete, so checking whether a run was published reads only its own
 manifest file, so readers keep seeing the previous version; several tables published
 together share one manifest file and so become visible together or not at all.
 
+A table can also be kept in parts, such as one per date. Its version is then a small list of the
+folders that make up each part. Publishing some parts writes only their rows and a new list; the
+files of all other parts stay as they are. A list is complete, so readers need no earlier one.
+
 Each manifest entry is either ``replace`` (the folder is the whole table from then on) or
 ``append`` (the folder adds rows to the latest replace). Entries carry the table schema,
 so empty tables read back typed. A run id that is already in the manifest is never
@@ -18,9 +22,10 @@ from __future__ import annotations
 import json
 import time
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
@@ -38,6 +43,9 @@ _MANIFEST_SCHEMA = StructType([
     StructField("format", StringType()),
 ])
 
+_PART = "__part"
+_PARTS_SCHEMA = StructType([StructField("part", StringType()), StructField("path", StringType())])
+
 
 def new_run_id(prefix: str = "run") -> str:
     return f"{prefix}-{time.strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:10]}"
@@ -118,28 +126,75 @@ class TableStore:
         record.coalesce(1).write.mode("append").json(f"{self.manifest_path}/{run_id}")
         return run_id
 
-    def _load(self, paths: list[str], schema: StructType, fmt: str | None) -> DataFrame:
-        if fmt == "csv":
-            return csv_scan(self.spark, paths, schema)
-        return self.spark.read.schema(schema).parquet(*paths)
+    def publish_parts(self, tables: Mapping[str, tuple[DataFrame, Column]], parts: Sequence[str | None] | None = None,
+                      run_id: str | None = None) -> str:
+        """Publish the rows of some parts of tables together; all other parts stay as they are.
 
-    def current_paths(self, table: str) -> tuple[list[str], StructType] | None:
+        ``tables`` has for each name its rows and the column that tells their part, as text. With
+        ``parts`` these parts are replaced, and end where there are no rows for them; without, the
+        rows are added to their parts. A table that wasn't kept in parts so far is rewritten once.
+        Returns the run id; a run that was published before writes nothing.
+        """
+        run_id = run_id or new_run_id()
+        if self.has_run(run_id):
+            return run_id
+        entries = []
+        for name, (rows, part) in tables.items():
+            kept = self._part_list(name, part)
+            if kept is not None and parts is not None:
+                kept = [(p, folder) for p, folder in kept if p not in parts]
+            path = f"{self.root}/{name}/{run_id}-{uuid.uuid4().hex[:8]}"
+            kept = [*(kept or []), *self._write_parts(rows, part, path)]
+            self.spark.createDataFrame(kept, _PARTS_SCHEMA).coalesce(1).write.json(f"{path}-parts")
+            entries.append((run_id, name, "replace", f"{path}-parts", rows.schema.json(), time.time_ns(), "parts"))
+        self.spark.createDataFrame(entries, _MANIFEST_SCHEMA).coalesce(1).write.mode("append").json(f"{self.manifest_path}/{run_id}")
+        return run_id
+
+    def _write_parts(self, rows: DataFrame, part: Column, path: str) -> list[tuple[str | None, str]]:
+        """Write rows in one folder per part; the parts and their folders."""
+        rows.withColumn(_PART, part.cast("string")).hint("rebalance", _PART).write.partitionBy(_PART).parquet(path)
+        names = self.spark.read.schema(StructType([StructField(_PART, StringType())])).parquet(path).distinct().collect()
+        return [(p, f"{path}/{_PART}={'__HIVE_DEFAULT_PARTITION__' if p is None else p}") for (p,) in names]
+
+    def _part_list(self, table: str, part: Column) -> list[tuple[str | None, str]] | None:
+        """The parts of the current version and their folders; None if there is no version."""
         entries = self.manifest(table)
         if not entries:
             return None
-        last_replace = max((i for i, e in enumerate(entries) if e["mode"] == "replace"), default=0)
-        live = entries[last_replace:]
-        schema = StructType.fromJson(json.loads(live[-1]["schema"]))
-        return [e["path"] for e in live], schema
+        if entries[-1]["format"] == "parts":
+            return [tuple(r) for r in self.spark.read.schema(_PARTS_SCHEMA).json(entries[-1]["path"]).collect()]
+        return self._write_parts(self.read(table), part, f"{self.root}/{table}/{new_run_id('parts')}")
+
+    def read_parts(self, table: str, part: Column, parts: Sequence[str | None]) -> DataFrame:
+        """The rows of some parts; only their files are read where the table is kept in parts."""
+        entries = self.manifest(table)
+        if entries and entries[-1]["format"] == "parts":
+            return self._load([entries[-1]["path"]], StructType.fromJson(json.loads(entries[-1]["schema"])), "parts", parts)
+        wanted = [p for p in parts if p is not None]
+        return self.read(table).where(part.cast("string").isin(wanted) | (part.isNull() & F.lit(None in parts)))
+
+    def _load(self, paths: list[str], schema: StructType, fmt: str | None,
+              parts: Sequence[str | None] | None = None) -> DataFrame:
+        if fmt == "parts":
+            listed = self.spark.read.schema(_PARTS_SCHEMA).json(paths).collect()
+            paths = [r["path"] for r in listed if parts is None or r["part"] in parts]
+            if not paths:
+                return self.spark.createDataFrame([], schema)
+        if fmt == "csv":
+            return csv_scan(self.spark, paths, schema)
+        return self.spark.read.schema(schema).parquet(*paths)
 
     def read(self, table: str) -> DataFrame:
         """The current version of ``table``; raises ``KeyError`` if it was never published."""
         entries = self.manifest(table)
-        found = self.current_paths(table)
-        if found is None:
+        if not entries:
             raise KeyError(f"table {table!r} has not been published under {self.root}")
-        paths, schema = found
-        return self._load(paths, schema, entries[-1].get("format"))
+        live = entries[max((i for i, e in enumerate(entries) if e["mode"] == "replace"), default=0):]
+        schema = StructType.fromJson(json.loads(live[-1]["schema"]))
+        paths: dict[str | None, list[str]] = {}
+        for e in live:  # rows may have been added in another format than the table's
+            paths.setdefault(e.get("format"), []).append(e["path"])
+        return reduce(DataFrame.unionByName, [self._load(found, schema, fmt) for fmt, found in paths.items()])
 
     def read_run(self, table: str, run_id: str) -> DataFrame:
         """The rows written for ``table`` by one run (what that run published)."""

@@ -11,18 +11,17 @@ dropped.
 from __future__ import annotations
 
 import hashlib
-import threading
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ..ml import models as MM
 from ..plans import cleaning
 from ..plans import features as FP
-from ..schemas import ONTIME_REPORTS, WEATHER_OBSERVATIONS
-from ..session import tables_root
+from ..schemas import FLIGHTS_RAW, ONTIME_REPORTS, WEATHER_OBSERVATIONS, WEATHER_RAW
+from ..session import freeze, tables_root
 from ..sources.files import read_source
 from ..sources.tables import TableStore
 
@@ -93,43 +92,43 @@ def stream_clean_weather(spark: SparkSession, source_dir: str, root: str | None
 
 def stream_features(spark: SparkSession, source_dir: str, root: str | None = None, origin: str = "ATL",
                     month: int = 3) -> DataFrame:
-    """Keep flight_weather_features current while flights and weather arrive as streams.
+    """Keep the flight-weather features current while flights and weather arrive as streams.
 
-    Each micro-batch appends its cleaned rows to the stream's raw tables, then rebuilds
-    the feature table from everything received so far and publishes it as the new version
-    keyed by flight_id: a late report can change a flight's match and a late flight shifts
-    the numbering of every later one, so rows are replaced, not only added. Rebuilds are
-    serialised, so the last one always sees every committed batch.
+    A late report can change the matches of its date, and a late flight the numbers of all later
+    ones. So everything is kept by date: a micro-batch adds its cleaned rows to the raw tables and
+    then matches and numbers only the dates it touched, publishing these parts. The feature table
+    is put together from all dates when it is read; see ``daily_features`` and ``join_days``.
+    A batch that is replayed after a stop adds no rows again, but matches its dates again.
     """
     root = root or stream_root(spark, "features", source_dir)
     store = TableStore(spark, root)
     stations = read_source(spark, source_dir, "weather_stations")
-    lock = threading.Lock()
-
-    def rebuild(tag: str) -> None:
-        with lock:
-            if not (store.exists("flights_raw") and store.exists("weather_raw")):
-                return
-            table = FP.build_features(store.read("flights_raw"), store.read("weather_raw"), origin)
-            store.publish({"flight_weather_features": table}, run_id=f"rebuild-{tag}")
+    flight_date, report_date = F.col("flight_date"), F.to_date("date")
+    for name, schema, date in (("flights_raw", FLIGHTS_RAW, flight_date), ("weather_raw", WEATHER_RAW, report_date)):
+        if not store.exists(name):
+            store.publish_parts({name: (spark.createDataFrame([], schema), date)})
+
+    def arrived(table: str, rows: DataFrame, date: Column, run: str) -> None:
+        rows = freeze(rows)
+        dates = [r[0] for r in rows.select(date.cast("string")).distinct().collect()]
+        store.publish_parts({table: (rows, date)}, run_id=run)
+        matched, totals = FP.daily_features(store.read_parts("flights_raw", flight_date, dates),
+                                            store.read_parts("weather_raw", report_date, dates), origin)
+        store.publish_parts({"matched_flights": (matched, flight_date), "departures": (totals, flight_date)}, dates)
 
     def flights_batch(df: DataFrame, batch_id: int) -> None:
-        _append_once(store, "flights", {"flights_raw": cleaning.clean_flights(df, origin)}, batch_id)
-        rebuild(f"flights-{batch_id:012d}")
+        arrived("flights_raw", cleaning.clean_flights(df, origin), flight_date, f"flights-{batch_id:012d}")
 
     def weather_batch(df: DataFrame, batch_id: int) -> None:
         cleaned = cleaning.clean_weather(df, stations, month)
-        _append_once(store, "weather", {"weather_raw": cleaned.rows, "weather_quarantine": cleaned.quarantine},
-                     batch_id)
-        rebuild(f"weather-{batch_id:012d}")
+        _append_once(store, "quarantine", {"weather_quarantine": cleaned.quarantine}, batch_id)
+        arrived("weather_raw", cleaned.rows, report_date, f"weather-{batch_id:012d}")
 
     run_to_completion(file_stream(spark, source_dir, "weather_observations", WEATHER_OBSERVATIONS),
                       "features_weather", f"{root}/_checkpoint_weather", weather_batch)
     run_to_completion(file_stream(spark, source_dir, "ontime_reports", ONTIME_REPORTS),
                       "features_flights", f"{root}/_checkpoint_flights", flights_batch)
-    if not store.exists("flight_weather_features"):
-        rebuild("final")
-    return store.read("flight_weather_features")
+    return FP.join_days(store.read("matched_flights"), store.read("departures"), origin)
 
 
 def stream_score(spark: SparkSession, rows_folder: str, model, root: str, rows_schema: StructType,

@@ -88,5 +88,5 @@ def test_evaluation_uses_the_saved_model(spark):
     for a in (0, 1):
         for p in (0, 1):
             assert found.get(("confusion", f"actual={a},predicted={p}"), 0) == sum(r.delay_flag == a and r.predicted == p for r in scored)
-    pairs = [(x.score > y.score) + (x.score == y.score) / 2 for x in scored if x.delay_flag for y in scored if not x.delay_flag]
+    pairs = [(x.score > y.score) + (x.score == y.score) / 2 for x in scored if x.delay_flag for y in scored if not y.delay_flag]
     assert found["auc", "auc"] == pytest.approx(sum(pairs) / len(pairs))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import shutil
 
 import pytest
+from pyspark.sql import functions as F
 
 from contrail import jobs
 from contrail.plans import reference_sql as R
@@ -88,3 +89,27 @@ def test_a_stream_reads_tables_stored_as_folders(spark, tmp_path):
     spark.read.parquet(f"{src}/ontime_reports.parquet").repartition(3).write.parquet(str(tmp_path / "in/ontime_reports.parquet"))
     streamed = SJ.stream_clean_flights(spark, str(tmp_path / "in"), str(tmp_path / "out"))
     assert_same_rows(streamed, jobs.cleaned_flights(spark, src).collect())
+
+
+def test_late_rows_rewrite_only_their_dates(spark, tmp_path):
+    src, folder, root = data_dir("sf0.001"), tmp_path / "in", str(tmp_path / "out")
+    folder.mkdir()
+    shutil.copy(f"{src}/weather_stations.parquet", folder)
+    late_day = "3/7/2025 12:00:00 AM"
+    for table, late in (("ontime_reports", F.col("fl_date") == late_day), ("weather_observations", F.col("date").startswith("2025-03-09"))):
+        rows = spark.read.parquet(f"{src}/{table}.parquet")
+        rows.where(~F.coalesce(late, F.lit(False))).write.parquet(str(folder / f"{table}_1.parquet"))
+        rows.where(late).write.parquet(str(tmp_path / f"{table}_2.parquet"))
+    SJ.stream_features(spark, str(folder), root).count()
+
+    def files(table):
+        store = SJ.TableStore(spark, root)
+        return {f.split("__part=")[1].split("/")[0]: f for f in store.read(table).inputFiles() if "__part=" in f}
+
+    before = files("matched_flights")
+    for table in ("ontime_reports", "weather_observations"):
+        shutil.copytree(tmp_path / f"{table}_2.parquet", folder / f"{table}_2.parquet")
+    found = SJ.stream_features(spark, str(folder), root)
+    assert_same_rows(found, duck(src).execute(R.FLIGHT_WEATHER_FEATURES_SQL).fetchall())
+    after = files("matched_flights")
+    assert {d for d in after if after[d] != before.get(d)} <= {"2025-03-07", "2025-03-09"} and len(after) > 2
