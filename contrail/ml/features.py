@@ -10,6 +10,7 @@ JSON next to the prepared rows and reloadable by another job.
 from __future__ import annotations
 
 import json
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 
@@ -48,21 +49,19 @@ def _sort_key(v):
     return (v is None, v if v is not None else 0)
 
 
-def category_lists(train: DataFrame, columns: Sequence[str]) -> dict[str, list]:
-    """Distinct values per column, sorted ascending, NULL last if present.
+def category_counts(train: DataFrame, columns: Sequence[str]) -> dict[str, dict]:
+    """Rows per distinct value and column, values ascending and NULL last.
 
-    One aggregation: a distinct-value set per column (its size is the column's
-    cardinality, not the row count) and whether the column holds a NULL.
+    Collects one row per category; each column is counted by an aggregate of its own, so no row
+    is expanded.
     """
-    row = train.agg(*[F.collect_set(c).alias(f"set_{i}") for i, c in enumerate(columns)],
-                    *[F.max(F.col(c).isNull()).alias(f"null_{i}") for i, c in enumerate(columns)]).first()
-    out = {}
-    for i, c in enumerate(columns):
-        values = sorted(row[f"set_{i}"] or [], key=_sort_key)
-        if row[f"null_{i}"]:
-            values.append(None)
-        out[c] = values
-    return out
+    counts = [train.groupBy(c).count().collect() for c in columns]
+    return {c: dict(sorted(map(tuple, rows), key=lambda r: _sort_key(r[0]))) for c, rows in zip(columns, counts)}
+
+
+def category_lists(train: DataFrame, columns: Sequence[str]) -> dict[str, list]:
+    """Distinct values per column, sorted ascending, NULL last if present."""
+    return {c: list(counts) for c, counts in category_counts(train, columns).items()}
 
 
 def dummy_name(col: str, value) -> str:
@@ -90,22 +89,22 @@ def one_hot(df: DataFrame, categories: Mapping[str, Sequence], key: str = "fligh
 # --- standardisation -------------------------------------------------------------------
 
 def moments(train: DataFrame, exprs: Sequence[Column]) -> tuple[list[float | None], list[float | None]]:
-    """Mean and population deviation of each expression over non-NULL values.
+    """Mean and population deviation of each expression over non-NULL values, in one aggregate."""
+    cells = []
+    for i, e in enumerate(exprs):
+        x = e.cast("double")
+        # Merged partial sums leave a constant's mean and deviation near, but not at, their values.
+        constant = F.min(x) == F.max(x)
+        cells += [F.when(constant, F.min(x)).otherwise(F.avg(x)).alias(f"m{i}"),
+                  F.when(constant, 0.0).otherwise(F.stddev_pop(x)).alias(f"s{i}")]
+    row = train.agg(*cells).first()
+    return [row[f"m{i}"] for i in range(len(exprs))], [row[f"s{i}"] for i in range(len(exprs))]
 
-    One pass in long form: each row is expanded to (position, value) and grouped by
-    position, which keeps the generated code small however many positions there are.
-    Collects one row per position.
-    """
-    cells = F.array(*[F.struct(F.lit(i).alias("i"), e.cast("double").alias("v")) for i, e in enumerate(exprs)])
-    long = train.select(F.explode(cells).alias("__c")).select("__c.*").where(F.col("v").isNotNull())
-    # Merged partial sums leave a constant's mean and deviation near, but not at, their values.
-    constant = F.min("v") == F.max("v")
-    rows = long.groupBy("i").agg(F.when(constant, F.min("v")).otherwise(F.avg("v")).alias("m"),
-                                 F.when(constant, 0.0).otherwise(F.stddev_pop("v")).alias("s")).collect()
-    found = {r["i"]: (r["m"], r["s"]) for r in rows}
-    means = [found.get(i, (None, None))[0] for i in range(len(exprs))]
-    stds = [found.get(i, (None, None))[1] for i in range(len(exprs))]
-    return means, stds
+
+def dummy_moments(counts: Mapping[str, Mapping]) -> tuple[list[float], list[float]]:
+    """Mean and population deviation of each 0/1 dummy, from the rows per category."""
+    shares = [n / sum(column.values()) for column in counts.values() for n in column.values()]
+    return shares, [math.sqrt(p * (1 - p)) for p in shares]
 
 
 def standardized(e: Column, mean: float | None, std: float | None) -> Column:
@@ -217,12 +216,13 @@ def prepare_model_inputs(features: DataFrame, seed: int = 42, wind_cap: float =
     train_grouped = train
     for c, values in rare.items():
         train_grouped = group_rare(train_grouped, c, values)
-    categories = category_lists(train_grouped, list(categorical))
+    counts = category_counts(train_grouped, list(categorical))
+    categories = {c: list(values) for c, values in counts.items()}
     state = PreparedState(list(numeric), list(categorical), rare, categories, [], [], [], wind_cap, min_count)
-    positions = _raw_positions(state, None)
-    means, stds = moments(train_grouped, positions)
-    state.means = [float(m) if m is not None else 0.0 for m in means]
-    state.stds = [float(s) if s is not None else 0.0 for s in stds]
+    means, stds = moments(train, [F.col(c) for c in numeric])
+    dummy_means, dummy_stds = dummy_moments(counts)
+    state.means = [float(m or 0.0) for m in means] + dummy_means
+    state.stds = [float(s or 0.0) for s in stds] + dummy_stds
     state.feature_names = [*numeric, *[n for n, _ in dummy_columns(categories)]]
     rows = apply_state(raw, state, train_flag=F.col("split") == "train")
     return Prepared(rows, rejected, state, raw)

@@ -208,18 +208,15 @@ def histogram(df: DataFrame, columns: Sequence[str], bins: int = 10) -> DataFram
         grid += [(r.column_name, i, a + i * w, a + (i + 1) * w) for i in range(bins)]
     schema = "column_name string, bin int, lower double, upper double"
     edges = df.sparkSession.createDataFrame(grid, schema)
-    firsts = edges.where(F.col("bin") == 0).select("column_name", F.col("lower").alias("__a"),
-                                                   (F.col("upper") - F.col("lower")).alias("__w"))
-    x = F.col("value")
-    guess = F.least(F.greatest(F.floor((x - F.col("__a")) / F.col("__w")), F.lit(0)), F.lit(bins - 1)).cast("int")
-    binned = long.join(F.broadcast(firsts), "column_name").select("column_name", x, guess.alias("__guess"))
-    # The guess can be one off at an edge; test it and its two neighbours against the
-    # exact edges (an equi-join on (column, bin), so each value meets at most three bins).
-    candidates = binned.select("column_name", x, F.explode(F.array(
-        F.col("__guess") - 1, F.col("__guess"), F.col("__guess") + 1)).alias("bin"))
-    near = candidates.join(F.broadcast(edges), ["column_name", "bin"])
-    inside = (x >= F.col("lower")) & ((x < F.col("upper")) | (F.col("bin") == bins - 1))
-    counts = near.where(inside).groupBy("column_name", "bin").agg(F.count(F.lit(1)).alias("count"))
+    bounds = edges.groupBy("column_name").agg(F.array_sort(F.collect_list("lower")).alias("__lower"))
+    x, lower = F.col("value"), F.col("__lower")
+    guess = F.least(F.greatest(F.floor((x - lower[0]) / (lower[1] - lower[0])), F.lit(0)), F.lit(bins - 1)).cast("int") \
+        if bins > 1 else F.lit(0)
+    # Rounding can put a value next to an edge one bin off; the exact edges decide.
+    exact = F.when(x < F.get(lower, F.col("__guess")), F.col("__guess") - 1).when(
+        x >= F.get(lower, F.col("__guess") + 1), F.col("__guess") + 1).otherwise(F.col("__guess"))
+    counts = long.join(F.broadcast(bounds), "column_name").select("column_name", x, lower, guess.alias("__guess")).groupBy(
+        "column_name", exact.alias("bin")).agg(F.count(F.lit(1)).alias("count"))
     out = edges.join(counts, ["column_name", "bin"], "left")
     return out.select("column_name", "bin", "lower", "upper", F.coalesce("count", F.lit(0)).cast("long").alias("count"))
 
