@@ -23,7 +23,7 @@ from .ml import metrics as M
 from .ml import models as MM
 from .operators import profiling as P
 from .operators import sampling as S
-from .plans import cleaning, features, insights, predictions, publishing
+from .plans import cleaning, features, insights, predictions, publishing, rotations
 from .schemas import (
     CATEGORICAL_MODEL_FEATURES,
     FEATURE_COLUMNS,
@@ -136,6 +136,11 @@ def weather_report_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
                                     read_source(spark, source_dir, "weather_stations"))
 
 
+def trace_delays_along_rotations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Late arrivals of each aircraft traced back to the leg where the delay began."""
+    return rotations.trace_delays(read_source(spark, source_dir, "aircraft_legs"))
+
+
 # --- the feature table ----------------------------------------------------------------
 
 def number_flights(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -204,6 +209,11 @@ def auc_by_model_version(spark: SparkSession, source_dir: str) -> DataFrame:
     return predictions.auc_by_version(*_log_and_reports(spark, source_dir))
 
 
+def prediction_calibration(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Predicted delay probabilities against the delays that followed, per model version and band."""
+    return predictions.calibration(*_log_and_reports(spark, source_dir))
+
+
 # --- approximate statistics over the raw reports ------------------------------------------
 
 def approx_arrival_delay_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -274,6 +284,18 @@ def feature_correlations(spark: SparkSession, source_dir: str) -> DataFrame:
     return P.correlation_matrix(feature_rows(spark, source_dir), NUMERIC_FEATURES)
 
 
+def feature_drift_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean and quartiles of each numeric feature per month, with the weather of all months."""
+    weather = cleaned_weather(spark, source_dir, None).rows
+    rows = features.build_features(cleaned_flights(spark, source_dir), weather, DEFAULT_ORIGIN, "first")
+    return insights.drift_by_month(rows, "flight_date", NUMERIC_FEATURES)
+
+
+def weather_delay_risk(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How far cold, wind and poor visibility raise the delayed share above carrier and hour alone."""
+    return insights.weather_risk(frozen_feature_rows(spark, source_dir))
+
+
 def feature_distinct_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     return P.distinct_counts(feature_rows(spark, source_dir), FEATURE_COLUMNS)
 

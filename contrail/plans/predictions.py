@@ -78,3 +78,23 @@ def auc_by_version(log: DataFrame, ontime: DataFrame) -> DataFrame:
         "positives",
         "auc",
     )
+
+
+def calibration(log: DataFrame, ontime: DataFrame, bins: int = 10) -> DataFrame:
+    """Per model version and band of predicted probability: flights, mean prediction and delayed share.
+
+    Each version's latest prediction per flight counts, unless it is no probability. All bands of
+    a version are listed; an empty one has no mean and no share.
+    """
+    p = F.col("prediction")
+    scored = scored_flights(log, ontime, groups=["model_version"]).where(~F.isnan(p) & p.between(0, 1))
+    band = sum((F.when(p >= i / bins, 1).otherwise(0) for i in range(1, bins)), F.lit(0))
+    found = scored.groupBy("model_version", band.alias("bin")).agg(
+        F.count(F.lit(1)).alias("flights"), F.avg(p).alias("mean_prediction"), F.avg(F.col("actual").cast("double")).alias("delayed_share"))
+    # One row per version, with what was found in its bands.
+    versions = found.groupBy("model_version").agg(F.map_from_entries(F.collect_list(
+        F.struct("bin", F.struct("flights", "mean_prediction", "delayed_share")))).alias("found"))
+    every = versions.select("model_version", "found", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"))
+    row = F.try_element_at("found", F.col("bin"))
+    return every.select("model_version", "bin", F.coalesce(row["flights"], F.lit(0).cast("long")).alias("flights"),
+                        row["mean_prediction"].alias("mean_prediction"), row["delayed_share"].alias("delayed_share"))

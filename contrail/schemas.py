@@ -87,6 +87,19 @@ PREDICTION_LOG = _schema(
     ("model_version", StringType()),
 )
 
+AIRCRAFT_LEGS = _schema(
+    ("leg_id", LongType()),
+    ("tail_number", StringType()),
+    ("fl_date", DateType()),
+    ("op_unique_carrier", StringType()),
+    ("op_carrier_fl_num", IntegerType()),
+    ("origin", StringType()),
+    ("dest", StringType()),
+    ("departed_at", TimestampNTZType()),
+    ("scheduled_arrival", TimestampNTZType()),
+    ("arrived_at", TimestampNTZType()),
+)
+
 # Source column -> flights_raw column, in flights_raw order.
 FLIGHT_COLUMNS = [
     ("year", "year"),

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from ..operators.frames import MissingColumnsError
-from ..schemas import ONTIME_REPORTS, PREDICTION_LOG, WEATHER_OBSERVATIONS, WEATHER_STATIONS
+from ..schemas import AIRCRAFT_LEGS, ONTIME_REPORTS, PREDICTION_LOG, WEATHER_OBSERVATIONS, WEATHER_STATIONS
 
 # Declared schemas of the source tables, by table name.
 SOURCE_SCHEMAS: dict[str, StructType] = {
@@ -19,6 +19,7 @@ SOURCE_SCHEMAS: dict[str, StructType] = {
     "weather_observations": WEATHER_OBSERVATIONS,
     "weather_stations": WEATHER_STATIONS,
     "prediction_log": PREDICTION_LOG,
+    "aircraft_legs": AIRCRAFT_LEGS,
 }
 
 
