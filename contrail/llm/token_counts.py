@@ -14,23 +14,28 @@ from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 
+import ahocorasick
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from contrail.llm.memory import Memory
 from contrail.llm.pieces import SPACES, in_chunks, splitter
 
-CACHED_PIECES = 1_000_000  # remembered by a worker, about 150 MB
+CACHED_CHARS = 6_000_000  # of the pieces in one generation of a worker's memory, about 80 MB
 CACHED_PAIRS = 1_000_000
-NEVER = 1 << 40  # above every rank
+BYTES = 256  # the first tokens, one for each byte
+NEVER = 1 << 40  # later than every merge
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """Tokens as bytes in order of their merges, and the special strings that are one token each."""
+    """Tokens as bytes in order of their merges, the two tokens that each is merged from, and the
+    special strings that are one token each."""
 
-    ranks: dict[bytes, int]
+    tokens: tuple[bytes, ...]
+    merges: tuple[tuple[int, int], ...]
     special: tuple[str, ...]
 
 
@@ -39,56 +44,70 @@ def read_vocabulary(path: str, byte_characters: list[str]) -> Vocabulary:
     with open(path, encoding="utf-8") as file:
         saved = json.load(file)
     back = {c: i for i, c in enumerate(byte_characters)}
-    merged = ["".join(m if isinstance(m, list) else m.split(" ")) for m in saved["model"]["merges"]]
-    tokens = [bytes([i]) for i in range(256)] + [bytes(back[c] for c in m) for m in merged]
-    return Vocabulary({t: i for i, t in enumerate(tokens)}, tuple(t["content"] for t in saved["added_tokens"]))
+    tokens = [bytes([i]) for i in range(BYTES)]
+    numbers, merges = {t: i for i, t in enumerate(tokens)}, []
+    for merge in saved["model"]["merges"]:
+        left, right = [bytes(back[c] for c in part) for part in (merge if isinstance(merge, list) else merge.split(" "))]
+        merges.append((numbers[left], numbers[right]))
+        numbers.setdefault(left + right, len(tokens))
+        tokens.append(left + right)
+    return Vocabulary(tuple(tokens), tuple(merges), tuple(t["content"] for t in saved["added_tokens"]))
 
 
 class PrefixCounter:
     """Counts the tokens of all prefixes of texts within one task."""
 
     def __init__(self, vocabulary: Vocabulary):
-        self.ranks = vocabulary.ranks
-        self.longest = max(map(len, self.ranks))
+        self.vocabulary = vocabulary
+        self.ending = ahocorasick.Automaton()  # finds all tokens that end at each byte, the longest first
+        for number, token in enumerate(vocabulary.tokens):
+            self.ending.add_word(token.decode("latin-1"), (number, len(token)))
+        self.ending.make_automaton()
+        self.merged = {pair: BYTES + i for i, pair in enumerate(vocabulary.merges)}
         self.gaps = re.compile(f"[{SPACES}]{{2,}}(?=[^{SPACES}])")
         self.special = re.compile("|".join(map(re.escape, vocabulary.special)) or r"(?!)")
-        self.pairs: dict[tuple[bytes, bytes], bool] = {}
-        self.known: dict[str, bytes] = {}
-
-    def stays_apart(self, a: bytes, b: bytes) -> bool:
-        """Whether two tokens in a row are what their joined bytes encode to."""
-        found = self.pairs.get((a, b))
-        if found is None:
-            if len(self.pairs) > CACHED_PAIRS:
-                self.pairs.clear()
-            found = self.pairs[a, b] = self.merged(a + b) == [a, b]
-        return found
-
-    def merged(self, data: bytes) -> list[bytes]:
-        """The tokens of a few bytes, by merging the pair of lowest rank until none is left."""
-        parts = [data[i : i + 1] for i in range(len(data))]
-        while len(parts) > 1:
-            rank, at = min((self.ranks.get(x + y, NEVER), i) for i, (x, y) in enumerate(zip(parts, parts[1:])))
-            if rank == NEVER:
-                break
-            parts[at : at + 2] = [parts[at] + parts[at + 1]]
-        return parts
+        self.pairs: dict[int, bool] = {}
+        self.known = Memory(CACHED_CHARS)
+
+    def __reduce__(self):
+        return PrefixCounter, (self.vocabulary,)
+
+    def stays_apart(self, a: int, b: int) -> bool:
+        """Whether two tokens in a row are what their joined bytes encode to.
+
+        The merges of both are undone from the last to the first. If the tokens that then touch
+        would have merged before the merge just undone, the two don't stay apart. Of equal merges
+        the left one comes first.
+        """
+        before = NEVER
+        while self.merged.get((a, b), NEVER) >= before:
+            if max(a, b) < BYTES:
+                return True
+            if a > b:
+                before, a = a, self.vocabulary.merges[a - BYTES][1]
+            else:
+                before, b = b + 1, self.vocabulary.merges[b - BYTES][0]
+        return False
 
     def piece(self, piece: str) -> bytes:
         """Token counts after each character of a piece, as 32-bit numbers."""
-        data, ranks, pairs = piece.encode(), self.ranks, self.pairs
-        last, counts = [b""], [0]
-        for end in range(1, len(data) + 1):
-            for start in range(max(0, end - self.longest), end):
-                token = data[start:end]
-                if token in ranks:
-                    if not start:
-                        break
-                    found = pairs.get((last[start], token))
-                    if found or found is None and self.stays_apart(last[start], token):
-                        break
-            last.append(token)
-            counts.append(counts[start] + 1)
+        data, pairs = piece.encode(), self.pairs
+        last, counts = [0] * (len(data) + 1), [0] * (len(data) + 1)
+        for end, (token, size) in self.ending.iter(data.decode("latin-1")):
+            end += 1
+            if counts[end]:
+                continue
+            start = end - size
+            if start:
+                pair = last[start] << 32 | token
+                apart = pairs.get(pair)
+                if apart is None:
+                    apart = pairs[pair] = self.stays_apart(last[start], token)
+                if not apart:
+                    continue
+            last[end], counts[end] = token, counts[start] + 1
+        if len(pairs) > CACHED_PAIRS:
+            pairs.clear()
         if len(data) > len(piece):  # keep the counts where characters end
             counts = [0] + [n for n, after in zip(counts[1:], [*data[1:], 0]) if after & 192 != 128]
         if piece[0] == "'" and len(piece) == 3 and piece[1].isalpha():  # 'll cut short is ' and l
@@ -97,7 +116,7 @@ class PrefixCounter:
 
     def plain(self, text: str, pieces: list[str]) -> np.ndarray:
         """Counts for a text without special strings."""
-        parts = [self.known[p] for p in pieces]
+        parts = [self.known.new[p] for p in pieces]
         counts = np.frombuffer(b"".join(parts), np.int32).copy()
         sizes = np.fromiter(map(len, parts), np.int64, len(parts)) // 4
         ends = np.cumsum(sizes)
@@ -118,8 +137,7 @@ class PrefixCounter:
                 start = match.end()
             segments.append((text[start:], len(text) - start, False))
         split = [splitter()(s) for s, _, _ in segments]
-        for piece in set().union(*split) - self.known.keys():
-            self.known[piece] = self.piece(piece)
+        self.known.keep({piece: self.piece(piece) for piece in self.known.recall(set().union(*split))})
         out, parts, base = [], [], 0
         for (text, length, more), pieces in zip(segments, split):
             counts = self.plain(text, pieces) + np.int32(base)
@@ -129,8 +147,6 @@ class PrefixCounter:
             else:
                 out.append(np.concatenate([*parts, counts]) if parts else counts)
                 parts, base = [], 0
-        if len(self.known) > CACHED_PIECES:
-            self.known.clear()
         return out
 
     def plain_total(self, text: str) -> int:
