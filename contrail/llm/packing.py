@@ -24,7 +24,7 @@ from contrail.llm.memory import Memory
 from contrail.llm.pieces import SPACES, in_chunks
 from contrail.llm.storage import written
 
-CACHED_CHARS = 6_000_000  # about 100 MB with their ids
+CACHED_CHARS = 5_000_000  # of words, about 80 MB with their ids in each generation
 LATIN = "À-ÖØ-öø-įı-ſ"  # letters that normalisation keeps, each with one lower-case letter
 
 
@@ -39,7 +39,7 @@ class WordEncoder:
     def __init__(self, tokenizer: str):
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.merge = self.tokenizer.model.tokenize
-        self.words, self.parts = Memory(CACHED_CHARS), Memory(CACHED_CHARS)
+        self.words, self.parts = Memory(CACHED_CHARS), Memory(CACHED_CHARS // 2)
         self.cut = re.compile(f"'s|'t|'re|'ve|'m|'ll|'d|[a-z{LATIN}]+|[0-9]|[^a-z0-9{LATIN}]+").findall
         self.plain = re.compile(f"[!-~{LATIN}]+").fullmatch
         self.split = re.compile(f"[^{SPACES}]+").findall
