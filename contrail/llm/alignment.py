@@ -30,8 +30,11 @@ from contrail.llm.pieces import SPACES, in_chunks
 from contrail.llm.storage import written
 
 RANGE_BYTES = 65_536
+CHUNK_CHARS = 300_000  # aligned at once; groups take several times the room of their text
 JOINED_AT_ONCE = 8
-CACHED_CHARS = 4_000_000  # of the words in a worker's memory, about 100 MB with their groups
+CACHED_CHARS = 1_000_000  # of the words in one generation of a worker's memory, about 35 MB with their groups
+LEARNED_AT_ONCE = 10_000  # new words; what the tokenizers say of each takes far more room than its ids
+LINKED_AT_ONCE = 2_000  # texts whose links are counted together
 RESULT = "n_a long, n_b long, n_groups long, groups string, links binary"
 _FRAGMENT = "id long, part int, fragment binary"
 
@@ -170,7 +173,9 @@ class TokenAligner:
 
     def whole(self, texts: list[list[str]]) -> list[Closed | None]:
         """The groups of texts given as words; None where a word has none."""
-        self.known.keep(self.learn(list(self.known.recall(set().union(*texts)))))
+        new = list(self.known.recall(set().union(*texts)))
+        for i in range(0, len(new), LEARNED_AT_ONCE):
+            self.known.keep(self.learn(new[i : i + LEARNED_AT_ONCE]))
         out = []
         for words in texts:
             found = [self.known.new[w] for w in words]
@@ -311,7 +316,7 @@ def align_tokens(docs: DataFrame, byte_tokenizer: str, piece_model: bytes, text:
     @F.pandas_udf(RESULT)
     def whole(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         split = aligner.value.words
-        for chunk in in_chunks(texts):
+        for chunk in in_chunks(texts, CHUNK_CHARS):
             yield _digest(aligner.value.whole([split(" " + t) if t else [] for t in chunk]))
 
     docs = docs.drop(out)
@@ -362,9 +367,11 @@ def count_links(aligned: DataFrame, links: str = "links") -> DataFrame:
     def counted(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros(0, np.int64)
         for frame in frames:
-            found = np.bincount(np.frombuffer(b"".join(frame["links"]), "<i4"), minlength=len(total))
-            found[: len(total)] += total
-            total = found
+            for i in range(0, len(frame), LINKED_AT_ONCE):
+                places = np.frombuffer(b"".join(frame["links"][i : i + LINKED_AT_ONCE]), "<i4")
+                found = np.bincount(places, minlength=len(total))
+                found[: len(total)] += total
+                total = found
         places = np.flatnonzero(total)
         yield pd.DataFrame({"place": places, "n": total[places]})
 

@@ -53,13 +53,13 @@ def splitter(pattern: str = SPLIT_PATTERN) -> Callable[[str], list[str]]:
     return lambda text: every(text) if not text.isascii() and above(text) else usual(text)
 
 
-def in_chunks(batches: Iterator[pd.Series]) -> Iterator[list[str]]:
+def in_chunks(batches: Iterator[pd.Series], most: int = CHUNK_CHARS) -> Iterator[list[str]]:
     """The texts of Arrow batches in lists of bounded size; one long text is a list by itself."""
     for batch in batches:
         chunk, size = [], 0
         for text in batch:
             text = text or ""
-            if chunk and size + len(text) > CHUNK_CHARS:
+            if chunk and size + len(text) > most:
                 yield chunk
                 chunk, size = [], 0
             chunk.append(text)
