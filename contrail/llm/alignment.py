@@ -87,8 +87,8 @@ def _cut(a: Tokens, b: Tokens) -> tuple[list[tuple[Tokens, Tokens]], tuple[Token
 class TokenAligner:
     """Aligns texts within one task; remembers the groups of words that it meets again.
 
-    Neither tokenizer joins the end of a word to the white space after it, so a word with the
-    white space before it is encoded by itself.
+    A word with the white space before it is encoded by itself, as neither tokenizer joins the end
+    of a word to a space or line break after it.
     """
 
     def __init__(self, byte_tokenizer: str, piece_model: bytes, pairs: np.ndarray | None = None):
@@ -101,7 +101,11 @@ class TokenAligner:
         self.sizes = [np.array(list(map(len, table))) for table in (self.bytes_a, self.bytes_b)]
         numbers = range(max(map(len, self.sizes)))
         self.before = {mark: np.array([f"{i}{mark}" for i in numbers], object) for mark in ",|;"}
-        self.words = re.compile(f"[{SPACES}]*[^{SPACES}]+|[{SPACES}]+").findall
+        # Some pieces end in white space, as in ";\r"; where such a character follows a word, the word goes on.
+        space = re.compile(f"[{SPACES}]").match
+        inner = {c for p in self.bytes_b for c in p.decode("utf-8", "ignore")[1:] if c != " " and space(c)}
+        goes_on = f"(?:[{''.join(map(re.escape, sorted(inner)))}][{SPACES}]*[^{SPACES}]*)*" if inner else ""
+        self.words = re.compile(f"[{SPACES}]*[^{SPACES}]+{goes_on}|[{SPACES}]+").findall
         self.known = Memory(CACHED_CHARS)
 
     def __reduce__(self):  # the setting for special strings is not part of a stored tokenizer

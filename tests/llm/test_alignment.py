@@ -59,7 +59,8 @@ def aligner(plain):
 
 
 TEXTS = [None, "", " ", "one two  three\n\nfour\tfive ", "▁ is taken for a space", "<|endoftext|> and </s> are text", "naïve 中文 😀 text",
-         "\x1c odd \x85 spaces 　", "word " * 400, "x" * 500 + " tail " + "yz" * 300, "twice", "twice"]
+         "\x1c odd \x85 spaces 　", "word " * 400, "x" * 500 + " tail " + "yz" * 300, "twice", "twice",
+         "a;\r\nb.\r\n\r\n  c)\r", "0.\r"]
 
 
 @pytest.mark.parametrize("range_bytes", [16, 100, 65_536])
@@ -80,7 +81,7 @@ def test_an_empty_table_stays_empty(spark, plain):
 
 
 @settings(max_examples=200, deadline=None)
-@given(st.text(alphabet=st.sampled_from("ab ,.\n\té中1'") | st.characters(codec="utf-8"), min_size=1, max_size=60), st.integers(1, 12), st.data())
+@given(st.text(alphabet=st.sampled_from("ab ,.;)\n\r\té中1'") | st.characters(codec="utf-8"), min_size=1, max_size=60), st.integers(1, 12), st.data())
 def test_fragments_join_in_any_order(plain, aligner, text, size, data):
     fragments = [aligner.within(*r) for r in alignment.byte_ranges(" " + text, size)]
     want = plain.groups(text)
