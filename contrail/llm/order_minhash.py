@@ -4,9 +4,10 @@ A sketch takes the few smallest of a text's word runs, told apart by their occur
 them in text order; so two texts agree on it when they share runs in the same order. Texts that
 agree on a sketch are compared by aligning their runs.
 
-Where many texts agree on a sketch, each is first compared with two of them only, which already
-joins most groups of near copies. Texts of such a bucket that are still in different groups are
-then compared wherever they share one of their rarest runs, which near copies always do.
+Of the texts that agree on a sketch, each is first compared with their leader, which finds most
+groups. Texts that agree on a sketch but are still in different groups are then compared wherever
+they share one of their rarest runs and bitmaps of their runs are close enough. Both hold for all
+near copies, so no link is lost.
 """
 
 from __future__ import annotations
@@ -14,10 +15,12 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from contrail.llm.components import connected_components
@@ -28,7 +31,8 @@ RUN = 5
 SKETCHES = 20
 KEPT = 3  # runs per sketch: of texts with similarity 0.8, 1 in a million agree on none of 20 sketches
 THRESHOLD = 0.8
-SMALL_BUCKET = 16  # texts that are all compared with each other; more are compared with leading texts first
+BITMAP = 16  # words of 64 bits in the bitmap of a text's runs
+BITS = [f"bits_{i}" for i in range(BITMAP)]
 COUNTER_BITS = 18  # run frequencies are kept in 2 ** 18 counters (2 MB) whatever the number of runs
 FLUSH = 100_000  # rows handed to Spark at once
 
@@ -92,24 +96,28 @@ def aligned_similarity(a: np.ndarray, b: np.ndarray, threshold: float = THRESHOL
     return shared / (total - shared)
 
 
-def _candidates(members: DataFrame) -> DataFrame:
-    """Pairs (``a`` < ``b``) of texts to compare, from the buckets of equal sketches.
+def _pairs(of: DataFrame, other: str) -> DataFrame:
+    """The distinct pairs (``a`` < ``b``) of ``id`` and the text named by ``other``."""
+    return of.where(F.col("id") != F.col(other)).select(
+        F.least("id", other).alias("a"), F.greatest("id", other).alias("b")).distinct()
 
-    All pairs of a small bucket; in a larger one each text with the leading one and with the one
-    before it. All sketches choose the leading text in the same order, so that large groups mostly
-    have the same one everywhere, and the one before it in an order of their own.
+
+def _with_leader(members: DataFrame) -> DataFrame:
+    """Pairs of each text and the leading one of each of its buckets.
+
+    All buckets choose by the same order, so that a large group mostly has the same leader everywhere.
     """
-    order = Window.partitionBy("sketch", "value").orderBy(F.xxhash64("sketch", "id"), "id")
-    leading = Window.partitionBy("sketch", "value").orderBy(F.xxhash64("id"), "id")
-    sizes = members.groupBy("sketch", "value").agg(F.count(F.lit(1)).alias("size")).where(F.col("size") > 1)
-    buckets = members.join(sizes, ["sketch", "value"])
-    small = buckets.where(F.col("size") <= SMALL_BUCKET)
-    pairs = small.groupBy("sketch", "value").agg(F.array_sort(F.collect_list("id")).alias("ids")).select(
-        F.posexplode("ids").alias("at", "a"), "ids").select("a", F.explode(F.slice("ids", F.col("at") + 2, F.size("ids"))).alias("b"))
-    large = buckets.where(F.col("size") > SMALL_BUCKET).select(
-        "id", F.first("id").over(leading).alias("lead"), F.lag("id").over(order).alias("before"))
-    led = large.select("id", F.explode(F.array("lead", "before")).alias("other")).where(F.col("id") != F.col("other"))
-    return pairs.unionByName(led.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b"))).distinct()
+    leaders = members.groupBy("sketch", "value").agg(
+        F.min(F.struct(F.xxhash64("id").alias("at"), "id"))["id"].alias("leader"), F.count(F.lit(1)).alias("size"))
+    return _pairs(members.join(leaders.where(F.col("size") > 1), ["sketch", "value"]), "leader")
+
+
+def _split_buckets(members: DataFrame, classes: DataFrame) -> DataFrame:
+    """The members of buckets that hold several classes, with their ``class_id``."""
+    placed = members.join(classes, "id", "left").withColumn("class_id", F.coalesce("class_id", "id"))
+    several = placed.groupBy("sketch", "value").agg(
+        F.min("class_id").alias("least"), F.max("class_id").alias("most")).where(F.col("least") != F.col("most"))
+    return placed.join(several, ["sketch", "value"])
 
 
 def _linked(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
@@ -132,6 +140,9 @@ def _linked(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
 def _rarest_runs(texts: DataFrame, threshold: float) -> DataFrame:
     """For every text (``id``, ``class_id``) the rarest of its ``n`` runs, enough to share one with each near copy.
 
+    ``bits_0`` and so on are a bitmap in which every run of the text flips one bit. Two texts have
+    at least as many runs that only one of them holds as their bitmaps have different bits.
+
     Two texts of similarity t share at least t of the runs of each, so whatever order all texts
     sort their runs in, the first 1 - t of both have one in common. Rare runs come first, as few
     texts share them; ``place`` counts them from 1. Frequencies are counted by a part of the hash,
@@ -160,8 +171,10 @@ def _rarest_runs(texts: DataFrame, threshold: float) -> DataFrame:
                 n = len(runs)
                 order = np.lexsort((runs, frequency.value[(runs >> shift).astype(np.int64)]))
                 first = runs[order[: n - math.ceil(threshold * n - 1e-9) + 1]]
+                flips = np.bincount((runs & np.uint64(64 * BITMAP - 1)).astype(np.int64), minlength=64 * BITMAP) & 1
+                words = np.packbits(flips.astype(np.uint8)).view(np.int64)
                 waiting.append(pd.DataFrame({"id": key, "class_id": group, "n": n, "place": np.arange(1, len(first) + 1),
-                                             "run": first.view(np.int64)}))
+                                             "run": first.view(np.int64)} | {f"bits_{i}": w for i, w in enumerate(words)}))
                 rows += len(first)
                 if rows >= FLUSH:
                     yield pd.concat(waiting)
@@ -171,36 +184,52 @@ def _rarest_runs(texts: DataFrame, threshold: float) -> DataFrame:
 
     id_type = texts.schema["id"].dataType.simpleString()
     return freeze(texts.select("id", "class_id", "text").mapInPandas(
-        rarest, f"id {id_type}, class_id {id_type}, n long, place long, run long"))
+        rarest, f"id {id_type}, class_id {id_type}, n long, place long, run long, " + ", ".join(f"{c} long" for c in BITS)))
 
 
 def _left_over(members: DataFrame, classes: DataFrame, compared: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
-    """Pairs not compared yet of texts that met in a large bucket, are in different groups and may be near copies."""
-    placed = members.join(classes, "id", "left").withColumn("class_id", F.coalesce("class_id", "id"))
-    several = placed.groupBy("sketch", "value").agg(
-        F.count(F.lit(1)).alias("size"), F.min("class_id").alias("least"), F.max("class_id").alias("most")).where(
-        (F.col("size") > SMALL_BUCKET) & (F.col("least") != F.col("most")))
-    open_texts = placed.join(several, ["sketch", "value"]).select("id", "class_id").distinct()
+    """Pairs not compared yet of texts that met in a bucket, are in different classes and may be near copies.
+
+    ``different`` is how many bits of their bitmaps differ.
+    """
+    open_texts = _split_buckets(members, classes).select("id", "class_id").distinct()
     runs = _rarest_runs(freeze(texts.join(open_texts, "id").dropDuplicates(["id"])), threshold)
     shared = runs.groupBy("run").agg(F.min("class_id").alias("least"), F.max("class_id").alias("most")).where(
         F.col("least") != F.col("most")).select("run")
     runs = runs.join(shared, "run")
-    a, b = (runs.select("run", F.col("id").alias(end), *[F.col(c).alias(f"{c}_{end}") for c in ("class_id", "n", "place")])
+    a, b = (runs.select("run", F.col("id").alias(end), *[F.col(c).alias(f"{c}_{end}") for c in ("class_id", "n", "place", *BITS)])
             for end in ("a", "b"))
     # The runs that two near copies of these lengths share at least; the first of them can't come later than this.
-    needed = F.ceil((F.col("n_a") + F.col("n_b")) * (threshold / (1 + threshold)) - 1e-9)
+    total = F.col("n_a") + F.col("n_b")
+    needed = F.ceil(total * (threshold / (1 + threshold)) - 1e-9)
+    different = reduce(add, [F.bit_count(F.col(f"{c}_a").bitwiseXOR(F.col(f"{c}_b"))) for c in BITS])
     alike = (F.col("a") < F.col("b")) & (F.col("class_id_a") != F.col("class_id_b")) & (
-        F.col("place_a") <= F.col("n_a") - needed + 1) & (F.col("place_b") <= F.col("n_b") - needed + 1)
-    return a.join(b, "run").where(alike).select("a", "b").distinct().join(compared, ["a", "b"], "left_anti")
+        F.col("place_a") <= F.col("n_a") - needed + 1) & (F.col("place_b") <= F.col("n_b") - needed + 1) & (
+        different <= total - 2 * needed)
+    found = a.join(b, "run").where(alike).select("a", "b", "class_id_a", "class_id_b", different.alias("different"))
+    return found.distinct().join(compared, ["a", "b"], "left_anti")
+
+
+def _merged(classes: DataFrame, links: DataFrame) -> DataFrame:
+    """The classes (``id``, ``class_id``) after further links between texts."""
+    of = [classes.select(F.col("id").alias(end), F.col("class_id").alias(f"class_{end}")) for end in ("a", "b")]
+    between = links.join(of[0], "a", "left").join(of[1], "b", "left").select(
+        "a", "b", F.coalesce("class_a", "a").alias("from"), F.coalesce("class_b", "b").alias("into"))
+    merged = connected_components(between.select(F.col("from").alias("a"), F.col("into").alias("b"))).select(
+        F.col("node").alias("class_id"), F.col("component").alias("merged"))
+    ends = between.select(F.explode(F.array(F.struct(F.col("a").alias("id"), F.col("from").alias("class_id")),
+                                            F.struct(F.col("b").alias("id"), F.col("into").alias("class_id")))).alias("end"))
+    known = classes.unionByName(ends.select("end.*")).distinct()
+    return freeze(known.join(merged, "class_id", "left").select("id", F.coalesce("merged", "class_id").alias("class_id")))
 
 
 def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "text", threshold: float = THRESHOLD) -> DataFrame:
     """One row per distinct ``key`` with its ``class_id``, the smallest key of its group of near copies.
 
     Two texts are near copies when their runs of five words align to at least ``threshold``;
-    groups are all texts connected by such links, ``n_links`` the compared ones of a text that
-    hold. Texts of equal words are one text; NULL and blank texts equal each other. Rows with a
-    NULL key are left out, and of rows that repeat a key the one with the smallest sketch counts.
+    groups are all texts connected by such links. Texts of equal words are one text; NULL and blank
+    texts equal each other. Rows with a NULL key are left out, and of rows that repeat a key the one
+    with the smallest sketch counts.
     """
     texts = docs.select(F.col(key).alias("id"), F.col(text).alias("text")).where(F.col("id").isNotNull())
 
@@ -218,22 +247,21 @@ def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "te
     same = F.col("s")[0].alias("whole")
     leaders = sketches.groupBy(same).agg(F.min("id").alias("leader"), F.min("s").alias("s"))
     members = leaders.select(F.col("leader").alias("id"), F.posexplode(F.slice("s", 2, SKETCHES)).alias("sketch", "value"))
-    pairs = freeze(_candidates(members))
-
-    links = _linked(pairs, texts, threshold)
-    classes = connected_components(links).select(F.col("node").alias("id"), F.col("component").alias("class_id"))
-
-    further = _linked(freeze(_left_over(members, classes, pairs, texts, threshold)), texts, threshold)
-    of = [classes.select(F.col("id").alias(end), F.col("class_id").alias(f"class_{end}")) for end in ("a", "b")]
-    between = further.join(of[0], "a", "left").join(of[1], "b", "left").select(
-        F.coalesce("class_a", "a").alias("a"), F.coalesce("class_b", "b").alias("b"))
-    merged = connected_components(between).select(F.col("node").alias("first_class"), F.col("component").alias("class_id"))
-
-    counts = links.unionByName(further).select(F.explode(F.array("a", "b")).alias("leader")).groupBy("leader").agg(
-        F.count(F.lit(1)).alias("n_links"))
-    first = leaders.select("whole", "leader").join(
-        classes.select(F.col("id").alias("leader"), F.col("class_id").alias("first_class")), "leader", "left").withColumn(
-        "first_class", F.coalesce("first_class", "leader"))
-    of_texts = first.join(merged, "first_class", "left").join(counts, "leader", "left").select(
-        "whole", F.coalesce("class_id", "first_class").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
-    return sketches.select("id", same).join(of_texts, "whole").select(F.col("id").alias(key), "class_id", "n_links")
+    members = freeze(members)
+
+    led = freeze(_with_leader(members))
+    classes = connected_components(_linked(led, texts, threshold)).select(
+        F.col("node").alias("id"), F.col("component").alias("class_id"))
+    # One link joins two classes, so the closest texts of each two come first, then all others that are still apart.
+    left = freeze(_left_over(members, classes, led, texts, threshold))
+    between = [F.least("class_id_a", "class_id_b"), F.greatest("class_id_a", "class_id_b")]
+    closest = freeze(left.groupBy(*between).agg(F.min(F.struct("different", "a", "b")).alias("pair")).select("pair.a", "pair.b"))
+    classes = _merged(classes, _linked(closest, texts, threshold))
+    now = [classes.select(F.col("id").alias(end), F.col("class_id").alias(f"now_{end}")) for end in ("a", "b")]
+    apart = left.select("a", "b").join(closest, ["a", "b"], "left_anti").join(now[0], "a", "left").join(now[1], "b", "left").where(
+        F.coalesce("now_a", "a") != F.coalesce("now_b", "b")).select("a", "b")
+    classes = _merged(classes, _linked(freeze(apart), texts, threshold))
+
+    of_texts = leaders.select("whole", F.col("leader").alias("id")).join(classes, "id", "left").select(
+        "whole", F.coalesce("class_id", "id").alias("class_id"))
+    return sketches.select("id", same).join(of_texts, "whole").select(F.col("id").alias(key), "class_id")
