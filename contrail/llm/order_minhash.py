@@ -140,6 +140,8 @@ def _linked(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
 def _rarest_runs(texts: DataFrame, threshold: float) -> DataFrame:
     """For every text (``id``, ``class_id``) the rarest of its ``n`` runs, enough to share one with each near copy.
 
+    ``common`` is how many texts hold its runs on average; the middle of a group has the most.
+
     ``bits_0`` and so on are a bitmap in which every run of the text flips one bit. Two texts have
     at least as many runs that only one of them holds as their bitmaps have different bits.
 
@@ -169,11 +171,13 @@ def _rarest_runs(texts: DataFrame, threshold: float) -> DataFrame:
             for key, group, text in zip(batch["id"], batch["class_id"], batch["text"]):
                 runs = labelled_runs(shingle_hashes(text, RUN))
                 n = len(runs)
-                order = np.lexsort((runs, frequency.value[(runs >> shift).astype(np.int64)]))
+                often = frequency.value[(runs >> shift).astype(np.int64)]
+                order = np.lexsort((runs, often))
                 first = runs[order[: n - math.ceil(threshold * n - 1e-9) + 1]]
                 flips = np.bincount((runs & np.uint64(64 * BITMAP - 1)).astype(np.int64), minlength=64 * BITMAP) & 1
                 words = np.packbits(flips.astype(np.uint8)).view(np.int64)
-                waiting.append(pd.DataFrame({"id": key, "class_id": group, "n": n, "place": np.arange(1, len(first) + 1),
+                waiting.append(pd.DataFrame({"id": key, "class_id": group, "n": n, "common": often.sum() / max(n, 1),
+                                             "place": np.arange(1, len(first) + 1),
                                              "run": first.view(np.int64)} | {f"bits_{i}": w for i, w in enumerate(words)}))
                 rows += len(first)
                 if rows >= FLUSH:
@@ -184,30 +188,39 @@ def _rarest_runs(texts: DataFrame, threshold: float) -> DataFrame:
 
     id_type = texts.schema["id"].dataType.simpleString()
     return freeze(texts.select("id", "class_id", "text").mapInPandas(
-        rarest, f"id {id_type}, class_id {id_type}, n long, place long, run long, " + ", ".join(f"{c} long" for c in BITS)))
+        rarest, f"id {id_type}, class_id {id_type}, n long, common double, place long, run long, " + ", ".join(f"{c} long" for c in BITS)))
+
+
+def _shared_runs(runs: DataFrame, classes: DataFrame) -> DataFrame:
+    """The rows of ``_rarest_runs`` whose run occurs in several classes, with the texts' present classes."""
+    placed = runs.drop("class_id").join(classes, "id", "left").withColumn("class_id", F.coalesce("class_id", "id"))
+    several = placed.groupBy("run").agg(F.min("class_id").alias("least"), F.max("class_id").alias("most")).where(
+        F.col("least") != F.col("most")).select("run")
+    return placed.join(several, "run")
 
 
-def _left_over(members: DataFrame, classes: DataFrame, compared: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
-    """Pairs not compared yet of texts that met in a bucket, are in different classes and may be near copies.
+def _apart_but_alike(runs: DataFrame, others: DataFrame, threshold: float) -> DataFrame:
+    """Pairs of texts of different classes that share a run and may be near copies.
 
     ``different`` is how many bits of their bitmaps differ.
     """
-    open_texts = _split_buckets(members, classes).select("id", "class_id").distinct()
-    runs = _rarest_runs(freeze(texts.join(open_texts, "id").dropDuplicates(["id"])), threshold)
-    shared = runs.groupBy("run").agg(F.min("class_id").alias("least"), F.max("class_id").alias("most")).where(
-        F.col("least") != F.col("most")).select("run")
-    runs = runs.join(shared, "run")
-    a, b = (runs.select("run", F.col("id").alias(end), *[F.col(c).alias(f"{c}_{end}") for c in ("class_id", "n", "place", *BITS)])
-            for end in ("a", "b"))
+    a, b = (df.select("run", F.col("id").alias(end), *[F.col(c).alias(f"{c}_{end}") for c in ("class_id", "n", "place", *BITS)])
+            for df, end in ((runs, "a"), (others, "b")))
     # The runs that two near copies of these lengths share at least; the first of them can't come later than this.
     total = F.col("n_a") + F.col("n_b")
     needed = F.ceil(total * (threshold / (1 + threshold)) - 1e-9)
     different = reduce(add, [F.bit_count(F.col(f"{c}_a").bitwiseXOR(F.col(f"{c}_b"))) for c in BITS])
-    alike = (F.col("a") < F.col("b")) & (F.col("class_id_a") != F.col("class_id_b")) & (
-        F.col("place_a") <= F.col("n_a") - needed + 1) & (F.col("place_b") <= F.col("n_b") - needed + 1) & (
+    alike = (F.col("class_id_a") < F.col("class_id_b")) if others is runs else (F.col("class_id_a") != F.col("class_id_b"))
+    alike &= (F.col("place_a") <= F.col("n_a") - needed + 1) & (F.col("place_b") <= F.col("n_b") - needed + 1) & (
         different <= total - 2 * needed)
-    found = a.join(b, "run").where(alike).select("a", "b", "class_id_a", "class_id_b", different.alias("different"))
-    return found.distinct().join(compared, ["a", "b"], "left_anti")
+    return a.join(b, "run").where(alike).select(
+        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), F.least("class_id_a", "class_id_b").alias("class_a"),
+        F.greatest("class_id_a", "class_id_b").alias("class_b"), different.alias("different")).distinct()
+
+
+def _closest(pairs: DataFrame) -> DataFrame:
+    """Of all pairs between the same two classes the one with the closest bitmaps."""
+    return pairs.groupBy("class_a", "class_b").agg(F.min(F.struct("different", "a", "b")).alias("pair")).select("pair.a", "pair.b")
 
 
 def _merged(classes: DataFrame, links: DataFrame) -> DataFrame:
@@ -252,10 +265,17 @@ def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "te
     led = freeze(_with_leader(members))
     classes = connected_components(_linked(led, texts, threshold)).select(
         F.col("node").alias("id"), F.col("component").alias("class_id"))
+    open_texts = _split_buckets(members, classes).select("id", "class_id").distinct()
+    runs = _rarest_runs(freeze(texts.join(open_texts, "id").dropDuplicates(["id"])), threshold)
+    # Most texts that belong to a large group are near copies of one in its middle.
+    shared = freeze(_shared_runs(runs, classes))
+    middle = shared.groupBy("run").agg(F.max(F.struct("common", "id", "class_id", "n", "place", *BITS)).alias("m")).select("run", "m.*")
+    central = freeze(_closest(_apart_but_alike(shared, middle, threshold)))
+    classes = _merged(classes, _linked(central, texts, threshold))
     # One link joins two classes, so the closest texts of each two come first, then all others that are still apart.
-    left = freeze(_left_over(members, classes, led, texts, threshold))
-    between = [F.least("class_id_a", "class_id_b"), F.greatest("class_id_a", "class_id_b")]
-    closest = freeze(left.groupBy(*between).agg(F.min(F.struct("different", "a", "b")).alias("pair")).select("pair.a", "pair.b"))
+    shared = freeze(_shared_runs(runs, classes))
+    left = freeze(_apart_but_alike(shared, shared, threshold).join(led.unionByName(central), ["a", "b"], "left_anti"))
+    closest = freeze(_closest(left))
     classes = _merged(classes, _linked(closest, texts, threshold))
     now = [classes.select(F.col("id").alias(end), F.col("class_id").alias(f"now_{end}")) for end in ("a", "b")]
     apart = left.select("a", "b").join(closest, ["a", "b"], "left_anti").join(now[0], "a", "left").join(now[1], "b", "left").where(
