@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.llm.bpe import encode_texts, read_ranks, tokenizer_file
@@ -20,6 +20,19 @@ from contrail.llm.secret_scan import redact_secrets
 from contrail.session import checkpoint_dir
 
 
+def row_key() -> Column:
+    """A key for each id and text that sorts by id, rows without an id last.
+
+    So rows that repeat an id with another text stay different documents.
+    """
+    by_id = F.lpad(F.hex(F.col("doc_id").cast("long").bitwiseXOR(F.lit(-(2**63)))), 16, "0")
+    return F.unhex(F.concat(F.coalesce(by_id, F.lit("F" * 18)), text_key()))
+
+
+def text_key() -> Column:
+    return F.md5(F.coalesce("text", F.lit("")).cast("binary"))
+
+
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that the quality model takes for junk; rows without an id are scored like others."""
     model = train_quality_model(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
@@ -29,18 +42,18 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps the document with the smallest id of each group of near copies, once.
 
-    Rows without an id can't be told apart and are dropped.
+    Texts that share an id, or have none, are documents of their own.
     """
-    classes = near_duplicate_classes(docs)
-    kept = classes.where(F.col("doc_id") == F.col("class_id")).select("doc_id")
-    return docs.join(kept, "doc_id").dropDuplicates(["doc_id"]).select(docs.columns)
+    rows = docs.withColumn("__row", row_key())
+    kept = near_duplicate_classes(rows, "__row").where(F.col("__row") == F.col("class_id")).select("__row")
+    return rows.join(kept, "__row").dropDuplicates(["__row"]).select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents with a passage that repeats a benchmark item."""
-    leaks = find_benchmark_passages(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    found = leaks.select(F.col("doc_id").alias("leaking")).distinct()
-    return docs.join(found, F.col("doc_id").eqNullSafe(F.col("leaking")), "left_anti")
+    rows = docs.withColumn("__text", text_key())
+    leaks = find_benchmark_passages(rows, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), key="__text")
+    return rows.join(leaks.select("__text").distinct(), "__text", "left_anti").select(docs.columns)
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
