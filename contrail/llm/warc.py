@@ -18,7 +18,9 @@ from pyspark.sql import functions as F
 
 from contrail.session import checkpoint_dir, freeze
 
-MAGIC, END = "WARC/1.1\r\n", "\r\n\r\n"
+MAGIC, END = "WARC/1.", "\r\n\r\n"
+VERSIONS = (b"0\r\n", b"1\r\n")  # what follows MAGIC in a record of version 1.0 or 1.1
+MAX_DIGITS = 18  # of a length; more would not fit a 64-bit place in the file
 HTTP = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8" + END
 RECORDS_PER_FILE = 1000
 RECORD = "file string, start long, next long, type string, id string, refers_to string, uri string, digest string, payload_bytes long"
@@ -59,22 +61,25 @@ def write_archives(pages: DataFrame, path: str, key: str = "page_id", url: str =
         F.concat(F.lit("WARC-Target-URI: "), F.col("url")), F.lit(f"WARC-Date: {date}"),
         F.concat(F.lit("WARC-Payload-Digest: sha1:"), F.col("digest")), F.lit("Content-Type: application/http; msgtype=response"),
         F.concat(F.lit("Content-Length: "), (F.octet_length(payload) + len(HTTP)).cast("string")))
-    record = F.concat(F.lit(MAGIC), lines, F.lit(END + HTTP), payload)
+    record = F.concat(F.lit(f"{MAGIC}1\r\n"), lines, F.lit(END + HTTP), payload)
     # A record ends in two line breaks, which is what this writer puts after each row.
     records.select(record.alias("value")).write.option("lineSep", END).option("compression", "gzip").option(
         "maxRecordsPerFile", RECORDS_PER_FILE).text(path)
 
 
 def _candidate(file: str, start: int, content: bytes) -> dict | None:
-    """What a record that starts here would be, if its header can be read."""
+    """What a record that starts here would be, if its header can be read; names of fields may have any case."""
     header, found, _ = content.partition(END.encode())
-    fields = dict(line.split(": ", 1) for line in header.decode("utf-8", "replace").split("\r\n") if ": " in line)
-    length = fields.get("Content-Length", "")
-    if not found or not length.isascii() or not length.isdigit():
+    if not found or not header.startswith(VERSIONS):
+        return None
+    lines = (line.partition(":") for line in header.decode("utf-8", "replace").split("\r\n"))
+    fields = {name.strip().lower(): value.strip() for name, colon, value in lines if colon}
+    length = fields.get("content-length", "")
+    if not length.isascii() or not length.isdigit() or len(length) > MAX_DIGITS:
         return None
     block = len(header) + len(END)
-    return {"file": file, "start": start, "next": start + len(MAGIC) + block + int(length) + len(END), "type": fields.get("WARC-Type"),
-            "id": fields.get("WARC-Record-ID"), "refers_to": fields.get("WARC-Refers-To"), "uri": fields.get("WARC-Target-URI"),
+    return {"file": file, "start": start, "next": start + len(MAGIC) + block + int(length) + len(END), "type": fields.get("warc-type"),
+            "id": fields.get("warc-record-id"), "refers_to": fields.get("warc-refers-to"), "uri": fields.get("warc-target-uri"),
             "parts": [content[block:]], "missing": int(length) - len(content) + block}
 
 
@@ -131,7 +136,7 @@ def reachable(candidates: DataFrame) -> DataFrame:
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
-    """All whole records of the gzip archives under ``path``.
+    """All whole records of the archives of version 1.0 or 1.1 under ``path``, plain or gzip.
 
     Columns: file, start (its place in the unpacked file), type, id, refers_to, uri, digest and
     payload_bytes of the stored payload, and the payload. A record cut off by the end of its file
