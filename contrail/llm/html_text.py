@@ -34,6 +34,8 @@ CLOSES = {tag: (set(ends.split()), set(stops.split())) for tag, (ends, stops) in
 ENDS_P = (BLOCKS | SPACED) - set("option select tr tbody thead tfoot caption".split())
 P_STOPS = set("table td th caption button object".split())
 
+WIDEST = 100  # characters of a table's column
+
 # While text is laid out, these stand for what white space in the source must not merge with.
 LINE, PARAGRAPH, BREAK, SPACE = "\x01", "\x02", "\x03", "\x04"
 _MARKS = re.compile("[\x00-\x08\x0b\x0e-\x1f]")
@@ -109,8 +111,12 @@ def _lines(flow: str) -> list[str]:
 
 
 def _table(rows: list[list[list[str]]]) -> str:
-    """Cells, each a list of lines, in columns of equal width with two spaces between."""
-    widths = [max(map(len, (line for cell in column for line in cell)), default=0) for column in zip_longest(*rows, fillvalue=[])]
+    """Cells, each a list of lines, in columns of equal width with two spaces between.
+
+    Lines longer than ``WIDEST`` stand out of their column whole, so one long cell doesn't pad all rows.
+    """
+    widths = [max((len(line) for cell in column for line in cell if len(line) <= WIDEST), default=0)
+              for column in zip_longest(*rows, fillvalue=[])]
     out = []
     for row in rows:
         for line in zip_longest(*row, fillvalue=""):
