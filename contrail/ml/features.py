@@ -24,6 +24,7 @@ from ..session import freeze
 
 OTHER = "Other"
 NULL_NAME = "nan"
+ROWS_PER_PARTITION = 50_000
 
 
 # --- rare values -----------------------------------------------------------------------
@@ -196,7 +197,10 @@ def split_feature_rows(features: DataFrame, seed: int = 42, numeric: Sequence[st
         complete = complete & F.col(c).isNotNull()
     features = freeze(features)
     split = stratified_split(features.where(complete), "flight_id", "delay_flag", seed=seed)
-    return freeze(split.select("flight_id", "split", "delay_flag", *model_cols)), missing_feature_rows(features, model_cols)
+    rows = split.select("flight_id", "split", "delay_flag", *model_cols)
+    # These rows are short, but each becomes a vector with an entry per category, so they are spread by number.
+    spread = rows.repartition(-(-features.count() // ROWS_PER_PARTITION) or 1, "flight_id")
+    return freeze(spread), missing_feature_rows(features, model_cols)
 
 
 def prepare_model_inputs(features: DataFrame, seed: int = 42, wind_cap: float = 350.0, min_count: int = 100,

@@ -18,8 +18,10 @@ from pyspark.ml.classification import (
     RandomForestClassificationModel,
     RandomForestClassifier,
 )
-from pyspark.ml.feature import PCA
+from pyspark.ml.common import _py2java
+from pyspark.ml.feature import PCA, ElementwiseProduct, MinMaxScaler, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.linalg import DenseVector, Vectors
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
@@ -74,14 +76,60 @@ def total_weight(df: DataFrame) -> float:
     return float(df.agg(F.sum(WEIGHT)).first()[0] or 0.0)
 
 
+@dataclass
+class SparseInputs:
+    """Moves each feature by its smallest training value, which makes most entries of a row 0.
+
+    A standardised dummy has but two values, so a row keeps one entry per category column however
+    many categories there are. The move changes nothing but the intercept of a logistic model.
+    """
+
+    stages: list
+    origin: DenseVector
+
+    @classmethod
+    def fit(cls, train: DataFrame) -> SparseInputs:
+        scaler = MinMaxScaler(inputCol="dense", outputCol="unit").fit(cls._dense(train))
+        low, high = scaler.originalMin.toArray(), scaler.originalMax.toArray()
+        # The assembler stores a vector of many zeros as a sparse one.
+        return cls([scaler, ElementwiseProduct(scalingVec=Vectors.dense(high - low), inputCol="unit", outputCol="moved"),
+                    VectorAssembler(inputCols=["moved"], outputCol="vector")], Vectors.dense(low))
+
+    @staticmethod
+    def _dense(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("dense", array_to_vector("features"))
+
+    def apply(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with the sparse ``vector`` in place of ``features``."""
+        out = self._dense(rows)
+        for stage in self.stages:
+            out = stage.transform(out)
+        return out.drop("features", "dense", "unit", "moved")
+
+    def unmoved(self, model: LogisticRegressionModel) -> LogisticRegressionModel:
+        """A model fitted on the sparse vectors as the same model of ``features``."""
+        sc = SparkSession.active().sparkContext
+        intercept = float(model.intercept - model.coefficients.dot(self.origin))
+        java = sc._jvm.org.apache.spark.ml.classification.LogisticRegressionModel(
+            model.uid, _py2java(sc, model.coefficients), intercept)
+        return LogisticRegressionModel(java).setFeaturesCol("vector")
+
+
 def fit_logistic(train: DataFrame, c: float = 1.0, weights: Mapping[int, float] | None = None,
                  max_iter: int = 2000, tol: float = 1e-6) -> LogisticRegressionModel:
-    """L2 logistic regression with an intercept minimising C * sum(w l) + ||b||^2 / 2.
+    """L2 logistic regression with an intercept minimising C * sum(w l) + ||b||^2 / 2."""
+    inputs = SparseInputs.fit(train)
+    return inputs.unmoved(fit_sparse_logistic(inputs.apply(train), c, weights, max_iter, tol))
+
+
+def fit_sparse_logistic(train: DataFrame, c: float, weights: Mapping[int, float] | None = None,
+                        max_iter: int = 2000, tol: float = 1e-6) -> LogisticRegressionModel:
+    """``fit_logistic`` for rows that ``SparseInputs`` made.
 
     MLlib minimises sum(w l) / sum(w) + regParam ||b||^2 / 2, so regParam = 1 / (C sum(w)).
     The features are already standardised, so MLlib's own standardisation is off.
     """
-    weighted = with_weights(as_vectors(train), weights or {})
+    weighted = with_weights(train, weights or {}).withColumn("label", F.col(LABEL).cast("double"))
     reg = 1.0 / (c * total_weight(weighted))
     lr = LogisticRegression(featuresCol="vector", labelCol="label", weightCol=WEIGHT, regParam=reg,
                             elasticNetParam=0.0, standardization=False, fitIntercept=True, maxIter=max_iter, tol=tol)
@@ -101,8 +149,11 @@ def fit_forest(train: DataFrame, trees: int = 200, depth: int = 10, min_leaf: in
 
 
 def score(model, df: DataFrame, cutoff: float = 0.5, keep: Sequence[str] = ("flight_id", "split", LABEL)) -> DataFrame:
-    """``keep`` columns plus ``score`` (probability of class 1) and ``predicted``."""
-    scored = model.transform(as_vectors(df))
+    """``keep`` columns plus ``score`` (probability of class 1) and ``predicted``.
+
+    Rows with a ``vector`` are scored by it, others by their ``features``.
+    """
+    scored = model.transform(df if "vector" in df.columns else as_vectors(df))
     p1 = vector_to_array("probability")[1]
     return scored.select(*keep, p1.alias("score"), F.when(p1 > cutoff, 1).otherwise(0).alias("predicted"))
 
@@ -142,7 +193,7 @@ def _parallel(tasks: Sequence[Callable[[], object]], threads: int) -> list:
 
 
 def auc_of(model, rows: DataFrame) -> float | None:
-    value = M.roc_auc(score(model, rows), LABEL, "score").first()["auc"]
+    value = M.roc_auc(score(model, rows, keep=[LABEL]), LABEL, "score").first()["auc"]
     return None if value is None else float(value)
 
 
@@ -170,16 +221,19 @@ def logistic_holdout_search(spark: SparkSession, train: DataFrame, validation: D
 
     Each fit is a chain of small Spark jobs, so many fits in flight keep the executors
     busy between one fit's iterations."""
-    train, validation = _materialised(train), _materialised(validation)
+    inputs = SparseInputs.fit(train)
+    train, validation = (_materialised(inputs.apply(rows.select(LABEL, "features"))) for rows in (train, validation))
     grid = [(c, w) for c in cs for w in ws]
-    models = _parallel([lambda c=c, w=w: fit_logistic(train, c, {0: 1.0, 1: float(w)}) for c, w in grid], threads)
+    models = _parallel([lambda c=c, w=w: fit_sparse_logistic(train, c, {0: 1.0, 1: float(w)}) for c, w in grid], threads)
     aucs = _parallel([lambda m=m: auc_of(m, validation) for m in models], threads)
     best = first_strict_best(aucs)
     table = spark.createDataFrame(
         [(float(c), int(w), a, i == best) for i, ((c, w), a) in enumerate(zip(grid, aucs))],
         "c double, positive_weight int, val_auc double, is_best boolean",
     )
-    return SearchResult(table, best, {"c": grid[best][0], "positive_weight": grid[best][1]}, models[best])
+    train.unpersist()
+    validation.unpersist()
+    return SearchResult(table, best, {"c": grid[best][0], "positive_weight": grid[best][1]}, inputs.unmoved(models[best]))
 
 
 def logistic_cv_search(spark: SparkSession, train: DataFrame, cs: Sequence[float] = (0.01, 0.1, 1, 10, 100),
@@ -190,11 +244,13 @@ def logistic_cv_search(spark: SparkSession, train: DataFrame, cs: Sequence[float
     The best is the highest mean AUC, the first in grid order on ties.
     """
     # Materialised once before the fits fan out, so concurrent fits never recompute it.
-    folded = _materialised(freeze(fold_assignment(train, "flight_id", LABEL, folds, seed)))
+    inputs = SparseInputs.fit(train)
+    rows = inputs.apply(train.select("flight_id", LABEL, "features"))
+    folded = _materialised(freeze(fold_assignment(rows, "flight_id", LABEL, folds, seed)))
     grid = [(c, w) for c in cs for w in ws]
 
     cells = [(c, w, k) for c, w in grid for k in range(folds)]
-    models = _parallel([lambda c=c, w=w, k=k: fit_logistic(folded.where(F.col("fold") != k), c, {0: 1.0, 1: float(w)})
+    models = _parallel([lambda c=c, w=w, k=k: fit_sparse_logistic(folded.where(F.col("fold") != k), c, {0: 1.0, 1: float(w)})
                         for c, w, k in cells], threads)
     results = _parallel([lambda m=m, k=k: auc_of(m, folded.where(F.col("fold") == k))
                          for m, (_, _, k) in zip(models, cells)], threads)
@@ -204,7 +260,8 @@ def logistic_cv_search(spark: SparkSession, train: DataFrame, cs: Sequence[float
         means.append(sum(chunk) / len(chunk) if chunk else None)
     best = first_strict_best(means)
     c, w = grid[best]
-    model = fit_logistic(train, c, {0: 1.0, 1: float(w)})
+    model = inputs.unmoved(fit_sparse_logistic(folded, c, {0: 1.0, 1: float(w)}))
+    folded.unpersist()
     table = spark.createDataFrame(
         [(float(cc), int(ww), m, i == best) for i, ((cc, ww), m) in enumerate(zip(grid, means))],
         "c double, positive_weight int, mean_auc double, is_best boolean",

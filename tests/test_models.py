@@ -75,3 +75,20 @@ def test_pca_laws_on_training_rows(spark):
 def test_first_strict_best_prefers_earlier_ties():
     assert MM.first_strict_best([0.5, 0.7, 0.7, 0.6]) == 1
     assert MM.first_strict_best([None, 0.2]) == 1
+
+
+def test_logistic_rows_keep_one_entry_per_category_column(spark):
+    n, width = 600, 300  # standardised dummies of one column, none of which is 0
+    rng = np.random.default_rng(3)
+    kind, number = rng.integers(0, width, n), rng.normal(size=n)
+    x = np.hstack([number[:, None], np.eye(width)[kind]])
+    deviation = x.std(axis=0)
+    x = (x - x.mean(axis=0)) / np.where(deviation > 0, deviation, 1)
+    y = (rng.random(n) < 1 / (1 + np.exp(-2 * number - (kind % 3 - 1)))).astype(int)
+    df = spark.createDataFrame([(int(v), row.tolist()) for v, row in zip(y, x)], "delay_flag int, features array<double>")
+    inputs = MM.SparseInputs.fit(df)
+    assert max(r.vector.numNonzeros() for r in inputs.apply(df).collect()) <= 2
+    model = MM.fit_logistic(df, 0.1, max_iter=500, tol=1e-10)
+    beta = _objective_minimiser(x, y, np.ones(n), 0.1)
+    assert np.allclose(model.coefficients.toArray(), beta[:-1], atol=1e-4)
+    assert model.intercept == pytest.approx(beta[-1], abs=1e-4)
