@@ -19,7 +19,7 @@ from contrail.llm.words import run_hash, whole_run, word_array, word_runs
 BITS = 128
 MAX_WEIGHT = 3
 CHUNK = 127 // MAX_WEIGHT  # runs whose votes fit seven bits, so that no sum reaches the sign
-BLOCK = 2000  # fingerprints that count_near compares at a time
+TASK_PRINTS = 5000  # fingerprints that a task of count_near compares with all queries
 _BYTES = int("01" * 8, 16)  # the lowest bit of each byte
 _HALVES = (255 << 32) | 255  # the lowest byte of each half
 _LOW = (1 << 32) - 1
@@ -108,27 +108,15 @@ def count_near(queries: DataFrame, prints: DataFrame, radius: int = 31) -> DataF
     """Per query ``fingerprint`` the number ``found`` of documents within ``radius``, those with an equal one too.
 
     ``prints`` has distinct fingerprints and the ``count`` of documents with each. Every query is compared
-    with all of them, for radii at which the blocks of ``near_fingerprints`` tell too little apart. Whole
-    blocks of BLOCK fingerprints are compared at a time, so no row is made for a single pair. Queries
-    are broadcast.
+    with all of them, for radii at which the blocks of ``near_fingerprints`` tell too little apart. The
+    comparison is the condition of the join, so a row is made only for what is near. Queries are broadcast.
     """
-    def halves(df: DataFrame) -> list[Column]:
-        return [F.conv(F.substring(df["fingerprint"], at, 16), 16, -10).cast("long") for at in (1, 17)]
+    def halves(df: DataFrame, *names: str) -> list[Column]:
+        return [F.conv(F.substring(df["fingerprint"], at, 16), 16, -10).cast("long").alias(name) for at, name in zip((1, 17), names)]
 
     known = prints.where(F.col("fingerprint").isNotNull())
-    blocks = max(1, -(-known.count() // BLOCK))
-    high, low = halves(known)
-    packed = known.select(F.pmod(F.xxhash64("fingerprint"), F.lit(blocks)).alias("block"), F.struct(
-        high.alias("high"), low.alias("low"), F.col("count").cast("long").alias("count")).alias("print"))
-    packed = packed.repartitionByRange(blocks, "block").groupBy("block").agg(F.collect_list("print").alias("prints"))
+    known = known.select(*halves(known, "high", "low"), "count").repartition(-(-known.count() // TASK_PRINTS) or 1)
     asked = queries.where(F.col("fingerprint").isNotNull()).select("fingerprint").distinct()
-    high, low = halves(asked)
-    asked = asked.select("fingerprint", high.alias("asked_high"), low.alias("asked_low"))
-
-    def add(found: Column, p: Column) -> Column:
-        bits = F.bit_count(p["high"].bitwiseXOR(F.col("asked_high"))) + F.bit_count(p["low"].bitwiseXOR(F.col("asked_low")))
-        return found + F.when(bits <= radius, p["count"]).otherwise(F.lit(0).cast("long"))
-
-    return packed.crossJoin(F.broadcast(asked)).select(
-        "fingerprint", F.aggregate("prints", F.lit(0).cast("long"), add).alias("found")).groupBy("fingerprint").agg(
-        F.sum("found").alias("found"))
+    asked = asked.select("fingerprint", *halves(asked, "asked_high", "asked_low"))
+    bits = F.bit_count(F.col("high").bitwiseXOR(F.col("asked_high"))) + F.bit_count(F.col("low").bitwiseXOR(F.col("asked_low")))
+    return known.join(F.broadcast(asked), bits <= radius).groupBy("fingerprint").agg(F.sum("count").alias("found"))
