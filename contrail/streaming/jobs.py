@@ -32,12 +32,17 @@ def stream_root(spark: SparkSession, name: str, source_dir: str) -> str:
     return f"{tables_root(spark)}/streams/{name}-{digest}"
 
 
-def file_stream(spark: SparkSession, folder: str, table: str, schema: StructType, files_per_batch: int = 1) -> DataFrame:
+# Compressed size of the files in a micro-batch. Each batch rewrites the dates it touches, so a table of
+# many small files must not become as many batches.
+BATCH_BYTES = 1 << 30
+
+
+def file_stream(spark: SparkSession, folder: str, table: str, schema: StructType, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """New Parquet files of ``table`` as a stream: ``<table>*.parquet`` in ``folder``, each a
     file or a folder of part files."""
     return (
         spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxBytesPerTrigger", batch_bytes)
         .parquet(f"{folder.rstrip('/')}/{table}*.parquet")
     )
 
@@ -146,7 +151,7 @@ def stream_score(spark: SparkSession, rows_folder: str, model, root: str, rows_s
         )
         _append_once(store, "score", {"flight_predictions": scored}, batch_id)
 
-    stream = (spark.readStream.schema(rows_schema).option("maxFilesPerTrigger", 4)
+    stream = (spark.readStream.schema(rows_schema).option("maxBytesPerTrigger", BATCH_BYTES)
               .option("recursiveFileLookup", "true").parquet(rows_folder))
     run_to_completion(stream, "score", f"{root}/_checkpoint", batch)
     return store.read("flight_predictions")

@@ -113,3 +113,10 @@ def test_late_rows_rewrite_only_their_dates(spark, tmp_path):
     assert_same_rows(found, duck(src).execute(R.FLIGHT_WEATHER_FEATURES_SQL).fetchall())
     after = files("matched_flights")
     assert {d for d in after if after[d] != before.get(d)} <= {"2025-03-07", "2025-03-09"} and len(after) > 2
+
+
+def test_small_files_share_a_batch(spark, tmp_path):
+    src, root = data_dir("sf0.001"), str(tmp_path / "out")
+    spark.read.parquet(f"{src}/ontime_reports.parquet").repartition(5).write.parquet(str(tmp_path / "in/ontime_reports.parquet"))
+    SJ.stream_clean_flights(spark, str(tmp_path / "in"), root)
+    assert len(SJ.TableStore(spark, root).manifest("flights_raw")) == 1
