@@ -25,6 +25,7 @@ from ..session import freeze
 OTHER = "Other"
 NULL_NAME = "nan"
 ROWS_PER_PARTITION = 50_000
+SPLITS = ("train", "test", "validation")
 
 
 # --- rare values -----------------------------------------------------------------------
@@ -235,8 +236,10 @@ def prepare_model_inputs(features: DataFrame, seed: int = 42, wind_cap: float =
 def save_prepared(spark: SparkSession, prepared: Prepared, path: str) -> None:
     """Prepared rows partitioned by split, the raw feature rows, and the fitted state, in
     a new folder ``path`` (an existing folder is an error, never overwritten)."""
-    prepared.rows.write.mode("errorifexists").partitionBy("split").parquet(f"{path}/rows")
-    prepared.raw.write.mode("errorifexists").partitionBy("split").parquet(f"{path}/raw")
+    # One write per split: a single one would sort the long rows by split.
+    for name, rows in (("rows", prepared.rows), ("raw", prepared.raw)):
+        for split in SPLITS:
+            rows.where(F.col("split") == split).drop("split").write.mode("errorifexists").parquet(f"{path}/{name}/split={split}")
     spark.createDataFrame([(prepared.state.to_json(),)], "state string").coalesce(1) \
         .write.mode("errorifexists").json(f"{path}/state")
 

@@ -80,3 +80,14 @@ def test_changing_held_out_rows_never_changes_training_features(spark, prepared)
              MF.apply_state(train_raw, prepared.state, train_flag=F.lit(True)).collect()}
     orig = {r.flight_id: r.features for r in prepared.rows.where(F.col("split") == "train").collect()}
     assert again == orig
+
+
+def test_saved_inputs_keep_a_split_without_rows(spark, tmp_path):
+    rows = spark.createDataFrame([(1, "train", 0, [0.5]), (2, "test", 1, [1.5])],
+                                 "flight_id long, split string, delay_flag int, features array<double>")
+    state = MF.PreparedState(["temp_c"], [], {}, {}, [0.0], [1.0], ["temp_c"])
+    MF.save_prepared(spark, MF.Prepared(rows, rows, state, rows), str(tmp_path / "some"))
+    assert sorted(MF.load_prepared(spark, str(tmp_path / "some"))[0].collect()) == sorted(rows.collect())
+    none = rows.limit(0)
+    MF.save_prepared(spark, MF.Prepared(none, none, state, none), str(tmp_path / "none"))
+    assert MF.load_prepared(spark, str(tmp_path / "none"))[0].collect() == []
