@@ -100,10 +100,14 @@ def _text(value: Column, empty_text: str | None) -> Column:
     return F.when(value == _EMPTY, F.lit(empty_text)).otherwise(value)
 
 
+FILE_ROWS = 500_000
+
+
 def csv_sink(df: DataFrame, path: str) -> None:
-    """Write ``df`` as headed CSV to the new folder ``path``, one file per task.
+    """Write ``df`` as headed CSV to the new folder ``path``, in files of at most FILE_ROWS rows, as
+    ``csv_scan`` reads a file in one task.
 
     An existing folder is an error: replacing an export is done by publishing, see
     ``TableStore``. NULL is an empty field, empty text is ``""``.
     """
-    df.write.mode("errorifexists").options(**_CSV, emptyValue='""').csv(path)
+    df.write.mode("errorifexists").options(**_CSV, emptyValue='""', maxRecordsPerFile=FILE_ROWS).csv(path)

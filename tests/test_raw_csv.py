@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from contrail.operators.frames import MissingColumnsError
 from contrail.plans.cleaning import clean_flights, clean_weather
 from contrail.plans.publishing import load_raw_csv
+from contrail.sources import files
 from contrail.sources.files import csv_scan, csv_sink, read_source
 from contrail.sources.tables import TableStore
 
@@ -56,3 +57,10 @@ def test_files_load_as_the_tables_do_in_any_column_order(spark, tmp_path, folder
     with pytest.raises(MissingColumnsError, match="vis"):
         load_raw_csv(store, f"{tmp_path}/as-is/ontime", f"{tmp_path}/short", stations)
     assert as_multiset(store.read("flights_raw").collect()) == want[0]
+
+
+def test_long_tables_are_written_as_several_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(files, "FILE_ROWS", 10)
+    files.csv_sink(spark.range(25).coalesce(1), str(tmp_path / "out"))
+    assert len(list((tmp_path / "out").glob("*.csv"))) == 3
+    assert sorted(r.id for r in files.csv_scan(spark, str(tmp_path / "out"), "id long").collect()) == list(range(25))
