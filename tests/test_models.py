@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from types import SimpleNamespace
+
 import numpy as np
 import pytest
+from pyspark.ml.linalg import DenseVector
 from pyspark.sql import functions as F
 
 from contrail.ml import models as MM
@@ -92,3 +95,16 @@ def test_logistic_rows_keep_one_entry_per_category_column(spark):
     beta = _objective_minimiser(x, y, np.ones(n), 0.1)
     assert np.allclose(model.coefficients.toArray(), beta[:-1], atol=1e-4)
     assert model.intercept == pytest.approx(beta[-1], abs=1e-4)
+
+
+def test_searches_return_the_model_of_the_given_features(spark):
+    df, _, _ = _dataset(spark)
+    for search in (MM.logistic_cv_search(spark, df, cs=[0.1], ws=[2], folds=2), MM.logistic_holdout_search(spark, df, df, cs=[0.1], ws=[2])):
+        model = MM.fit_logistic(df, 0.1, {0: 1.0, 1: 2.0})
+        assert np.allclose(search.model.coefficients.toArray(), model.coefficients.toArray(), atol=1e-4)
+        assert search.model.intercept == pytest.approx(model.intercept, abs=1e-4)
+
+
+def test_coefficients_that_differ_by_rounding_tie(spark):
+    fitted = SimpleNamespace(coefficients=DenseVector([-0.25000000001, 0.25]))
+    assert [r.feature for r in MM.coefficient_importance(spark, fitted, ["b", "a"]).collect()] == ["a", "b"]
