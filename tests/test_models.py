@@ -10,6 +10,7 @@ from pyspark.ml.linalg import DenseVector
 from pyspark.sql import functions as F
 
 from contrail.ml import models as MM
+from contrail.ml.logistic import Fit, fit_all, packed
 
 
 def _dataset(spark, n=600, seed=0, signal=2.0):
@@ -108,3 +109,30 @@ def test_searches_return_the_model_of_the_given_features(spark):
 def test_coefficients_that_differ_by_rounding_tie(spark):
     fitted = SimpleNamespace(coefficients=DenseVector([-0.25000000001, 0.25]))
     assert [r.feature for r in MM.coefficient_importance(spark, fitted, ["b", "a"]).collect()] == ["a", "b"]
+
+
+def test_fits_that_share_their_passes_leave_out_their_own_folds(spark):
+    df, x, y = _dataset(spark)
+    fold = np.where(y == 1, np.arange(len(y)) % 2, 1)  # fold 0 has but one class
+    rows = MM.SparseInputs.fit(df).apply(df).withColumn(
+        "fold", F.when(F.col("delay_flag") == 1, F.col("flight_id") % 2).otherwise(1).cast("int"))
+    origin = x.min(axis=0)
+    fits = [Fit(0.01, {1: 3.0}), Fit(100.0, {0: 0.5}, left_out=0), Fit(1.0, left_out=1)]
+    some, rest, single = fit_all(packed(rows, "delay_flag"), fits)
+    kept = fold != 0
+    assert np.allclose(some, _objective_minimiser(x - origin, y, np.where(y == 1, 3.0, 1.0), 0.01), atol=1e-6)
+    assert np.allclose(rest, _objective_minimiser((x - origin)[kept], y[kept], np.where(y[kept] == 0, 0.5, 1.0), 100.0), atol=1e-6)
+    assert single[-1] == np.inf and not single[:-1].any()
+
+
+def test_a_search_reads_its_rows_a_few_times_for_all_fits(spark):
+    df, _, _ = _dataset(spark)
+
+    def last_job():
+        spark.range(1).count()
+        return max(spark.sparkContext.statusTracker().getJobIdsForGroup())
+
+    before = last_job()
+    table = MM.logistic_cv_search(spark, df).table
+    assert last_job() - before < 200  # for 101 fits
+    assert table.count() == 20 and table.where("is_best").count() == 1
