@@ -143,7 +143,8 @@ def score(model, df: DataFrame, cutoff: float = 0.5, keep: Sequence[str] = ("fli
 
 
 def split_metrics(scored: DataFrame) -> DataFrame:
-    """Per split: rows, exact AUC and accuracy."""
+    """Per split: rows, exact AUC and accuracy. Each row is scored once."""
+    scored = freeze(scored)
     auc = M.roc_auc(scored, LABEL, "score", groups=["split"]).select("split", "auc")
     acc = scored.groupBy("split").agg(
         F.count(F.lit(1)).alias("rows"),

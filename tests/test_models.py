@@ -55,6 +55,20 @@ def test_forest_learns_a_planted_signal(spark):
     assert report.auc > 0.85 and 0.0 <= report.accuracy <= 1.0
 
 
+def test_metrics_score_each_row_once(spark):
+    df, _, _ = _dataset(spark, n=200)
+    scored = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def score(features):
+        scored.add(1)
+        return features[0]
+
+    rows = df.withColumn("score", score("features")).select("split", "delay_flag", "score", F.lit(1).alias("predicted"))
+    assert MM.split_metrics(rows).first()["rows"] == 200
+    assert scored.value == 200
+
+
 def test_coefficient_importance_orders_by_magnitude(spark):
     df, _, _ = _dataset(spark)
     model = MM.fit_logistic(df, 1.0, MM.balanced_weights(df))
