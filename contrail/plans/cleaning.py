@@ -120,23 +120,32 @@ def weather_decode_failures(obs: DataFrame, wind_factor: float = 3.6) -> DataFra
     )
 
 
+def _repeats_together(df: DataFrame) -> DataFrame:
+    """``df`` dealt out by all its columns, for grouping whole rows.
+
+    Few rows repeat within an input split, so a map-side combine would hold nearly all rows of
+    the split in memory and shuffle them anyway.
+    """
+    return df.repartition(*df.columns)
+
+
 def distinct_rows(df: DataFrame) -> DataFrame:
     """Distinct rows over all columns; NULL equals NULL and NaN equals NaN.
 
-    Spark's grouping already normalises NaN and treats NULLs as equal, so this is one
-    hash aggregation with a map-side combine: repeated loads collapse before the shuffle.
+    Spark's grouping already normalises NaN and treats NULLs as equal. Rows are shuffled once,
+    and a task holds the rows of one shuffle partition.
     """
-    return df.dropDuplicates()
+    return _repeats_together(df).dropDuplicates()
 
 
 def flight_key_violations(raw: DataFrame) -> DataFrame:
     """Natural flight keys that repeat or hold a NULL part, with repeat statistics.
 
     Key: date from (year, month, day_of_month), carrier, flight number, origin. Rows are
-    first collapsed to distinct full rows with their multiplicity (a partial aggregate),
-    then grouped by key, so exact repeats never travel twice.
+    first collapsed to distinct full rows with their multiplicity, then grouped by key, so
+    exact repeats never travel twice.
     """
-    keyed = raw.withColumn("flight_date", C.make_date_safe("year", "month", "day_of_month"))
+    keyed = _repeats_together(raw).withColumn("flight_date", C.make_date_safe("year", "month", "day_of_month"))
     key = ["flight_date", "op_unique_carrier", "op_carrier_fl_num", "origin"]
     per_row = keyed.groupBy("flight_date", *raw.columns).agg(F.count(F.lit(1)).alias("__n"))
     per_key = per_row.groupBy(*key).agg(

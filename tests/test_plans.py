@@ -38,3 +38,10 @@ def test_departures_meet_weather_and_rates_by_broadcast(spark):
     assert "isFinalPlan=true" in final
     assert "SortMergeJoin" not in final
     assert final.count("BroadcastHashJoin") >= 3
+
+
+@pytest.mark.parametrize("name", ["distinct_flight_reports", "flight_key_violations"])
+def test_whole_rows_are_grouped_only_after_their_shuffle(spark, name):
+    plan = _plan(getattr(jobs, name)(spark, data_dir("sf0.001")))
+    before_first_shuffle = plan.rpartition("Exchange")[2]
+    assert "FileScan" in before_first_shuffle and "HashAggregate" not in before_first_shuffle
